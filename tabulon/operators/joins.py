@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (in rows) that is ever broadcast by ``broadcast_if_small``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is checked with a count of ``df`` (which must be small to be
+    worth it: an aggregate, a dictionary); beyond the bound the plain
+    DataFrame is returned and the join shuffles both sides, with adaptive
+    execution splitting skewed keys.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
