@@ -18,7 +18,8 @@ PERIOD_FACTORS = {"Monthly": 12.0, "Weekly": 52.0}
 # Texts that mean "no answer".
 NON_ANSWERS = ("NA", "0")
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -80,7 +81,7 @@ def choice_list(c, none_values=("NA", "0")) -> Column:
     none = c.isNull()
     if none_values:
         none = none | c.isin(*none_values)
-    return F.when(none, _EMPTY).otherwise(pieces)
+    return F.when(none, _empty()).otherwise(pieces)
 
 
 def mean_2dp(c) -> Column:

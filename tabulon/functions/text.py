@@ -27,7 +27,8 @@ PROSE_LINE_BREAKS = r"\r\n|[\n\r]"
 # Longest prefix of at least two characters that ends in a Unicode letter.
 LETTER_PREFIX = r"(?s)^(.+\p{L})"
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -41,7 +42,7 @@ def text_lines(text, breaks: str, empty_text_is_line: bool) -> Column:
     lines = F.split(body, breaks, -1)
     if empty_text_is_line:
         return lines
-    return F.when(text == "", _EMPTY).otherwise(lines)
+    return F.when(text == "", _empty()).otherwise(lines)
 
 
 def line_pieces(line: Column, sep: str) -> Column:
@@ -53,7 +54,7 @@ def line_pieces(line: Column, sep: str) -> Column:
     pattern = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
     only_seps = line.rlike(f"^(?:{pattern})+\\z")
     body = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
-    return F.when(only_seps, _EMPTY).otherwise(F.split(body, pattern, -1))
+    return F.when(only_seps, _empty()).otherwise(F.split(body, pattern, -1))
 
 
 def choice_pieces(text) -> Column:

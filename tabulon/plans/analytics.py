@@ -34,10 +34,13 @@ from tabulon.operators.aggregate import (
 from tabulon.operators.ranks import global_rank, values_at_ranks
 from tabulon.schema import HEADER_COUNTRY_SALARY, MULTI_SELECT_COLUMNS, SINGLE_CHOICE_COLUMNS, SURVEY_COLUMNS
 from tabulon.operators.lines import survey_lines
+from tabulon.plans.duckdb_sql import choices, round2, sql
 from tabulon.session import cut_lineage
 from tabulon.sources.tables import read_table
 
-NOT_NA_COUNTRY = F.col("country").isNull() | (F.col("country") != "NA")
+def not_na_country():
+    """Country other than the exact text 'NA' (NULL is kept as its own group)."""
+    return F.col("country").isNull() | (F.col("country") != "NA")
 
 # Quantile levels reported by approx_salary_quantiles.
 QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -49,10 +52,10 @@ def lines(responses: DataFrame, columns, where=None) -> DataFrame:
     return survey_lines(responses, columns, header=HEADER_COUNTRY_SALARY, where=where)
 
 
-def _salary_lines(responses: DataFrame, extra=(), not_na_country: bool = True) -> DataFrame:
+def _salary_lines(responses: DataFrame, extra=(), drop_na_country: bool = True) -> DataFrame:
     where = is_answered("salary")
-    if not_na_country:
-        where = where & NOT_NA_COUNTRY
+    if drop_na_country:
+        where = where & not_na_country()
     cols = ["country", "salary", "salary_type", *extra]
     return lines(responses, cols, where).withColumn("annual", annual_salary())
 
@@ -62,14 +65,14 @@ def _salary_lines(responses: DataFrame, extra=(), not_na_country: bool = True) -
 
 def salary_stats_by_role(responses: DataFrame) -> DataFrame:
     """Annual salary summary per job role; a line counts once per role it lists."""
-    df = _salary_lines(responses, ["dev_type"], not_na_country=False)
+    df = _salary_lines(responses, ["dev_type"], drop_na_country=False)
     roles = df.select(F.explode(choice_list("dev_type")).alias("role"), "annual")
     return salary_summary(roles, "role")
 
 
 def top_roles_per_country(responses: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` job roles listed on most lines of each country, ranked 1..k."""
-    df = lines(responses, ["country", "dev_type"], NOT_NA_COUNTRY)
+    df = lines(responses, ["country", "dev_type"], not_na_country())
     pairs = df.select("country", F.explode(choice_list("dev_type")).alias("role"))
     counts = count_by(pairs, ["country", "role"], "lines")
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("role")]).select(
@@ -87,7 +90,7 @@ def language_counts(responses: DataFrame) -> DataFrame:
 
 
 def top_languages_per_country(responses: DataFrame, k: int = 3) -> DataFrame:
-    df = lines(responses, ["country", "language_worked_with"], NOT_NA_COUNTRY)
+    df = lines(responses, ["country", "language_worked_with"], not_na_country())
     pairs = df.select("country", F.explode(choice_list("language_worked_with")).alias("language"))
     counts = count_by(pairs, ["country", "language"], "lines")
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("language")]).select(
@@ -198,7 +201,7 @@ def usd_pay_by_company_size(responses: DataFrame) -> DataFrame:
 def usd_pay_by_country(responses: DataFrame) -> DataFrame:
     """US-dollar yearly pay per country with the exact lower median
     (the ceil(num/2)-th smallest), found without gathering a country in one task."""
-    usd = _usd_lines(responses, "country", NOT_NA_COUNTRY).filter(F.col("usd").isNotNull())
+    usd = _usd_lines(responses, "country", not_na_country()).filter(F.col("usd").isNotNull())
     summary = amount_summary(usd, "country")
     med = values_at_ranks(usd, "country", "usd", {"median": lambda n: F.ceil(n / 2)}).select(
         F.col("country").alias("_c"), F.col("usd").alias("median")
@@ -211,7 +214,7 @@ def usd_pay_by_country(responses: DataFrame) -> DataFrame:
 def currency_mix_by_country(responses: DataFrame) -> DataFrame:
     """Per country: salary lines, distinct currencies, the most used currency
     (ties by name) and its share."""
-    where = NOT_NA_COUNTRY & is_answered("salary") & F.col("currency").isNotNull() & (F.col("currency") != "NA")
+    where = not_na_country() & is_answered("salary") & F.col("currency").isNotNull() & (F.col("currency") != "NA")
     df = lines(responses, ["country", "currency", "salary"], where)
     per = count_by(df, ["country", "currency"], "n")
     top = F.min(F.struct((-F.col("n")).alias("neg"), F.col("currency").alias("currency")))
@@ -314,7 +317,7 @@ def median_salary_by_country(responses: DataFrame, accuracy: int = SKETCH_ACCURA
 
 def approx_salary_quantiles(responses: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Global quantiles of annual salary (all countries) from one sketch."""
-    df = _salary_lines(responses, not_na_country=False)
+    df = _salary_lines(responses, drop_na_country=False)
     qs = F.array(*[F.lit(q) for q in QUANTILE_LEVELS])
     one = df.agg(F.percentile_approx("annual", qs, accuracy).alias("v"))
     return one.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("value"))).alias("z")).select(
@@ -324,7 +327,7 @@ def approx_salary_quantiles(responses: DataFrame, accuracy: int = SKETCH_ACCURAC
 
 def approx_distinct_respondents(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct respondent texts per country from HyperLogLog++ sketches."""
-    df = lines(responses, ["country", "respondent"], NOT_NA_COUNTRY)
+    df = lines(responses, ["country", "respondent"], not_na_country())
     return df.groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("respondent", rsd).cast("bigint").alias("approx_respondents"),
@@ -566,3 +569,209 @@ def role_language_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def language_rank_job(spark: SparkSession, tables: str) -> DataFrame:
     return language_rank(read_table(spark, tables, "responses"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _lines_sql(cols: str, where: str = "") -> str:
+    extra = f" AND {where}" if where else ""
+    return f"SELECT DISTINCT src_file, src_line, {cols} FROM responses WHERE __H_CS__{extra}"
+
+
+_SAL = _lines_sql("country, dev_type, salary, salary_type", "__USABLE__")
+
+SALARY_STATS_BY_ROLE_SQL = sql(f"""
+WITH l AS ({_SAL}),
+a AS (SELECT dev_type, __ANNUAL__ AS annual FROM l),
+r AS (SELECT unnest({choices('dev_type')}) AS role, annual FROM a)
+SELECT role, count(*) AS num, CAST(min(annual) AS DOUBLE) AS min, CAST(max(annual) AS DOUBLE) AS max,
+       {round2('avg(CAST(annual AS DOUBLE))')} AS avg
+FROM r GROUP BY role
+""")
+
+
+def _top_per_country_sql(col: str, name: str, k: int, none) -> str:
+    return sql(f"""
+WITH l AS ({_lines_sql(f'country, {col}', '__NOT_NA_COUNTRY__')}),
+p AS (SELECT country, unnest({choices(col, none)}) AS {name} FROM l),
+c AS (SELECT country, {name}, count(*) AS lines FROM p GROUP BY country, {name})
+SELECT country, {name}, lines, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY lines DESC, {name}) AS rank FROM c
+) WHERE rank <= {k}
+""")
+
+
+TOP_ROLES_PER_COUNTRY_SQL = _top_per_country_sql("dev_type", "role", 5, ("NA", "0"))
+TOP_LANGUAGES_PER_COUNTRY_SQL = _top_per_country_sql("language_worked_with", "language", 3, ("NA", "0"))
+
+LANGUAGE_COUNTS_SQL = sql(f"""
+WITH l AS ({_lines_sql('language_worked_with')}),
+s AS (SELECT {choices('language_worked_with')} AS langs FROM l)
+SELECT language, count(*) AS lines,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM s WHERE len(langs) > 0) AS share
+FROM (SELECT unnest(langs) AS language FROM s) GROUP BY language
+""")
+
+WORKED_VS_DESIRED_SQL = sql(f"""
+WITH l AS ({_lines_sql('language_worked_with, language_desire_next_year')}),
+s AS (SELECT {choices('language_worked_with')} AS w, {choices('language_desire_next_year')} AS d FROM l),
+x AS (SELECT w, d, unnest(list_distinct(list_concat(w, d))) AS language FROM s),
+g AS (
+  SELECT language,
+         CAST(sum(CASE WHEN list_contains(w, language) THEN 1 ELSE 0 END) AS BIGINT) AS worked,
+         CAST(sum(CASE WHEN list_contains(d, language) THEN 1 ELSE 0 END) AS BIGINT) AS desired,
+         CAST(sum(CASE WHEN list_contains(w, language) AND list_contains(d, language) THEN 1 ELSE 0 END) AS BIGINT) AS "both"
+  FROM x GROUP BY language
+)
+SELECT *, CASE WHEN worked = 0 THEN NULL ELSE CAST("both" AS DOUBLE) / worked END AS retention FROM g
+""")
+
+MULTISELECT_COUNTS_SQL = sql(
+    f"WITH l AS ({_lines_sql(', '.join(MULTI_SELECT_COLUMNS))}), u AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS question, unnest({choices(c)}) AS choice FROM l" for c in MULTI_SELECT_COLUMNS)
+    + ") SELECT question, choice, count(*) AS lines FROM u GROUP BY question, choice"
+)
+
+ANSWER_COUNTS_SQL = sql(
+    f"WITH l AS ({_lines_sql(', '.join(SINGLE_CHOICE_COLUMNS))}), u AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS question, {c} AS answer FROM l" for c in SINGLE_CHOICE_COLUMNS)
+    + ") SELECT question, answer, count(*) AS lines, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM l) AS share"
+    + " FROM u GROUP BY question, answer"
+)
+
+NON_ANSWER_RATES_SQL = sql(
+    f"WITH l AS ({_lines_sql(', '.join(c for c in SURVEY_COLUMNS if c not in ('country', 'salary')) + ', country, salary')}), u AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS question, count(*) AS lines, count(*) FILTER (WHERE {c} = 'NA') AS na_lines, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_lines, "
+        f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS blank_lines FROM l"
+        for c in SURVEY_COLUMNS
+    )
+    + ") SELECT *, CAST(na_lines + null_lines + blank_lines AS DOUBLE) / lines AS missing_share FROM u"
+)
+
+COUNTRY_EMPLOYMENT_CROSSTAB_SQL = sql(f"""
+SELECT country, employment, count(*) AS lines FROM ({_lines_sql('country, employment')}) GROUP BY country, employment
+""")
+
+CHOICES_PER_LINE_SQL = sql(f"""
+SELECT CAST(len({choices('dev_type')}) AS INTEGER) AS choices, count(*) AS lines
+FROM ({_lines_sql('dev_type')}) GROUP BY 1
+""")
+
+
+def _usd_summary_sql(key: str, where: str = "") -> str:
+    return sql(f"""
+WITH u AS (SELECT {key}, __USD__ AS usd FROM ({_lines_sql(f'{key}, converted_salary', where)}))
+SELECT {key}, count(*) AS num, min(usd) AS min, max(usd) AS max, {round2('avg(CAST(usd AS DOUBLE))')} AS avg
+FROM u WHERE usd IS NOT NULL GROUP BY {key}
+""")
+
+
+USD_PAY_BY_EXPERIENCE_SQL = _usd_summary_sql("years_coding_prof")
+USD_PAY_BY_COMPANY_SIZE_SQL = _usd_summary_sql("company_size")
+
+USD_PAY_BY_COUNTRY_SQL = sql(f"""
+WITH u AS (SELECT country, __USD__ AS usd FROM ({_lines_sql('country, converted_salary', '__NOT_NA_COUNTRY__')})),
+r AS (
+  SELECT country, usd, row_number() OVER (PARTITION BY country ORDER BY usd) AS rn,
+         count(*) OVER (PARTITION BY country) AS n
+  FROM u WHERE usd IS NOT NULL
+)
+SELECT country, count(*) AS num, min(usd) AS min, max(usd) AS max, {round2('avg(CAST(usd AS DOUBLE))')} AS avg,
+       max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN usd END) AS median
+FROM r GROUP BY country
+""")
+
+CURRENCY_MIX_BY_COUNTRY_SQL = sql(f"""
+WITH l AS ({_lines_sql('country, currency', "__NOT_NA_COUNTRY__ AND __USABLE__ AND currency IS NOT NULL AND currency <> 'NA'")}),
+c AS (SELECT country, currency, count(*) AS n FROM l GROUP BY country, currency),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY n DESC, currency) AS rn,
+         sum(n) OVER (PARTITION BY country) AS lines, count(*) OVER (PARTITION BY country) AS currencies
+  FROM c
+)
+SELECT country, CAST(lines AS BIGINT) AS lines, currencies, currency AS top_currency, CAST(n AS DOUBLE) / lines AS top_share
+FROM r WHERE rn = 1
+""")
+
+RESPONDENTS_WITH_RESUBMISSIONS_SQL = sql(f"""
+WITH l AS ({_lines_sql('respondent, salary, received_at', 'survey_too_long IS NOT NULL AND __ID_OK__')})
+SELECT CAST(respondent AS BIGINT) AS respondent_id, count(*) AS lines, count(DISTINCT src_file) AS files,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       (count(DISTINCT salary) + max(CASE WHEN salary IS NULL THEN 1 ELSE 0 END)) > 1 AS salary_changed
+FROM l GROUP BY 1 HAVING count(*) >= 2
+""")
+
+SALARY_PARSE_FAILURES_SQL = sql(f"""
+SELECT country, salary, count(*) AS lines FROM ({_lines_sql('country, salary', '__USABLE__')})
+WHERE (__AMOUNT__) IS NULL GROUP BY country, salary
+""")
+
+COUNTRY_NAME_VARIANTS_SQL = sql(f"""
+WITH c AS (
+  SELECT country, count(*) AS lines, lower(trim(country)) AS norm
+  FROM ({_lines_sql('country', 'country IS NOT NULL')}) GROUP BY country
+)
+SELECT norm, country, lines FROM c WHERE norm IN (SELECT norm FROM c GROUP BY norm HAVING count(*) >= 2)
+""")
+
+_ANNUAL_BY_COUNTRY = f"""
+a AS (SELECT country, __ANNUAL__ AS annual FROM ({_lines_sql('country, salary, salary_type', '__USABLE__ AND __NOT_NA_COUNTRY__')}))"""
+
+SALARY_RANK_BY_COUNTRY_SQL = sql(f"""
+WITH {_ANNUAL_BY_COUNTRY},
+p AS (
+  SELECT country, count(annual) AS paid, {round2('avg(CAST(annual AS DOUBLE))')} AS avg
+  FROM a GROUP BY country HAVING count(annual) >= 30
+)
+SELECT country, paid, avg, CAST(rank() OVER (ORDER BY avg DESC) AS INTEGER) AS rank FROM p
+""")
+
+SALARY_DECILES_BY_COUNTRY_SQL = sql(f"""
+WITH {_ANNUAL_BY_COUNTRY},
+r AS (
+  SELECT country, annual, row_number() OVER (PARTITION BY country ORDER BY annual) AS rn,
+         count(*) OVER (PARTITION BY country) AS n
+  FROM a WHERE annual IS NOT NULL
+),
+d AS (SELECT unnest(range(1, 10)) AS decile)
+SELECT country, CAST(decile AS INTEGER) AS decile, CAST(annual AS DOUBLE) AS annual
+FROM r JOIN d ON rn = CAST(ceil(decile * n / 10.0) AS BIGINT)
+""")
+
+SALARY_HISTOGRAM_SQL = sql(f"""
+WITH {_ANNUAL_BY_COUNTRY}
+SELECT country, CASE WHEN annual < 1 THEN 0.0 ELSE pow(10, floor(log10(CAST(annual AS DOUBLE)))) END AS bucket_low,
+       count(*) AS lines
+FROM a WHERE annual IS NOT NULL GROUP BY 1, 2
+""")
+
+COUNTRY_SKEW_REPORT_SQL = sql(f"""
+WITH c AS (SELECT country, count(*) AS lines FROM ({_lines_sql('country')}) GROUP BY country)
+SELECT country, lines, lines / (SELECT CAST(sum(lines) AS DOUBLE) FROM c) AS share
+FROM c ORDER BY lines DESC, country ASC NULLS LAST LIMIT 10
+""")
+
+LANGUAGE_COOCCURRENCE_MATRIX_SQL = sql(f"""
+WITH s AS (
+  SELECT src_file, src_line, unnest({choices('language_worked_with', ('NA',))}) AS lang
+  FROM ({_lines_sql('language_worked_with')})
+)
+SELECT a.lang AS lang_a, b.lang AS lang_b, count(*) AS lines
+FROM s a JOIN s b USING (src_file, src_line) GROUP BY 1, 2
+""")
+
+ROLE_LANGUAGE_MATRIX_SQL = sql(f"""
+WITH l AS ({_lines_sql('dev_type, language_worked_with')}),
+r AS (SELECT src_file, src_line, unnest({choices('dev_type', ('NA', '0'))}) AS role FROM l),
+g AS (SELECT src_file, src_line, unnest({choices('language_worked_with', ('NA',))}) AS language FROM l)
+SELECT role, language, count(*) AS lines FROM r JOIN g USING (src_file, src_line) GROUP BY 1, 2
+""")
+
+APPROX_LANGUAGE_COUNTS_SQL = sql(f"""
+SELECT language, count(*) AS est_lines FROM (
+  SELECT unnest({choices('language_worked_with', ('NA',))}) AS language FROM ({_lines_sql('language_worked_with')})
+) GROUP BY language
+""")

@@ -85,3 +85,25 @@ def top_saved_counts_job(spark: SparkSession, tables: str, k: int = 10, out_dir:
     top = top_saved_counts(read_table(spark, tables, "count_lines"), k).persist()
     write_labels(top, f"{out_dir}/labels")
     return top
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED = r"""
+  SELECT line_id,
+         regexp_extract(value, '^(.*)\t([0-9]+)$', 1, 's') AS token,
+         TRY_CAST(regexp_extract(value, '^(.*)\t([0-9]+)$', 2, 's') AS BIGINT) AS cnt
+  FROM count_lines WHERE regexp_matches(value, '^(.*)\t([0-9]+)$', 's')
+"""
+
+LOAD_COUNT_LINES_SQL = "SELECT * FROM (" + _PARSED + ") WHERE cnt IS NOT NULL"
+
+RANK_SAVED_COUNTS_SQL = (
+    "SELECT token, cnt, rank() OVER (ORDER BY cnt DESC, token ASC) AS rank FROM ("
+    + _PARSED
+    + ") WHERE cnt IS NOT NULL"
+)
+
+TOP_SAVED_COUNTS_SQL = (
+    "SELECT token, cnt FROM (" + _PARSED + ") WHERE cnt IS NOT NULL ORDER BY cnt DESC, token ASC LIMIT 10"
+)

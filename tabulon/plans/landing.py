@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.survey import ID_DIGITS, id_number
 from tabulon.operators.lines import distinct_lines, drop_header_lines
+from tabulon.plans.duckdb_sql import sql
 from tabulon.schema import HEADER_COUNTRY_SALARY, HEADER_RESPONDENT_COUNTRY_SALARY, LINE_KEY, SURVEY_COLUMNS
 from tabulon.session import run_dir
 from tabulon.sources.tables import read_table
@@ -188,3 +189,45 @@ def merge_responses_job(spark: SparkSession, tables: str, out_dir: str | None =
 
 def late_files_job(spark: SparkSession, tables: str, close: str = SURVEY_CLOSE) -> DataFrame:
     return late_files(read_table(spark, tables, "responses"), close)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_RESPONSES_SQL = sql("""
+SELECT DISTINCT CAST(respondent AS BIGINT) AS respondent_id, * FROM responses
+WHERE __H_RCS__ AND survey_too_long IS NOT NULL AND __ID_OK__
+""")
+
+RESPONSE_REJECTS_SQL = sql("""
+SELECT DISTINCT src_file, src_line, respondent,
+       CASE WHEN survey_too_long IS NULL THEN 'truncated' ELSE 'bad_respondent' END AS reason
+FROM responses
+WHERE __H_RCS__ AND (survey_too_long IS NULL OR respondent IS NULL OR NOT __ID_OK__)
+""")
+
+MERGE_RESPONSES_SQL = """
+WITH k AS (""" + LOAD_RESPONSES_SQL + """),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY respondent_id ORDER BY received_at DESC, src_file DESC, src_line DESC) AS rn,
+         count(*) OVER (PARTITION BY respondent_id) - 1 AS resubmissions
+  FROM k
+)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""
+
+LATE_FILES_SQL = sql("""
+SELECT src_file, max(received_at) AS received_at,
+       count(DISTINCT CASE WHEN __H_CS__ THEN src_line END) AS data_lines,
+       CAST(floor((epoch_us(max(received_at)) - epoch_us(TIMESTAMPTZ '2031-03-30 00:00:00+00')) / 86400000000) AS INTEGER) AS days_late
+FROM responses WHERE received_at >= TIMESTAMPTZ '2031-03-30 00:00:00+00'
+GROUP BY src_file
+""")
+
+HOURLY_ARRIVALS_SQL = sql("""
+WITH l AS (SELECT DISTINCT src_file, src_line, received_at FROM responses WHERE __H_CS__),
+h AS (SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start, src_file FROM l)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS lines, count(DISTINCT src_file) AS files
+FROM h GROUP BY window_start
+""")
+
+STREAMING_DEDUP_RESPONSES_SQL = "SELECT DISTINCT * FROM responses"

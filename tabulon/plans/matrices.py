@@ -114,3 +114,41 @@ def dominant_singular_vector(
 def matrix_power_iteration_job(spark: SparkSession, tables: str) -> DataFrame:
     a, _ = _operands(spark, tables)
     return dominant_singular_vector(a)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MATRIX_MULTIPLY_SQL = """
+SELECT a.i AS i, b.j AS j, CAST(sum(a.v * b.v) AS BIGINT) AS v
+FROM matrix_a a JOIN matrix_b b ON a.j = b.i GROUP BY a.i, b.j
+"""
+
+PARTIAL_PRODUCTS_SQL = """
+SELECT a.i AS i, a.j AS k, b.j AS j, a.v * b.v AS v FROM matrix_a a JOIN matrix_b b ON a.j = b.i
+"""
+
+MATRIX_CELLS_SUMMED_SQL = """
+SELECT 'a' AS matrix, i, j, CAST(sum(v) AS BIGINT) AS v, count(*) AS stored FROM matrix_a GROUP BY i, j
+UNION ALL
+SELECT 'b' AS matrix, i, j, CAST(sum(v) AS BIGINT) AS v, count(*) AS stored FROM matrix_b GROUP BY i, j
+"""
+
+MATRIX_PROFILE_SQL = """
+SELECT 'a' AS matrix, 'row' AS axis, i AS idx, count(*) AS stored, count(DISTINCT j) AS cells, CAST(sum(v) AS BIGINT) AS total FROM matrix_a GROUP BY i
+UNION ALL
+SELECT 'a', 'col', j, count(*), count(DISTINCT i), CAST(sum(v) AS BIGINT) FROM matrix_a GROUP BY j
+UNION ALL
+SELECT 'b', 'row', i, count(*), count(DISTINCT j), CAST(sum(v) AS BIGINT) FROM matrix_b GROUP BY i
+UNION ALL
+SELECT 'b', 'col', j, count(*), count(DISTINCT i), CAST(sum(v) AS BIGINT) FROM matrix_b GROUP BY j
+"""
+
+JOIN_FANOUT_REPORT_SQL = """
+WITH d AS (
+  SELECT k, a_rows, b_rows, a_rows * b_rows AS products
+  FROM (SELECT j AS k, count(*) AS a_rows FROM matrix_a GROUP BY j)
+  JOIN (SELECT i AS k, count(*) AS b_rows FROM matrix_b GROUP BY i) USING (k)
+)
+SELECT k, a_rows, b_rows, products, CAST(products AS DOUBLE) / (SELECT CAST(sum(products) AS DOUBLE) FROM d) AS share
+FROM d ORDER BY products DESC, k LIMIT 20
+"""

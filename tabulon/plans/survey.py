@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.survey import annual_salary, is_answered
+from tabulon.plans.duckdb_sql import round2, sql
 from tabulon.functions.text import clean_choices
 from tabulon.operators.aggregate import count_by, salary_summary, top_k, with_total_row
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
@@ -184,3 +185,37 @@ def survey_reports_job(spark: SparkSession, tables: str, country: str = "China",
         part = written.agg(F.lit(name).alias("report"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RESPONSE_COUNTS_SQL = sql("""
+WITH l AS (
+  SELECT DISTINCT src_file, src_line, country FROM responses WHERE __H_CST__ AND __USABLE__
+)
+SELECT 'Total' AS label, count(*) AS cnt, true AS is_total FROM l
+UNION ALL
+SELECT country AS label, count(*) AS cnt, false AS is_total FROM l GROUP BY country
+""")
+
+ANNUAL_SALARIES_SQL = sql("""
+SELECT DISTINCT src_file, src_line, country, salary, salary_type, __ANNUAL__ AS annual
+FROM responses WHERE __H_CST__ AND __USABLE__
+""")
+
+SALARY_STATS_SQL = sql("""
+WITH l AS (
+  SELECT DISTINCT src_file, src_line, country, salary, salary_type FROM responses
+  WHERE __H_CST__ AND __USABLE__ AND __NOT_NA_COUNTRY__
+), a AS (SELECT country, __ANNUAL__ AS annual FROM l)
+SELECT country, count(*) AS num, CAST(min(annual) AS DOUBLE) AS min, CAST(max(annual) AS DOUBLE) AS max,
+       """ + round2("avg(CAST(annual AS DOUBLE))") + """ AS avg
+FROM a GROUP BY country
+""")
+
+COUNTRY_EXTRACT_SQL = sql("""
+SELECT country, dev_type AS jobtype FROM (
+  SELECT DISTINCT src_file, src_line, country, dev_type FROM responses
+  WHERE __H_CD__ AND country = 'China' AND (dev_type IS NULL OR dev_type NOT IN ('NA', '0'))
+)
+""")
