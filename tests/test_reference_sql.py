@@ -10,6 +10,7 @@ from tabulon.plans import counts as C
 from tabulon.plans import landing as L
 from tabulon.plans import matrices as M
 from tabulon.plans import survey as S
+from tabulon.sources.tables import read_table
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -29,6 +30,7 @@ CASES = {
     "response_rejects": (L.response_rejects_job, L.RESPONSE_REJECTS_SQL),
     "merge_responses": (L.merge_responses_job, L.MERGE_RESPONSES_SQL),
     "late_files": (L.late_files_job, L.LATE_FILES_SQL),
+    "hourly_arrivals": (lambda s, t: L.hourly_arrivals(read_table(s, t, "responses")), L.HOURLY_ARRIVALS_SQL),
     "salary_stats_by_role": (A.salary_stats_by_role_job, A.SALARY_STATS_BY_ROLE_SQL),
     "top_roles_per_country": (A.top_roles_per_country_job, A.TOP_ROLES_PER_COUNTRY_SQL),
     "top_languages_per_country": (A.top_languages_per_country_job, A.TOP_LANGUAGES_PER_COUNTRY_SQL),
