@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # One to eighteen ASCII digits (always fits a 64-bit integer).
 ID_DIGITS = r"^[0-9]{1,18}\z"
-# Outer white space (Unicode-aware).
-OUTER_SPACE = r"(?U)^\s+|\s+\z"
+# Unicode white space: tab, LF, VT, FF, CR, space, NEL, NBSP, OGHAM SPACE
+# MARK, EN QUAD to HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NBSP,
+# MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r\u0020\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Pay-period factors: the amount is per month, per week, or (anything else) per year.
 PERIOD_FACTORS = {"Monthly": 12.0, "Weekly": 52.0}
@@ -27,7 +33,13 @@ def _col(c) -> Column:
 
 
 def strip_outer_space(c) -> Column:
-    return F.regexp_replace(_col(c), OUTER_SPACE, "")
+    """The text without leading and trailing white space (no regex involved)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def is_blank(c) -> Column:
+    """True for a non-NULL text that is empty or only white space."""
+    return strip_outer_space(c) == ""
 
 
 def parse_amount(c) -> Column:

@@ -25,12 +25,17 @@ def distinct_lines(df: DataFrame, key=LINE_KEY) -> DataFrame:
     """One row per landed line.
 
     A file line that landed twice appears as identical rows with the same
-    (src_file, src_line); this keeps one of them.  The key is near-unique, so
-    the shuffle it needs is evenly spread whatever the content.  Callers should
-    select only the columns they need and apply row filters first, so that the
-    shuffle carries as little as possible.
+    (src_file, src_line), so removing repeated rows of any projection that
+    includes the key keeps exactly one row per line.  That is a keys-only
+    hash aggregate (no per-column ``first``), merged per task before the
+    shuffle; the key is near-unique, so the shuffle is evenly spread whatever
+    the content.  Callers select only the columns they need and filter rows
+    first, so the shuffle carries as little as possible.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"line key columns missing: {missing}")
+    return df.distinct()
 
 
 def survey_lines(responses: DataFrame, columns, header=("country", "salary"), where=None) -> DataFrame:
@@ -40,10 +45,7 @@ def survey_lines(responses: DataFrame, columns, header=("country", "salary"), wh
     copies of a line are identical it gives the same result as filtering after,
     while shuffling fewer rows.
     """
-    keep = list(dict.fromkeys(list(columns) + list(header) + LINE_KEY))
-    df = responses.select(*keep)
-    df = drop_header_lines(df, header)
+    df = drop_header_lines(responses, header)
     if where is not None:
         df = df.filter(where)
-    df = distinct_lines(df)
-    return df.select(*dict.fromkeys(list(columns) + LINE_KEY))
+    return distinct_lines(df.select(*dict.fromkeys(list(columns) + LINE_KEY)))

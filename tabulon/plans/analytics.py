@@ -19,6 +19,7 @@ from tabulon.functions.survey import (
     choice_list,
     id_number,
     is_answered,
+    is_blank,
     parse_amount,
     strip_outer_space,
     usd_amount,
@@ -145,14 +146,13 @@ def non_answer_rates(responses: DataFrame) -> DataFrame:
     """Per survey column: lines, 'NA' lines, NULL lines, blank lines and the
     missing share.  One pass, one global aggregate of 3 x 40 counters."""
     df = lines(responses, SURVEY_COLUMNS)
-    blank = r"(?U)^\s*\z"
     aggs = [F.count(F.lit(1)).alias("lines")]
     for c in SURVEY_COLUMNS:
         col = F.col(c)
         aggs += [
             F.count(F.when(col == "NA", 1)).alias(f"{c}__na"),
             F.count(F.when(col.isNull(), 1)).alias(f"{c}__null"),
-            F.count(F.when(col.rlike(blank), 1)).alias(f"{c}__blank"),
+            F.count(F.when(is_blank(col), 1)).alias(f"{c}__blank"),
         ]
     wide = df.agg(*aggs)
     rows = F.explode(
@@ -384,7 +384,7 @@ def role_language_matrix(responses: DataFrame) -> DataFrame:
 
 
 def language_rank(
-    responses: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 2000, chunk: int = 10
+    responses: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 2000, chunk: int = 20
 ) -> DataFrame:
     """Iterated importance (PageRank) over the language co-use graph.
 
@@ -421,36 +421,37 @@ def language_rank(
     ).withColumnRenamed("src", "t_src")
 
     base = (1.0 - damping) / n
+
+    def advance(r: DataFrame) -> DataFrame:
+        mass = F.sum(F.col("p") * F.col("r"))
+        return (
+            transition.join(r, transition["t_src"].eqNullSafe(r["src"]))
+            .groupBy(F.col("dst").alias("src"))
+            .agg(mass.alias("_m"))
+            .select(
+                "src",
+                F.when(F.col("src").isNull(), F.col("_m"))
+                .otherwise(F.lit(base) + F.lit(damping) * F.col("_m"))
+                .alias("r"),
+            )
+        )
+
     start = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("r")).unionByName(
         dangling.agg(F.count(F.lit(1)).cast("double").alias("c")).select(hub.alias("src"), (F.col("c") / n).alias("r"))
     )
     r = cut_lineage(start)
     step = 0
     while step < max_iter:
-        prev = r
-        for _ in range(chunk):
-            prev = r
-            mass = F.sum(F.col("p") * F.col("r"))
-            r = (
-                transition.join(r, transition["t_src"].eqNullSafe(r["src"]))
-                .groupBy(F.col("dst").alias("src"))
-                .agg(mass.alias("_m"))
-                .select(
-                    "src",
-                    F.when(F.col("src").isNull(), F.col("_m"))
-                    .otherwise(F.lit(base) + F.lit(damping) * F.col("_m"))
-                    .alias("r"),
-                )
-            )
-            step += 1
-        r = cut_lineage(r)
-        old = prev.select(F.col("src").alias("_s"), F.col("r").alias("_old"))
-        moved = (
-            r.filter(F.col("src").isNotNull())
-            .join(old, F.col("src") == F.col("_s"))
-            .agg(F.max(F.abs(F.col("r") - F.col("_old"))))
-            .first()[0]
-        )
+        for _ in range(chunk - 1):
+            r = advance(r)
+        prev = r.select(F.col("src").alias("_s"), F.col("r").alias("_old"))
+        r = advance(r)
+        step += chunk
+        # The last two iterates are saved together, so the convergence test
+        # reads the saved copy instead of recomputing the chunk.
+        both = cut_lineage(r.join(prev, r["src"].eqNullSafe(prev["_s"]), "left").select("src", "r", "_old"))
+        moved = both.filter(F.col("src").isNotNull()).agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
+        r = both.select("src", "r")
         if moved is not None and moved <= tol:
             break
     return r.filter(F.col("src").isNotNull()).select(F.col("src").alias("language"), F.col("r").alias("rank"))

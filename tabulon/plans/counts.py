@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.aggregate import top_k
 from tabulon.operators.ranks import global_rank
-from tabulon.session import run_dir
+from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.files import parse_count_lines
 from tabulon.sources.sinks import write_key_value, write_labels
 from tabulon.sources.tables import read_table
@@ -82,7 +82,7 @@ def rank_saved_counts_job(spark: SparkSession, tables: str, out_dir: str | None
 def top_saved_counts_job(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Top ``k`` lines of ``count_lines``; overwrites a label file with their tokens."""
     out_dir = out_dir or run_dir(spark, "top_saved_counts")
-    top = top_saved_counts(read_table(spark, tables, "count_lines"), k).persist()
+    top = cut_lineage(top_saved_counts(read_table(spark, tables, "count_lines"), k))
     write_labels(top, f"{out_dir}/labels")
     return top
 

@@ -77,38 +77,35 @@ def join_fanout_report_job(spark: SparkSession, tables: str, n: int = 20) -> Dat
     return join_fanout_report(*_operands(spark, tables), n)
 
 
-def dominant_singular_vector(
-    a: DataFrame, max_iter: int = 50, tol: float = 1e-9, checkpoint_every: int = 4
-) -> DataFrame:
+def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9) -> DataFrame:
     """Right singular vector of the largest singular value of A by power
     iteration on A^T A: x <- A^T (A x) / ||A^T (A x)||.
 
     Each step is two sparse matrix-vector products (joins on the shared index
-    and grouped sums) and one small action, the norm.  The summed cells of A
-    are materialised once and reused; the vector is saved every few steps so
-    the plan stays short and a lost executor does not replay every step.
-    Stops when the norm (sigma squared) changes by less than ``tol``
-    relatively.  Returns j, value and sigma (the singular value).
+    and grouped sums).  The summed cells of A are saved once and reused; every
+    step's vector is saved, so the plan stays one step long and a lost
+    executor never replays earlier steps.  Stops when sigma squared (the norm
+    of A^T A x for unit x) changes by less than ``tol`` relatively.  Returns
+    j, value and sigma.
     """
     cells = cut_lineage(M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v")))
     cols = cells.select("j").distinct()
-    count = cols.count()
-    x = cols.select("j", F.lit(1.0 / max(count, 1) ** 0.5).alias("x"))
+    x = cut_lineage(cols.select("j", F.lit(1.0).alias("x")))
+    scale = x.count() ** 0.5 or 1.0
+    x = x.select("j", (F.col("x") / F.lit(scale)).alias("x"))
     previous = None
-    norm = 0.0
-    for step in range(1, max_iter + 1):
+    sigma2 = 0.0
+    for _ in range(max_iter):
         y = cells.join(x, "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        z = cells.join(y, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("z"))
-        if step % checkpoint_every == 0:
-            z = cut_lineage(z)
-        norm = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z")))).first()[0] or 0.0
-        if norm == 0.0:
+        z = cut_lineage(cells.join(y, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("z")))
+        sigma2 = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z")))).first()[0] or 0.0
+        if sigma2 == 0.0:
             break
-        x = z.select("j", (F.col("z") / F.lit(norm)).alias("x"))
-        if previous is not None and abs(norm - previous) <= tol * norm:
+        x = z.select("j", (F.col("z") / F.lit(sigma2)).alias("x"))
+        if previous is not None and abs(sigma2 - previous) <= tol * sigma2:
             break
-        previous = norm
-    return x.select("j", F.col("x").alias("value"), F.lit(float(norm) ** 0.5).alias("sigma"))
+        previous = sigma2
+    return x.select("j", F.col("x").alias("value"), F.lit(float(sigma2) ** 0.5).alias("sigma"))
 
 
 def matrix_power_iteration_job(spark: SparkSession, tables: str) -> DataFrame:

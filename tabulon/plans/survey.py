@@ -14,7 +14,7 @@ from tabulon.operators.aggregate import count_by, salary_summary, top_k, with_to
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
 from tabulon.operators.partitions import partition_census, repartition_by, repartition_even, timed_count
 from tabulon.schema import HEADER_COUNTRY_DEV_TYPE, HEADER_COUNTRY_SALARY_TYPE, LINE_KEY
-from tabulon.session import run_dir
+from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_csv_report
 from tabulon.sources.tables import read_table
 
@@ -91,14 +91,14 @@ def partition_report(responses: DataFrame, n: int = 2, timings: dict | None = No
 
 def response_counts_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "response_counts")
-    report = response_counts(read_table(spark, tables, "responses")).persist()
+    report = cut_lineage(response_counts(read_table(spark, tables, "responses")))
     write_csv_report(report, f"{out_dir}/response_counts", single_file=True)
     return report
 
 
 def salary_stats_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "salary_stats")
-    report = salary_stats(read_table(spark, tables, "responses")).persist()
+    report = cut_lineage(salary_stats(read_table(spark, tables, "responses")))
     write_csv_report(report, f"{out_dir}/salary_stats", single_file=True)
     return report
 
@@ -132,7 +132,7 @@ def partition_report_job(
     small CSV (strategy, elapsed_ms)."""
     out_dir = out_dir or run_dir(spark, "partition_report")
     timings: dict = {}
-    report = partition_report(read_table(spark, tables, "responses"), n, timings).persist()
+    report = cut_lineage(partition_report(read_table(spark, tables, "responses"), n, timings))
     write_csv_report(report, f"{out_dir}/partition_report", single_file=True)
     timing_rows = report.select("strategy").distinct().select(
         "strategy",

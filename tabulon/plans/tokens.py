@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.text import choice_pieces, clean_choices, prose_word_pairs, prose_words
 from tabulon.operators.aggregate import count_by, top_k
-from tabulon.session import run_dir
+from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_key_value, write_labels
 from tabulon.sources.tables import read_table
 
@@ -35,15 +35,14 @@ def top_choices_job(spark: SparkSession, tables: str, k: int = 10, out_dir: str
     Also writes, under ``out_dir``: ``counts`` (all token<TAB>cnt lines),
     ``ranking`` (the same lines by cnt descending, token ascending) and
     ``labels`` (the top-k tokens in rank order, each followed by CR).
-    The counts are materialised once and feed all three outputs.
+    The counts are saved once (a checkpoint) and feed all three outputs.
     """
     out_dir = out_dir or run_dir(spark, "top_choices")
-    counts = choice_counts(read_table(spark, tables, "role_lines")).persist()
+    counts = cut_lineage(choice_counts(read_table(spark, tables, "role_lines")))
     write_key_value(counts, f"{out_dir}/counts", "token", "cnt")
     write_key_value(ranking(counts), f"{out_dir}/ranking", "token", "cnt")
-    top = top_k(counts, k, [F.desc("cnt"), F.asc("token")]).persist()
+    top = cut_lineage(top_k(counts, k, [F.desc("cnt"), F.asc("token")]))
     write_labels(top, f"{out_dir}/labels")
-    counts.unpersist()
     return top
 
 
@@ -55,7 +54,7 @@ def word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
 def word_count_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Word frequencies of ``prose_lines``, also written as token<TAB>cnt lines in token order."""
     out_dir = out_dir or run_dir(spark, "word_count")
-    counts = word_counts(read_table(spark, tables, "prose_lines")).persist()
+    counts = cut_lineage(word_counts(read_table(spark, tables, "prose_lines")))
     write_key_value(counts.orderBy("token"), f"{out_dir}/word_count", "token", "cnt")
     return counts
 
