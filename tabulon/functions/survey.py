@@ -38,8 +38,15 @@ def strip_outer_space(c) -> Column:
 
 
 def is_blank(c) -> Column:
-    """True for a non-NULL text that is empty or only white space."""
-    return strip_outer_space(c) == ""
+    """True for a non-NULL text that is empty or only white space.
+
+    The full trim runs only for texts that start with white space; most
+    answers start with a letter or digit and stop at the first test."""
+    c = _col(c)
+    first = F.ascii(c)
+    wide_spaces = [ord(ch) for ch in WHITE_SPACE if ord(ch) > 32]
+    starts_blank = (first <= 32) | ((first >= min(wide_spaces)) & first.isin(*wide_spaces))
+    return (c == "") | (starts_blank & (strip_outer_space(c) == ""))
 
 
 def parse_amount(c) -> Column:

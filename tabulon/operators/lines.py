@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.schema import LINE_KEY, SURVEY_TITLES
@@ -25,17 +25,19 @@ def distinct_lines(df: DataFrame, key=LINE_KEY) -> DataFrame:
     """One row per landed line.
 
     A file line that landed twice appears as identical rows with the same
-    (src_file, src_line), so removing repeated rows of any projection that
-    includes the key keeps exactly one row per line.  That is a keys-only
-    hash aggregate (no per-column ``first``), merged per task before the
-    shuffle; the key is near-unique, so the shuffle is evenly spread whatever
-    the content.  Callers select only the columns they need and filter rows
-    first, so the shuffle carries as little as possible.
+    (src_file, src_line).  Rows are shuffled and sorted on that key only and
+    the first row of each key is kept, so wide rows are never hashed or
+    compared column by column.  The key is near-unique: each window holds one
+    line's copies and the shuffle is evenly spread whatever the content.
+    Callers select only the columns they need and filter rows first, so the
+    shuffle carries as little as possible.
     """
+    key = list(key)
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"line key columns missing: {missing}")
-    return df.distinct()
+    copies = Window.partitionBy(*key).orderBy(*key)
+    return df.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def survey_lines(responses: DataFrame, columns, header=("country", "salary"), where=None) -> DataFrame:

@@ -399,12 +399,11 @@ def language_rank(
     share.  Steps run in chunks that are saved, and the loop stops when no
     rank moved more than ``tol`` in the last step.
     """
-    co = language_cooccurrence_matrix(responses)
+    co = cut_lineage(language_cooccurrence_matrix(responses))
     nodes = co.filter(F.col("lang_a") == F.col("lang_b")).select(F.col("lang_a").alias("node"))
     edges = co.filter(F.col("lang_a") != F.col("lang_b")).select(
         F.col("lang_a").alias("src"), F.col("lang_b").alias("dst"), F.col("lines").cast("double").alias("w")
     )
-    nodes = cut_lineage(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("language"), F.lit(0.0).alias("rank"))
@@ -421,7 +420,6 @@ def language_rank(
     ).withColumnRenamed("src", "t_src")
 
     base = (1.0 - damping) / n
-
     def advance(r: DataFrame) -> DataFrame:
         mass = F.sum(F.col("p") * F.col("r"))
         return (
@@ -436,9 +434,15 @@ def language_rank(
             )
         )
 
-    start = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("r")).unionByName(
-        dangling.agg(F.count(F.lit(1)).cast("double").alias("c")).select(hub.alias("src"), (F.col("c") / n).alias("r"))
+    # Start near the answer: on an undirected graph the walk without
+    # teleport settles in proportion to the node weights W(a).
+    total_w = edges.agg(F.sum("w")).first()[0] or 0.0
+    weights = nodes.join(out_w, nodes["node"] == out_w["src"], "left").select(
+        F.col("node").alias("src"),
+        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("out"), F.lit(0.0)) / F.lit(total_w or 1.0)).alias("r"),
     )
+    dangling_share = dangling.agg(F.count(F.lit(1)).cast("double").alias("c"))
+    start = weights.unionByName(dangling_share.select(hub.alias("src"), (F.col("c") * F.lit(base)).alias("r")))
     r = cut_lineage(start)
     step = 0
     while step < max_iter:
