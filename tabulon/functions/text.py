@@ -57,7 +57,7 @@ def line_pieces(line: Column, sep: str) -> Column:
     return F.when(only_seps, _empty()).otherwise(F.split(body, pattern, -1))
 
 
-def choice_pieces(text) -> Column:
+def split_choices(text) -> Column:
     """Raw choices of a multi-select answer, in text order, uncleaned."""
     lines = text_lines(text, CHOICE_LINE_BREAKS, empty_text_is_line=False)
     return F.flatten(F.transform(lines, lambda ln: line_pieces(ln, ";")))
@@ -74,9 +74,9 @@ def clean_choice(piece: Column) -> Column:
     return F.when(piece == "", piece).when(prefix != "", prefix)
 
 
-def clean_choices(text) -> Column:
+def clean_tokens(text) -> Column:
     """Cleaned choices of a multi-select answer, in text order."""
-    cleaned = F.transform(choice_pieces(text), clean_choice)
+    cleaned = F.transform(split_choices(text), clean_choice)
     return F.filter(cleaned, lambda t: t.isNotNull())
 
 
@@ -89,7 +89,7 @@ def prose_lines(text) -> Column:
     return text_lines(text, PROSE_LINE_BREAKS, empty_text_is_line=True)
 
 
-def prose_words(text) -> Column:
+def split_words(text) -> Column:
     """All words of a prose text, in order, across its lines."""
     return F.flatten(F.transform(prose_lines(text), prose_line_words))
 

@@ -30,7 +30,7 @@ def with_total_row(counts: DataFrame, key: str, cnt: str = "cnt") -> DataFrame:
     return total.unionByName(groups).orderBy(F.desc("is_total"), F.asc_nulls_last("label"))
 
 
-def salary_summary(df: DataFrame, keys, value: str = "annual") -> DataFrame:
+def stats_by(df: DataFrame, keys, value: str = "annual") -> DataFrame:
     """num = rows, min/max as double and mean rounded half-up to 2 places;
     the statistics skip NULL values, ``num`` does not."""
     keys = [keys] if isinstance(keys, str) else list(keys)

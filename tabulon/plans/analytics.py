@@ -27,7 +27,7 @@ from tabulon.functions.survey import (
 from tabulon.operators.aggregate import (
     amount_summary,
     count_by,
-    salary_summary,
+    stats_by,
     share,
     top_k,
     top_k_per_group,
@@ -68,7 +68,7 @@ def salary_stats_by_role(responses: DataFrame) -> DataFrame:
     """Annual salary summary per job role; a line counts once per role it lists."""
     df = _salary_lines(responses, ["dev_type"], drop_na_country=False)
     roles = df.select(F.explode(choice_list("dev_type")).alias("role"), "annual")
-    return salary_summary(roles, "role")
+    return stats_by(roles, "role")
 
 
 def top_roles_per_country(responses: DataFrame, k: int = 5) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.survey import annual_salary, is_answered
 from tabulon.plans.duckdb_sql import round2, sql
-from tabulon.functions.text import clean_choices
-from tabulon.operators.aggregate import count_by, salary_summary, top_k, with_total_row
+from tabulon.functions.text import clean_tokens
+from tabulon.operators.aggregate import count_by, stats_by, top_k, with_total_row
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
+from tabulon.operators.relational import sql_views
 from tabulon.operators.partitions import partition_census, repartition_by, repartition_even, timed_count
 from tabulon.schema import HEADER_COUNTRY_DEV_TYPE, HEADER_COUNTRY_SALARY_TYPE, LINE_KEY
 from tabulon.session import cut_lineage, run_dir
@@ -52,7 +53,31 @@ def salary_stats(responses: DataFrame) -> DataFrame:
     currencies; see ``currency_mix_by_country``."""
     lines = usable_salary_lines(responses).filter(F.col("country").isNull() | (F.col("country") != "NA"))
     annual = lines.select("country", annual_salary().alias("annual"))
-    return salary_summary(annual, "country").orderBy(F.asc_nulls_last("country"))
+    return stats_by(annual, "country").orderBy(F.asc_nulls_last("country"))
+
+
+def salary_stats_by_sql(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """The salary summary written as two Spark SQL steps over named
+    relations: annualise each usable line, then summarise per country.
+    Same result as ``salary_stats``."""
+    lines = usable_salary_lines(responses).filter(F.col("country").isNull() | (F.col("country") != "NA"))
+    amount = (
+        "CASE WHEN regexp_replace(salary, '^\\\\s+|\\\\s+$', '') RLIKE '^[+-]?[0-9]+(\\\\.[0-9]+)?([eE][+-]?[0-9]+)?$' "
+        "THEN try_cast(regexp_replace(salary, '^\\\\s+|\\\\s+$', '') AS FLOAT) END"
+    )
+    steps = [
+        ("annual", f"""
+            SELECT country,
+                   CASE salary_type WHEN 'Monthly' THEN {amount} * CAST(12 AS FLOAT)
+                                    WHEN 'Weekly' THEN {amount} * CAST(52 AS FLOAT)
+                                    ELSE {amount} END AS annual
+            FROM {{lines}}"""),
+        ("summary", """
+            SELECT country, count(*) AS num, CAST(min(annual) AS DOUBLE) AS min,
+                   CAST(max(annual) AS DOUBLE) AS max, round(avg(CAST(annual AS DOUBLE)), 2) AS avg
+            FROM {annual} GROUP BY country ORDER BY country ASC NULLS LAST"""),
+    ]
+    return sql_views(spark, {"lines": lines}, steps)
 
 
 def country_extract(responses: DataFrame, country: str = "China") -> DataFrame:
@@ -68,7 +93,7 @@ def top_choices_in_country(responses: DataFrame, country: str = "China", k: int
     (ties by token), token and cnt."""
     where = (F.col("country") == country) & F.col("dev_type").isNotNull() & is_answered("dev_type")
     lines = survey_lines(responses, ["dev_type"], header=HEADER_COUNTRY_DEV_TYPE, where=where)
-    tokens = lines.select(F.explode(clean_choices("dev_type")).alias("token"))
+    tokens = lines.select(F.explode(clean_tokens("dev_type")).alias("token"))
     return top_k(count_by(tokens, "token"), k, [F.desc("cnt"), F.asc("token")])
 
 
@@ -163,7 +188,7 @@ def survey_reports_job(spark: SparkSession, tables: str, country: str = "China",
     base = distinct_lines(responses.select(*cols, *LINE_KEY)).persist()
     usable = drop_header_lines(base, HEADER_COUNTRY_SALARY_TYPE).filter(is_answered("salary"))
     counts = with_total_row(count_by(usable, "country"), "country")
-    stats = salary_summary(
+    stats = stats_by(
         usable.filter(F.col("country").isNull() | (F.col("country") != "NA")).select(
             "country", annual_salary().alias("annual")
         ),

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import choice_pieces, clean_choices, prose_word_pairs, prose_words
+from tabulon.functions.text import split_choices, clean_tokens, prose_word_pairs, split_words
 from tabulon.operators.aggregate import count_by, top_k
+from tabulon.operators.relational import sort_by_count, sort_by_key
 from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_key_value, write_labels
 from tabulon.sources.tables import read_table
@@ -16,12 +17,7 @@ from tabulon.sources.tables import read_table
 
 def choice_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Occurrences of every cleaned choice over all lines: token, cnt."""
-    return count_by(lines.select(F.explode(clean_choices(value)).alias("token")), "token")
-
-
-def ranking(counts: DataFrame) -> DataFrame:
-    """Whole frequency table by descending count, ties by token (code points)."""
-    return counts.orderBy(F.desc("cnt"), F.asc("token"))
+    return count_by(lines.select(F.explode(clean_tokens(value)).alias("token")), "token")
 
 
 def top_choices(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
@@ -40,7 +36,7 @@ def top_choices_job(spark: SparkSession, tables: str, k: int = 10, out_dir: str
     out_dir = out_dir or run_dir(spark, "top_choices")
     counts = cut_lineage(choice_counts(read_table(spark, tables, "role_lines")))
     write_key_value(counts, f"{out_dir}/counts", "token", "cnt")
-    write_key_value(ranking(counts), f"{out_dir}/ranking", "token", "cnt")
+    write_key_value(sort_by_count(counts), f"{out_dir}/ranking", "token", "cnt")
     top = cut_lineage(top_k(counts, k, [F.desc("cnt"), F.asc("token")]))
     write_labels(top, f"{out_dir}/labels")
     return top
@@ -48,34 +44,34 @@ def top_choices_job(spark: SparkSession, tables: str, k: int = 10, out_dir: str
 
 def word_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Occurrences of every word (exact text, '' included): token, cnt."""
-    return count_by(lines.select(F.explode(prose_words(value)).alias("token")), "token")
+    return count_by(lines.select(F.explode(split_words(value)).alias("token")), "token")
 
 
 def word_count_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Word frequencies of ``prose_lines``, also written as token<TAB>cnt lines in token order."""
     out_dir = out_dir or run_dir(spark, "word_count")
     counts = cut_lineage(word_counts(read_table(spark, tables, "prose_lines")))
-    write_key_value(counts.orderBy("token"), f"{out_dir}/word_count", "token", "cnt")
+    write_key_value(sort_by_key(counts, "token"), f"{out_dir}/word_count", "token", "cnt")
     return counts
 
 
 def token_listing(lines: DataFrame) -> DataFrame:
     """Every cleaned choice of every line with its 1-based position: line_id, pos, token."""
-    return lines.select("line_id", F.posexplode(clean_choices("value")).alias("p", "token")).select(
+    return lines.select("line_id", F.posexplode(clean_tokens("value")).alias("p", "token")).select(
         "line_id", (F.col("p") + 1).cast("int").alias("pos"), "token"
     )
 
 
 def choice_tokens(lines: DataFrame) -> DataFrame:
     """Every raw (uncleaned) choice of every line with its position."""
-    return lines.select("line_id", F.posexplode(choice_pieces("value")).alias("p", "token")).select(
+    return lines.select("line_id", F.posexplode(split_choices("value")).alias("p", "token")).select(
         "line_id", (F.col("p") + 1).cast("int").alias("pos"), "token"
     )
 
 
 def prose_tokens(lines: DataFrame) -> DataFrame:
     """Every word of every prose line with its position."""
-    return lines.select("line_id", F.posexplode(prose_words("value")).alias("p", "token")).select(
+    return lines.select("line_id", F.posexplode(split_words("value")).alias("p", "token")).select(
         "line_id", (F.col("p") + 1).cast("int").alias("pos"), "token"
     )
 

@@ -13,6 +13,39 @@ from tabulon.schema import SURVEY_SCHEMA
 COUNT_LINE = r"(?s)^(.*)\t([0-9]+)\z"
 
 
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Quoted CSV files as all-text columns ``_c0`` .. ``_cN``; nothing is
+    inferred or trimmed and the header line arrives as data.  Doubled quotes
+    escape a quote and quoted cells may span lines."""
+    return (
+        spark.read.option("header", False)
+        .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def with_line_numbers(df: DataFrame) -> DataFrame:
+    """Adds ``src_file``, ``src_line`` (1-based record number in its file)
+    and ``received_at`` (the file's modification time) to a file read.
+
+    Must be applied directly to a file-source DataFrame.  Each file is read
+    by one task in file order (multi-line reads do not split files), so the
+    per-task sequence orders the records of a file.
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    per_file = Window.partitionBy("src_file").orderBy("_seq")
+    return tagged.withColumn("src_line", F.row_number().over(per_file).cast("bigint")).drop("_seq")
+
+
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed survey CSV exports with the declared all-text schema.
 
@@ -31,25 +64,16 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("src_file"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
     )
-    # With multiLine a file is read by one task in file order, so the
-    # per-task sequence orders the records of a file.
-    per_file = Window.partitionBy("src_file").orderBy("_seq")
-    return df.withColumn("src_line", F.row_number().over(per_file).cast("bigint")).drop("_seq")
+    return with_line_numbers(df)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder: ``value``."""
     return spark.read.text(path)
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+def scan_matrix(spark: SparkSession, path: str) -> DataFrame:
     """``row,col,value`` lines as i, j, v BIGINT; extra fields are ignored and
     a malformed line fails the read."""
     parts = F.split(F.col("value"), ",")
@@ -65,7 +89,7 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     return cells
 
 
-def read_key_value(spark: SparkSession, path: str) -> DataFrame:
+def scan_key_value(spark: SparkSession, path: str) -> DataFrame:
     """``key<TAB>value`` lines split at the first tab; no tab gives an empty value."""
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(
@@ -90,6 +114,6 @@ def parse_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ).withColumn("parsed", F.col("cnt").isNotNull())
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
+def scan_counts(spark: SparkSession, path: str) -> DataFrame:
     """A saved ``token<TAB>count`` file as token, cnt; lines that do not parse are skipped."""
     return parse_count_lines(spark.read.text(path)).filter("parsed").select("token", "cnt")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.survey import annual_salary, is_answered
-from tabulon.functions.text import clean_choices, prose_words
+from tabulon.functions.text import clean_tokens, split_words
 from tabulon.operators.aggregate import top_k, with_total_row
 from tabulon.operators.lines import drop_header_lines
 from tabulon.plans.landing import LANDED, current_respondents, merge_batch, reject_reason
@@ -155,7 +155,7 @@ def merge_responses_stream(spark: SparkSession, source: str, out_dir: str, **kw)
 
 def top_choices_stream(spark: SparkSession, source: str, out_dir: str, k: int = 10, **kw):
     stream = read_stream(spark, source, LINES_SCHEMA, **kw)
-    counts = stream.select(F.explode(clean_choices("value")).alias("token")).groupBy("token").agg(
+    counts = stream.select(F.explode(clean_tokens("value")).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     build = lambda b: top_k(b, k, [F.desc("cnt"), F.asc("token")])
@@ -165,7 +165,7 @@ def top_choices_stream(spark: SparkSession, source: str, out_dir: str, k: int =
 
 def word_count_stream(spark: SparkSession, source: str, out_dir: str, **kw):
     stream = read_stream(spark, source, LINES_SCHEMA, **kw)
-    counts = stream.select(F.explode(prose_words("value")).alias("token")).groupBy("token").agg(
+    counts = stream.select(F.explode(split_words("value")).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     w = counts.writeStream.outputMode("complete").foreachBatch(_publish(f"{out_dir}/report", lambda b: b))

@@ -43,7 +43,7 @@ def raw_choices(text: str) -> list[str]:
     return [p for ln in lines_of(text, CHOICE_BREAKS, False) for p in pieces(ln, ";")]
 
 
-def clean_choices(text: str) -> list[str]:
+def clean_tokens(text: str) -> list[str]:
     return [c for c in (clean(p) for p in raw_choices(text)) if c is not None]
 
 

@@ -104,20 +104,20 @@ def test_file_round_trips(spark, scratch):
     mpath = os.path.join(scratch, "m.txt")
     with open(mpath, "w") as f:
         f.write("0,0,1\n1,2,-3,extra\n")
-    assert sorted(tuple(r) for r in files.read_matrix(spark, mpath).collect()) == [(0, 0, 1), (1, 2, -3)]
+    assert sorted(tuple(r) for r in files.scan_matrix(spark, mpath).collect()) == [(0, 0, 1), (1, 2, -3)]
     # key<TAB>value: first tab splits; no tab gives an empty value.
     kv = spark.createDataFrame([("0,1", 14), ("2,3", -1)], "k STRING, v BIGINT")
     out = os.path.join(scratch, "kv")
     sinks.write_key_value(kv.orderBy("k"), out, "k", "v")
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert text == "0,1\t14\n2,3\t-1\n"
-    back = {r["key"]: r["value"] for r in files.read_key_value(spark, out).collect()}
+    back = {r["key"]: r["value"] for r in files.scan_key_value(spark, out).collect()}
     assert back == {"0,1": "14", "2,3": "-1"}
     # Saved counts written and read back losslessly.
     counts = spark.createDataFrame([("", 3), ("a b", 4)], "token STRING, cnt BIGINT")
     cpath = os.path.join(scratch, "counts")
     sinks.write_key_value(counts, cpath, "token", "cnt")
-    assert sorted(tuple(r) for r in files.read_counts(spark, cpath).collect()) == [("", 3), ("a b", 4)]
+    assert sorted(tuple(r) for r in files.scan_counts(spark, cpath).collect()) == [("", 3), ("a b", 4)]
 
 
 def test_survey_csv_reader(spark, scratch):

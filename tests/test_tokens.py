@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.functions.text import choice_pieces, clean_choices, prose_word_pairs, prose_words
+from tabulon.functions.text import split_choices, clean_tokens, prose_word_pairs, split_words
 from tabulon.plans import survey as S
 from tabulon.plans import tokens as T
 from tests import brute
@@ -47,15 +47,15 @@ def _one_column(spark, values):
 
 
 def test_clean_choices_cases(spark):
-    df = _one_column(spark, [c for c, _ in CHOICE_CASES]).select("value", clean_choices("value").alias("t"))
+    df = _one_column(spark, [c for c, _ in CHOICE_CASES]).select("value", clean_tokens("value").alias("t"))
     got = {r["value"]: r["t"] for r in df.collect()}
     for text, expected in CHOICE_CASES:
         assert got[text] == expected, text
-        assert brute.clean_choices(text) == expected, text
+        assert brute.clean_tokens(text) == expected, text
 
 
 def test_raw_choices_keep_everything(spark):
-    df = _one_column(spark, ["C++;R; Analyst;;", ";;", "", "a\n;b"]).select("value", choice_pieces("value").alias("t"))
+    df = _one_column(spark, ["C++;R; Analyst;;", ";;", "", "a\n;b"]).select("value", split_choices("value").alias("t"))
     got = {r["value"]: r["t"] for r in df.collect()}
     assert got["C++;R; Analyst;;"] == ["C++", "R", " Analyst"]
     assert got[";;"] == [] and got[""] == []
@@ -63,7 +63,7 @@ def test_raw_choices_keep_everything(spark):
 
 
 def test_prose_words_cases(spark):
-    df = _one_column(spark, [c for c, _ in WORD_CASES]).select("value", prose_words("value").alias("t"))
+    df = _one_column(spark, [c for c, _ in WORD_CASES]).select("value", split_words("value").alias("t"))
     got = {r["value"]: r["t"] for r in df.collect()}
     for text, expected in WORD_CASES:
         assert got[text] == expected, repr(text)
@@ -89,14 +89,14 @@ FOLDERS = ["sf0.01", "odd"]
 def test_choice_jobs_match_brute_force(spark, data_dir, folder, scratch):
     tables = _tables(data_dir, folder)
     rows = brute.read_rows(f"{tables}/role_lines.parquet", ["line_id", "value"])
-    counts = Counter(t for _, v in rows for t in brute.clean_choices(v))
+    counts = Counter(t for _, v in rows for t in brute.clean_tokens(v))
 
     got = [(r["token"], r["cnt"]) for r in T.top_choices_job(spark, tables, 10, out_dir=scratch).collect()]
     assert got == brute.top(counts, 10)
     assert [(r["token"], r["cnt"]) for r in T.top_choices_job(spark, tables, 0, out_dir=scratch + "/k0").collect()] == []
 
     listing = {(r["line_id"], r["pos"]): r["token"] for r in T.token_listing_job(spark, tables).collect()}
-    expected = {(lid, i + 1): t for lid, v in rows for i, t in enumerate(brute.clean_choices(v))}
+    expected = {(lid, i + 1): t for lid, v in rows for i, t in enumerate(brute.clean_tokens(v))}
     assert listing == expected
 
     raw = {(r["line_id"], r["pos"]): r["token"] for r in T.choice_tokens_job(spark, tables).collect()}
@@ -151,7 +151,7 @@ def test_top_choices_in_country_matches_brute_force(spark, data_dir, folder):
         if country == "Country" and dev == "DevType":
             continue
         if country == "China" and dev is not None and dev not in ("NA", "0"):
-            counts.update(brute.clean_choices(dev))
+            counts.update(brute.clean_tokens(dev))
     for k in (10, 3, 0):
         got = [(r["token"], r["cnt"]) for r in S.top_choices_in_country_job(spark, tables, "China", k).collect()]
         assert got == brute.top(counts, k)
