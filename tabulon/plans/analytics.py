@@ -282,6 +282,27 @@ def salary_deciles_by_country(responses: DataFrame) -> DataFrame:
     )
 
 
+def salary_by_currency(responses: DataFrame) -> DataFrame:
+    """Annual salary summary per stated currency (exact text, NULL a group,
+    'NA' excluded) over usable salary lines: lines, paid (parsable amounts),
+    min, max, rounded mean and exact lower median.  Amounts within one
+    currency are comparable, unlike the per-country means."""
+    where = is_answered("salary") & (F.col("currency").isNull() | (F.col("currency") != "NA"))
+    df = lines(responses, ["currency", "salary", "salary_type"], where).withColumn("annual", annual_salary())
+    summary = df.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("annual").alias("paid"),
+        F.min("annual").cast("double").alias("min"),
+        F.max("annual").cast("double").alias("max"),
+        F.round(F.avg(F.col("annual").cast("double")), 2).alias("avg"),
+    )
+    med = values_at_ranks(df.select("currency", "annual"), "currency", "annual", {"median": lambda n: F.ceil(n / 2)})
+    med = med.select(F.col("currency").alias("_c"), F.col("annual").cast("double").alias("median"))
+    return summary.join(med, summary["currency"].eqNullSafe(med["_c"]), "left").select(
+        "currency", "lines", "paid", "min", "max", "avg", "median"
+    )
+
+
 def salary_histogram(responses: DataFrame) -> DataFrame:
     """Lines per country and power-of-ten bucket of annual salary."""
     a = F.col("annual").cast("double")
@@ -572,6 +593,10 @@ def role_language_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
     return role_language_matrix(read_table(spark, tables, "responses"))
 
 
+def salary_by_currency_job(spark: SparkSession, tables: str) -> DataFrame:
+    return salary_by_currency(read_table(spark, tables, "responses"))
+
+
 def language_rank_job(spark: SparkSession, tables: str) -> DataFrame:
     return language_rank(read_table(spark, tables, "responses"))
 
@@ -775,6 +800,24 @@ g AS (SELECT src_file, src_line, unnest({choices('language_worked_with', ('NA',)
 SELECT role, language, count(*) AS lines FROM r JOIN g USING (src_file, src_line) GROUP BY 1, 2
 """)
 
+SALARY_BY_CURRENCY_SQL = sql(f"""
+WITH a AS (
+  SELECT currency, __ANNUAL__ AS annual
+  FROM ({_lines_sql('currency, salary, salary_type', "__USABLE__ AND (currency IS NULL OR currency <> 'NA')")})
+),
+r AS (
+  SELECT currency, annual, row_number() OVER (PARTITION BY currency ORDER BY annual) AS rn,
+         count(annual) OVER (PARTITION BY currency) AS n
+  FROM a WHERE annual IS NOT NULL
+),
+m AS (SELECT currency, CAST(max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN annual END) AS DOUBLE) AS median
+      FROM r GROUP BY currency)
+SELECT currency, count(*) AS lines, count(annual) AS paid, CAST(min(annual) AS DOUBLE) AS min,
+       CAST(max(annual) AS DOUBLE) AS max, {round2('avg(CAST(annual AS DOUBLE))')} AS avg,
+       (SELECT median FROM m WHERE m.currency IS NOT DISTINCT FROM a.currency) AS median
+FROM a GROUP BY currency
+""")
+
 APPROX_LANGUAGE_COUNTS_SQL = sql(f"""
 SELECT language, count(*) AS est_lines FROM (
   SELECT unnest({choices('language_worked_with', ('NA',))}) AS language FROM ({_lines_sql('language_worked_with')})

@@ -34,19 +34,31 @@ def skipped_count_lines(lines: DataFrame) -> DataFrame:
     return classify_count_lines(lines).filter(~F.col("parsed")).select("line_id", "value", reason.alias("reason"))
 
 
-def rank_saved_counts(lines: DataFrame) -> DataFrame:
+# Identical lines are expanded back in chunks of at most this many rows.
+COPIES_PER_CHUNK = 100_000
+
+
+def rank_saved_counts(lines: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Every parsed line with rank = 1 + lines with a greater cnt, or the same
     cnt and a smaller token.  Identical lines share a rank.
 
     Ranks come from the range-partitioned ordering (no single-task window):
-    identical lines are counted once as a weighted row, numbered, then
-    expanded back to one row per line.
+    identical lines are counted once as a weighted row and numbered.  They
+    are expanded back to one row per line in bounded chunks; the output is
+    ordered by (rank, chunk), so even a line repeated a third of the file
+    spreads over many tasks.
     """
     parsed = load_count_lines(lines)
     ranked = global_rank(parsed, [F.desc("cnt"), F.asc("token")], ties=["token", "cnt"])
-    return ranked.select(
-        "token", "cnt", "rank", F.explode(F.array_repeat(F.lit(0), F.col("_dup").cast("int"))).alias("_copy")
-    ).select("token", "cnt", "rank").orderBy("rank")
+    size = F.lit(copies_per_chunk)
+    chunks = ranked.select(
+        "token", "cnt", "rank", "_dup",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col("_dup") / size).cast("int") - 1)).alias("_chunk"),
+    ).orderBy("rank", "_chunk")
+    copies = F.least(size, F.col("_dup") - F.col("_chunk") * size).cast("int")
+    return chunks.select("token", "cnt", "rank", F.explode(F.array_repeat(F.lit(0), copies)).alias("_c")).select(
+        "token", "cnt", "rank"
+    )
 
 
 def top_saved_counts(lines: DataFrame, k: int = 10) -> DataFrame:

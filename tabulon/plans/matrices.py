@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import matrix as M
 from tabulon.operators.aggregate import top_k
+from tabulon.operators.joins import BROADCAST_MAX_ROWS
 from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_key_value
 from tabulon.sources.tables import read_table
@@ -91,13 +92,20 @@ def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9
     cells = cut_lineage(M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v")))
     cols = cells.select("j").distinct()
     x = cut_lineage(cols.select("j", F.lit(1.0).alias("x")))
-    scale = x.count() ** 0.5 or 1.0
+    n_cols = x.count()
+    n_rows = cells.select("i").distinct().count()
+    # The vectors have one row per matrix row or column.  Within the checked
+    # bound they are broadcast, so the cells never move between steps;
+    # beyond it both sides shuffle on the index.
+    small = max(n_rows, n_cols) <= BROADCAST_MAX_ROWS
+    side = F.broadcast if small else (lambda df: df)
+    scale = n_cols ** 0.5 or 1.0
     x = x.select("j", (F.col("x") / F.lit(scale)).alias("x"))
     previous = None
     sigma2 = 0.0
     for _ in range(max_iter):
-        y = cells.join(x, "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        z = cut_lineage(cells.join(y, "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("z")))
+        y = cells.join(side(x), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
+        z = cut_lineage(cells.join(side(y), "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("z")))
         sigma2 = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z")))).first()[0] or 0.0
         if sigma2 == 0.0:
             break

@@ -135,3 +135,10 @@ def test_survey_csv_reader(spark, scratch):
     assert [r["src_line"] for r in got] == [1, 2]
     assert got[0]["country"] == "Country"
     assert got[1]["country"] == "Korea, Republic of" and got[1]["dev_type"] == 'Lead "ops";\nQA'
+
+
+def test_rank_expands_repeated_lines_in_chunks(spark):
+    values = ["hot\t5"] * 23 + ["a\t9", "z\t5"]
+    lines = _count_lines(spark, values)
+    got = [(r["token"], r["cnt"], r["rank"]) for r in C.rank_saved_counts(lines, copies_per_chunk=4).collect()]
+    assert got == [("a", 9, 1)] + [("hot", 5, 2)] * 23 + [("z", 5, 25)]

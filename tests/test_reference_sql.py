@@ -55,6 +55,7 @@ CASES = {
     "language_cooccurrence_matrix": (A.language_cooccurrence_matrix_job, A.LANGUAGE_COOCCURRENCE_MATRIX_SQL),
     "role_language_matrix": (A.role_language_matrix_job, A.ROLE_LANGUAGE_MATRIX_SQL),
     "approx_language_counts": (A.approx_language_counts_job, A.APPROX_LANGUAGE_COUNTS_SQL),
+    "salary_by_currency": (A.salary_by_currency_job, A.SALARY_BY_CURRENCY_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
