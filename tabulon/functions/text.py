@@ -97,9 +97,10 @@ def split_words(text) -> Column:
 def prose_word_pairs(text) -> Column:
     """Adjacent (first, second) word pairs within each line; empty words are
     dropped first and pairs never span lines."""
+    # Each line's words are computed once and bound to the lambda variable.
+    per_line = F.transform(prose_lines(text), lambda line: F.filter(prose_line_words(line), lambda w: w != ""))
 
-    def pairs(line):
-        ws = F.filter(prose_line_words(line), lambda w: w != "")
+    def pairs(ws):
         n = F.size(ws)
         zipped = F.zip_with(
             F.slice(ws, 1, n - 1),
@@ -110,4 +111,4 @@ def prose_word_pairs(text) -> Column:
             F.array().cast("array<struct<first:string,second:string>>")
         )
 
-    return F.flatten(F.transform(prose_lines(text), pairs))
+    return F.flatten(F.transform(per_line, pairs))

@@ -131,8 +131,8 @@ def current_respondents(spark: SparkSession, state: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) -> None:
     """Upsert one batch of kept lines into the respondent table under ``state``.
 
-    ``batch`` holds loadable lines (headers and rejects removed) with
-    ``respondent_id``.  Lines already merged by an earlier batch are ignored,
+    ``batch`` holds distinct loadable lines (headers, copies and rejects
+    removed) with ``respondent_id``.  Lines already merged by an earlier batch are ignored,
     so a replayed batch, or a file that lands again, changes nothing; a batch
     id that was already committed is skipped.  Each commit writes a new table
     version and then appends the batch id to a small log, so a stop between
@@ -142,7 +142,7 @@ def merge_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int
     if batch_id in done:
         return
     earlier = [b for b in done if b < batch_id]
-    fresh = distinct_lines(batch.select("respondent_id", *LANDED))
+    fresh = batch.select("respondent_id", *LANDED)
     if earlier:
         seen = spark.read.parquet(f"{state}/keys").filter(F.col("batch").isin(earlier)).select(*LINE_KEY)
         fresh = fresh.join(seen, LINE_KEY, "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tabulon.functions.survey import annual_salary, is_answered
 from tabulon.functions.text import clean_tokens, split_words
 from tabulon.operators.aggregate import top_k, with_total_row
-from tabulon.operators.lines import drop_header_lines
+from tabulon.operators.lines import distinct_lines, drop_header_lines
 from tabulon.plans.landing import LANDED, current_respondents, merge_batch, reject_reason
 from tabulon.functions.survey import id_number
 from tabulon.schema import (
@@ -144,7 +144,7 @@ def merge_responses_stream(spark: SparkSession, source: str, out_dir: str, **kw)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         df = drop_header_lines(batch.select(*LANDED), HEADER_RESPONDENT_COUNTRY_SALARY)
         kept = df.filter(reject_reason().isNull()).select(id_number("respondent").alias("respondent_id"), *LANDED)
-        merge_batch(batch.sparkSession, state, kept, batch_id)
+        merge_batch(batch.sparkSession, state, distinct_lines(kept), batch_id)
 
     w = stream.writeStream.foreachBatch(upsert)
     return _run(w, f"{out_dir}/checkpoint", kw.get("available_now", True))
