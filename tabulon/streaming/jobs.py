@@ -32,8 +32,8 @@ from tabulon.schema import (
     LINE_KEY,
 )
 from tabulon.session import run_dir
+from tabulon.sources.tables import LINES_SCHEMA
 
-LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, **kw) -> DataFrame:
