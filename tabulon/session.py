@@ -12,20 +12,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs write their side outputs, model files and stream state under it, so
     every executor sees the same files.  The setting is read from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Where
+    neither is set, a ``_checkpoints`` folder under the session's warehouse
+    directory (shared storage on a cluster) is set and used.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
-    return path.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
+            )
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
