@@ -85,7 +85,9 @@ def response_counts_stream(spark: SparkSession, source: str, out_dir: str, **kw)
     stream = read_stream(spark, source, LANDED_SCHEMA, **kw)
     usable = _landed_lines(stream.filter(is_answered("salary")), ["country", "salary"], HEADER_COUNTRY_SALARY_TYPE)
     counts = usable.groupBy("country").agg(F.count(F.lit(1)).alias("cnt"))
-    build = lambda b: with_total_row(b, "country")
+    def build(b: DataFrame) -> DataFrame:
+        return with_total_row(b, "country")
+
     w = counts.writeStream.outputMode("complete").foreachBatch(_publish(f"{out_dir}/report", build))
     return _run(w, f"{out_dir}/checkpoint", kw.get("available_now", True))
 
@@ -158,7 +160,9 @@ def top_choices_stream(spark: SparkSession, source: str, out_dir: str, k: int =
     counts = stream.select(F.explode(clean_tokens("value")).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    build = lambda b: top_k(b, k, [F.desc("cnt"), F.asc("token")])
+    def build(b: DataFrame) -> DataFrame:
+        return top_k(b, k, [F.desc("cnt"), F.asc("token")])
+
     w = counts.writeStream.outputMode("complete").foreachBatch(_publish(f"{out_dir}/report", build))
     return _run(w, f"{out_dir}/checkpoint", kw.get("available_now", True))
 
