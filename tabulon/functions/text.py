@@ -57,10 +57,10 @@ def line_pieces(line: Column, sep: str) -> Column:
     return F.when(only_seps, _empty()).otherwise(F.split(body, pattern, -1))
 
 
-def split_choices(text) -> Column:
+def split_choices(text, sep: str = ";") -> Column:
     """Raw choices of a multi-select answer, in text order, uncleaned."""
     lines = text_lines(text, CHOICE_LINE_BREAKS, empty_text_is_line=False)
-    return F.flatten(F.transform(lines, lambda ln: line_pieces(ln, ";")))
+    return F.flatten(F.transform(lines, lambda ln: line_pieces(ln, sep)))
 
 
 def clean_choice(piece: Column) -> Column:
@@ -74,9 +74,9 @@ def clean_choice(piece: Column) -> Column:
     return F.when(piece == "", piece).when(prefix != "", prefix)
 
 
-def clean_tokens(text) -> Column:
+def clean_tokens(text, sep: str = ";") -> Column:
     """Cleaned choices of a multi-select answer, in text order."""
-    cleaned = F.transform(split_choices(text), clean_choice)
+    cleaned = F.transform(split_choices(text, sep), clean_choice)
     return F.filter(cleaned, lambda t: t.isNotNull())
 
 

@@ -97,15 +97,18 @@ def top_choices_in_country(responses: DataFrame, country: str = "China", k: int
     return top_k(count_by(tokens, "token"), k, [F.desc("cnt"), F.asc("token")])
 
 
-def partition_report(responses: DataFrame, n: int = 2, timings: dict | None = None) -> DataFrame:
+def partition_report(
+    responses: DataFrame, n: int = 2, timings: dict | None = None, key: str = "country"
+) -> DataFrame:
     """Usable lines per partition under two layouts of ``n`` partitions:
-    'standard' (round robin) and 'partition' (all lines of a country together).
+    'standard' (round robin) and 'partition' (all lines with the same ``key``
+    value, by default the country, together).
 
     When ``timings`` is a dict, the total count on each layout is timed and
     the milliseconds stored under the strategy name.
     """
-    lines = usable_salary_lines(responses, ["country"])
-    layouts = {"standard": repartition_even(lines, n), "partition": repartition_by(lines, "country", n)}
+    lines = usable_salary_lines(responses, [key])
+    layouts = {"standard": repartition_even(lines, n), "partition": repartition_by(lines, key, n)}
     parts = []
     for name, df in layouts.items():
         if timings is not None:
