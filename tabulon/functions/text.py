@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 CHOICE_LINE_BREAKS = r"\r\n|[\n\r\u0085\u2028\u2029]"
 # Line terminators of prose files.
 PROSE_LINE_BREAKS = r"\r\n|[\n\r]"
+# The characters that can start a terminator, for a quick test.
+CHOICE_BREAK_CHARS = "\n\r\u0085\u2028\u2029"
+PROSE_BREAK_CHARS = "\n\r"
 
 # Longest prefix of at least two characters that ends in a Unicode letter.
 LETTER_PREFIX = r"(?s)^(.+\p{L})"
 
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -35,14 +39,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def text_lines(text, breaks: str, empty_text_is_line: bool) -> Column:
-    """Array of the lines of ``text``; one final terminator starts no line."""
+def text_lines(text, breaks: str, empty_text_is_line: bool, break_chars: str) -> Column:
+    """Array of the lines of ``text``; one final terminator starts no line.
+
+    Texts without any terminator character (the common case) are one line
+    and skip the regular expressions."""
     text = _col(text)
     body = F.regexp_replace(text, f"(?:{breaks})\\z", "")
     lines = F.split(body, breaks, -1)
+    has_break = None
+    for ch in break_chars:
+        test = text.contains(ch)
+        has_break = test if has_break is None else has_break | test
+    out = F.when(~has_break, F.array(text)).otherwise(lines)
     if empty_text_is_line:
-        return lines
-    return F.when(text == "", _empty()).otherwise(lines)
+        return out
+    return F.when(text == "", _empty()).otherwise(out)
 
 
 def line_pieces(line: Column, sep: str) -> Column:
@@ -52,14 +64,13 @@ def line_pieces(line: Column, sep: str) -> Column:
     piece; the empty line gives one empty piece.
     """
     pattern = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-    only_seps = line.rlike(f"^(?:{pattern})+\\z")
-    body = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
-    return F.when(only_seps, _empty()).otherwise(F.split(body, pattern, -1))
+    body = F.rtrim(line, F.lit(sep))
+    return F.when(line == "", F.array(line)).when(body == "", _empty()).otherwise(F.split(body, pattern, -1))
 
 
 def split_choices(text, sep: str = ";") -> Column:
     """Raw choices of a multi-select answer, in text order, uncleaned."""
-    lines = text_lines(text, CHOICE_LINE_BREAKS, empty_text_is_line=False)
+    lines = text_lines(text, CHOICE_LINE_BREAKS, empty_text_is_line=False, break_chars=CHOICE_BREAK_CHARS)
     return F.flatten(F.transform(lines, lambda ln: line_pieces(ln, sep)))
 
 
@@ -86,7 +97,7 @@ def prose_line_words(line: Column) -> Column:
 
 
 def prose_lines(text) -> Column:
-    return text_lines(text, PROSE_LINE_BREAKS, empty_text_is_line=True)
+    return text_lines(text, PROSE_LINE_BREAKS, empty_text_is_line=True, break_chars=PROSE_BREAK_CHARS)
 
 
 def split_words(text) -> Column:
