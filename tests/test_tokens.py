@@ -155,3 +155,21 @@ def test_top_choices_in_country_matches_brute_force(spark, data_dir, folder):
     for k in (10, 3, 0):
         got = [(r["token"], r["cnt"]) for r in S.top_choices_in_country_job(spark, tables, "China", k).collect()]
         assert got == brute.top(counts, k)
+
+
+def test_tokenisers_on_random_texts(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "é", "工", "1", "+", ".", ";", " ", " ", "\n", "\r", "\r\n", "\u0085", " ", "\t", "\U0001D400"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, value STRING").select(
+        "i", clean_tokens("value").alias("c"), split_choices("value").alias("r"), split_words("value").alias("w"),
+        prose_word_pairs("value").alias("p"),
+    )
+    for row in df.collect():
+        t = texts[row["i"]]
+        assert row["c"] == brute.clean_tokens(t), repr(t)
+        assert row["r"] == brute.raw_choices(t), repr(t)
+        assert row["w"] == brute.words(t), repr(t)
+        assert [(p["first"], p["second"]) for p in row["p"]] == brute.word_pairs(t), repr(t)
