@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabulon.operators import matrix as M
 from tabulon.plans import counts as C

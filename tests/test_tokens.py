@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabulon.functions.text import split_choices, clean_tokens, prose_word_pairs, split_words
 from tabulon.plans import survey as S
