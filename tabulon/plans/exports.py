@@ -61,12 +61,9 @@ def partition_report_export(spark: SparkSession, path: str, out: str, n: int = 2
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files with a line_id unique across the files (file
-    order, then line order)."""
-    df = with_line_numbers(scan_text(spark, path))
-    return df.select(
-        F.xxhash64("src_file").alias("_f"), "src_line", "value"
-    ).select((F.col("_f").bitwiseAND(F.lit(0x7FFFFFFF)) * F.lit(1 << 31) + F.col("src_line")).alias("line_id"), "value")
+    """Lines of text files with ``line_id``: unique and increasing in file
+    order then line order (not contiguous), taken as the lines are read."""
+    return scan_text(spark, path).select(F.monotonically_increasing_id().alias("line_id"), "value")
 
 
 def top_choices_text(

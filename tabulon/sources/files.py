@@ -3,9 +3,10 @@ lines, sparse-matrix lines, key/value lines and saved frequency files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.joins import broadcast_if_small
 from tabulon.schema import SURVEY_SCHEMA
 
 # token<TAB>count: the token is everything before the last tab, the count is
@@ -30,11 +31,14 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def with_line_numbers(df: DataFrame) -> DataFrame:
     """Adds ``src_file``, ``src_line`` (1-based record number in its file)
-    and ``received_at`` (the file's modification time) to a file read.
-
-    Must be applied directly to a file-source DataFrame.  Each file is read
-    by one task in file order (multi-line reads do not split files), so the
-    per-task sequence orders the records of a file.
+    and ``received_at`` (the file's modification time) to a multi-line CSV
+    read.
+
+    Such files are never split: each is read whole, in order, by one task,
+    so its records get contiguous increasing ids.  The record number is the
+    id minus the file's first id, taken from a small per-file table (one row
+    per file, broadcast behind a size check).  No window gathers a file, so
+    a file holding a third of the rows does not end up in one task.
     """
     tagged = df.select(
         "*",
@@ -42,8 +46,12 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    per_file = Window.partitionBy("src_file").orderBy("_seq")
-    return tagged.withColumn("src_line", F.row_number().over(per_file).cast("bigint")).drop("_seq")
+    firsts = tagged.groupBy(F.col("src_file").alias("_file")).agg(F.min("_seq").alias("_first"))
+    firsts = broadcast_if_small(firsts)
+    numbered = tagged.join(firsts, tagged["src_file"] == firsts["_file"])
+    return numbered.withColumn("src_line", (F.col("_seq") - F.col("_first") + 1).cast("bigint")).drop(
+        "_seq", "_file", "_first"
+    )
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -96,3 +96,16 @@ def test_count_and_matrix_files(spark, scratch):
         f.write("0,0,4\n0,1,2\n1,0,5\n1,1,-1\n")
     X.matrix_multiply_text(spark, a, b, os.path.join(scratch, "ab"))
     assert sorted(_text(os.path.join(scratch, "ab")).splitlines()) == ["0,0\t14", "0,1\t0", "1,0\t16", "1,1\t8"]
+
+
+def test_record_numbers_restart_in_every_file(spark, scratch):
+    from tabulon.sources.files import scan_csv, with_line_numbers
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    for name, rows in (("a.csv", 3), ("b.csv", 5)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("".join(f'x{i},"multi\nline {i}"\n' for i in range(rows)))
+    got = sorted((os.path.basename(r["src_file"]), r["src_line"], r["_c0"])
+                 for r in with_line_numbers(scan_csv(spark, folder)).collect())
+    assert got == [("a.csv", i + 1, f"x{i}") for i in range(3)] + [("b.csv", i + 1, f"x{i}") for i in range(5)]
