@@ -78,42 +78,65 @@ def join_fanout_report_job(spark: SparkSession, tables: str, n: int = 20) -> Dat
     return join_fanout_report(*_operands(spark, tables), n)
 
 
-def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9) -> DataFrame:
+def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9, chunk: int = 5) -> DataFrame:
     """Right singular vector of the largest singular value of A by power
-    iteration on A^T A: x <- A^T (A x) / ||A^T (A x)||.
+    iteration on A^T A.
 
     Each step is two sparse matrix-vector products (joins on the shared index
-    and grouped sums).  The summed cells of A are saved once and reused; every
-    step's vector is saved, so the plan stays one step long and a lost
-    executor never replays earlier steps.  Stops when sigma squared (the norm
-    of A^T A x for unit x) changes by less than ``tol`` relatively.  Returns
-    j, value and sigma.
+    and grouped sums).  Steps run in chunks: within a chunk the vector is
+    divided by the previous estimate of sigma squared instead of its own norm,
+    so a chunk is one job; its last two iterates are saved together, the
+    ratio of their norms gives the new estimate and the last one, normalised,
+    starts the next chunk.  The summed cells of A are saved once, partitioned
+    by row and by column; the vectors (one row per index) are broadcast within
+    a checked bound and otherwise join the co-partitioned copy, so the cells
+    never move between steps.  Stops when the estimate changes by less than
+    ``tol`` relatively, or after ``max_iter`` steps (convergence is slow when
+    the two largest singular values are close).  Returns j, value and sigma.
     """
-    cells = cut_lineage(M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v")))
-    cols = cells.select("j").distinct()
-    x = cut_lineage(cols.select("j", F.lit(1.0).alias("x")))
+    cells = M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v"))
+    # Two saved copies of the cells, hash-partitioned by column and by row:
+    # the vectors come out of their grouped sums partitioned the same way,
+    # so large vectors join without moving the cells.
+    by_col = cut_lineage(cells.repartition("j"))
+    by_row = cut_lineage(cells.repartition("i"))
+    x = cut_lineage(by_col.select("j").distinct().select("j", F.lit(1.0).alias("x")))
     n_cols = x.count()
-    n_rows = cells.select("i").distinct().count()
-    # The vectors have one row per matrix row or column.  Within the checked
-    # bound they are broadcast, so the cells never move between steps;
-    # beyond it both sides shuffle on the index.
+    n_rows = by_row.select("i").distinct().count()
     small = max(n_rows, n_cols) <= BROADCAST_MAX_ROWS
     side = F.broadcast if small else (lambda df: df)
-    scale = n_cols ** 0.5 or 1.0
-    x = x.select("j", (F.col("x") / F.lit(scale)).alias("x"))
-    previous = None
-    sigma2 = 0.0
-    for _ in range(max_iter):
-        y = cells.join(side(x), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        z = cut_lineage(cells.join(side(y), "i").groupBy("j").agg(F.sum(F.col("v") * F.col("y")).alias("z")))
-        sigma2 = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z")))).first()[0] or 0.0
-        if sigma2 == 0.0:
+    x = x.select("j", (F.col("x") / F.lit(n_cols ** 0.5 or 1.0)).alias("x"))
+
+    def step(z: DataFrame, scale: float) -> DataFrame:
+        y = by_col.join(side(z), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
+        return by_row.join(side(y), "i").groupBy("j").agg((F.sum(F.col("v") * F.col("y")) / F.lit(scale)).alias("x"))
+
+    scale = 1.0
+    sigma2 = None
+    done = 0
+    while done < max_iter:
+        z = x
+        for _ in range(chunk - 1):
+            z = step(z, scale)
+        last = step(z, scale)
+        done += chunk
+        both = cut_lineage(
+            last.join(z.select("j", F.col("x").alias("_prev")), "j", "full").na.fill(0.0, ["x", "_prev"])
+        )
+        norms = both.agg(
+            F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("n"), F.sqrt(F.sum(F.col("_prev") * F.col("_prev"))).alias("p")
+        ).first()
+        if not norms["n"] or not norms["p"]:
+            sigma2 = 0.0
+            x = both.select("j", F.col("x"))
             break
-        x = z.select("j", (F.col("z") / F.lit(sigma2)).alias("x"))
-        if previous is not None and abs(sigma2 - previous) <= tol * sigma2:
+        estimate = norms["n"] / norms["p"] * scale
+        x = both.select("j", (F.col("x") / F.lit(norms["n"])).alias("x"))
+        converged = sigma2 is not None and abs(estimate - sigma2) <= tol * estimate
+        sigma2, scale = estimate, estimate
+        if converged:
             break
-        previous = sigma2
-    return x.select("j", F.col("x").alias("value"), F.lit(float(sigma2) ** 0.5).alias("sigma"))
+    return x.select("j", F.col("x").alias("value"), F.lit(float(sigma2 or 0.0) ** 0.5).alias("sigma"))
 
 
 def matrix_power_iteration_job(spark: SparkSession, tables: str) -> DataFrame:
