@@ -138,13 +138,13 @@ def annual_salaries_job(spark: SparkSession, tables: str) -> DataFrame:
 def country_extract_job(
     spark: SparkSession, tables: str, country: str = "China", out_dir: str | None = None
 ) -> DataFrame:
-    """Writes the extract as country,jobtype CSV with header (in parallel)."""
+    """Writes the extract as country,jobtype CSV with header (in parallel).
+    The extract is saved once and both written and returned from that copy
+    (CSV cannot tell an empty text from NULL on the way back)."""
     out_dir = out_dir or run_dir(spark, "country_extract")
-    path = f"{out_dir}/country_extract"
-    write_csv_report(country_extract(read_table(spark, tables, "responses"), country), path)
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
-        "country STRING, jobtype STRING"
-    ).csv(path)
+    extract = cut_lineage(country_extract(read_table(spark, tables, "responses"), country))
+    write_csv_report(extract, f"{out_dir}/country_extract")
+    return extract
 
 
 def top_choices_in_country_job(
