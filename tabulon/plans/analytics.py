@@ -72,9 +72,9 @@ def salary_stats_by_role(responses: DataFrame) -> DataFrame:
 
 def top_roles_per_country(responses: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` job roles listed on most lines of each country, ranked 1..k."""
-    df = lines(responses, ["country", "dev_type"], not_na_country())
-    pairs = df.select("country", F.explode(choice_list("dev_type")).alias("role"))
-    counts = count_by(pairs, ["country", "role"], "lines")
+    df = count_by(lines(responses, ["country", "dev_type"], not_na_country()), ["country", "dev_type"], "n")
+    pairs = df.select("country", "n", F.explode(choice_list("dev_type")).alias("role"))
+    counts = pairs.groupBy("country", "role").agg(F.sum("n").alias("lines"))
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("role")]).select(
         "country", "role", "lines", F.col("rank").cast("int")
     )
@@ -83,16 +83,21 @@ def top_roles_per_country(responses: DataFrame, k: int = 5) -> DataFrame:
 def language_counts(responses: DataFrame) -> DataFrame:
     """Lines listing each language worked with, and their share of the lines
     that list at least one language."""
-    df = lines(responses, ["language_worked_with"]).select(choice_list("language_worked_with").alias("langs"))
-    listing = df.filter(F.size("langs") > 0).agg(F.count(F.lit(1))).scalar()
-    counts = count_by(df.select(F.explode("langs").alias("language")), "language", "lines")
+    texts = count_by(lines(responses, ["language_worked_with"]), "language_worked_with", "n")
+    df = texts.select("n", choice_list("language_worked_with").alias("langs"))
+    listing = df.filter(F.size("langs") > 0).agg(F.sum("n")).scalar()
+    counts = df.select("n", F.explode("langs").alias("language")).groupBy("language").agg(
+        F.sum("n").alias("lines")
+    )
     return counts.select("language", "lines", share(F.col("lines"), listing).alias("share"))
 
 
 def top_languages_per_country(responses: DataFrame, k: int = 3) -> DataFrame:
-    df = lines(responses, ["country", "language_worked_with"], not_na_country())
-    pairs = df.select("country", F.explode(choice_list("language_worked_with")).alias("language"))
-    counts = count_by(pairs, ["country", "language"], "lines")
+    df = count_by(
+        lines(responses, ["country", "language_worked_with"], not_na_country()), ["country", "language_worked_with"], "n"
+    )
+    pairs = df.select("country", "n", F.explode(choice_list("language_worked_with")).alias("language"))
+    counts = pairs.groupBy("country", "language").agg(F.sum("n").alias("lines"))
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("language")]).select(
         "country", "language", "lines", F.col("rank").cast("int")
     )
@@ -101,18 +106,20 @@ def top_languages_per_country(responses: DataFrame, k: int = 3) -> DataFrame:
 def worked_vs_desired(responses: DataFrame) -> DataFrame:
     """Per language: lines working with it, wanting it next year, both, and
     retention = both / worked."""
-    df = lines(responses, ["language_worked_with", "language_desire_next_year"]).select(
-        choice_list("language_worked_with").alias("w"), choice_list("language_desire_next_year").alias("d")
+    pairs = ["language_worked_with", "language_desire_next_year"]
+    df = count_by(lines(responses, pairs), pairs, "n").select(
+        "n", choice_list("language_worked_with").alias("w"), choice_list("language_desire_next_year").alias("d")
     )
-    per = df.select("w", "d", F.explode(F.array_union("w", "d")).alias("language")).select(
+    per = df.select("n", "w", "d", F.explode(F.array_union("w", "d")).alias("language")).select(
         "language",
+        "n",
         F.array_contains("w", F.col("language")).cast("int").alias("in_w"),
         F.array_contains("d", F.col("language")).cast("int").alias("in_d"),
     )
     agg = per.groupBy("language").agg(
-        F.sum("in_w").cast("bigint").alias("worked"),
-        F.sum("in_d").cast("bigint").alias("desired"),
-        F.sum(F.col("in_w") * F.col("in_d")).cast("bigint").alias("both"),
+        F.sum(F.col("in_w") * F.col("n")).cast("bigint").alias("worked"),
+        F.sum(F.col("in_d") * F.col("n")).cast("bigint").alias("desired"),
+        F.sum(F.col("in_w") * F.col("in_d") * F.col("n")).cast("bigint").alias("both"),
     )
     return agg.withColumn("retention", share(F.col("both"), F.col("worked")))
 
@@ -128,9 +135,9 @@ def _unpivot(df: DataFrame, columns, name: str, value: str) -> DataFrame:
 def multiselect_counts(responses: DataFrame) -> DataFrame:
     """Choice frequencies for every multi-select question at once."""
     df = lines(responses, MULTI_SELECT_COLUMNS)
-    cells = _unpivot(df, MULTI_SELECT_COLUMNS, "question", "value")
-    choices = cells.select("question", F.explode(choice_list("value")).alias("choice"))
-    return count_by(choices, ["question", "choice"], "lines")
+    texts = count_by(_unpivot(df, MULTI_SELECT_COLUMNS, "question", "value"), ["question", "value"], "n")
+    choices = texts.select("question", "n", F.explode(choice_list("value")).alias("choice"))
+    return choices.groupBy("question", "choice").agg(F.sum("n").alias("lines"))
 
 
 def answer_counts(responses: DataFrame) -> DataFrame:
@@ -178,8 +185,9 @@ def country_employment_crosstab(responses: DataFrame) -> DataFrame:
 
 def choices_per_line(responses: DataFrame) -> DataFrame:
     """How many lines select 0, 1, 2, ... distinct job roles."""
-    df = lines(responses, ["dev_type"]).select(F.size(choice_list("dev_type")).cast("int").alias("choices"))
-    return count_by(df, "choices", "lines")
+    texts = count_by(lines(responses, ["dev_type"]), "dev_type", "n")
+    df = texts.select("n", F.size(choice_list("dev_type")).cast("int").alias("choices"))
+    return df.groupBy("choices").agg(F.sum("n").alias("lines"))
 
 
 # ---------------------------------------------------------------- pay
@@ -360,9 +368,9 @@ def approx_language_counts(responses: DataFrame) -> DataFrame:
     The per-language counters are merged per task before the shuffle, so the
     memory used is one counter per language per task; the counts are exact,
     which is inside any error bound."""
-    df = lines(responses, ["language_worked_with"])
-    langs = df.select(F.explode(choice_list("language_worked_with", ("NA",))).alias("language"))
-    return count_by(langs, "language", "est_lines")
+    texts = count_by(lines(responses, ["language_worked_with"]), "language_worked_with", "n")
+    langs = texts.select("n", F.explode(choice_list("language_worked_with", ("NA",))).alias("language"))
+    return langs.groupBy("language").agg(F.sum("n").alias("est_lines"))
 
 
 # ---------------------------------------------------------------- co-use matrices
@@ -375,10 +383,11 @@ def language_cooccurrence_matrix(responses: DataFrame) -> DataFrame:
     Lines with the same language set are counted together first, so the
     pairs are generated once per distinct set, weighted by its line count.
     """
-    df = lines(responses, ["language_worked_with"]).select(
-        F.array_sort(choice_list("language_worked_with", ("NA",))).alias("s")
-    ).filter(F.size("s") > 0)
-    sets = count_by(df, "s", "w")
+    texts = count_by(lines(responses, ["language_worked_with"]), "language_worked_with", "n")
+    df = texts.select("n", F.array_sort(choice_list("language_worked_with", ("NA",))).alias("s")).filter(
+        F.size("s") > 0
+    )
+    sets = df.groupBy("s").agg(F.sum("n").alias("w"))
     pairs = sets.select(
         "w", F.explode(F.flatten(F.transform("s", lambda a: F.transform("s", lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")
     )
@@ -390,11 +399,13 @@ def language_cooccurrence_matrix(responses: DataFrame) -> DataFrame:
 def role_language_matrix(responses: DataFrame) -> DataFrame:
     """R^T L for the line-by-role and line-by-language 0/1 matrices: lines
     per (role, language) listed together, computed per distinct answer pair."""
-    df = lines(responses, ["dev_type", "language_worked_with"]).select(
+    texts = count_by(lines(responses, ["dev_type", "language_worked_with"]), ["dev_type", "language_worked_with"], "n")
+    df = texts.select(
+        "n",
         F.array_sort(choice_list("dev_type", ("NA", "0"))).alias("r"),
         F.array_sort(choice_list("language_worked_with", ("NA",))).alias("l"),
     ).filter((F.size("r") > 0) & (F.size("l") > 0))
-    combos = count_by(df, ["r", "l"], "w")
+    combos = df.groupBy("r", "l").agg(F.sum("n").alias("w"))
     pairs = combos.select(
         "w", F.explode(F.flatten(F.transform("r", lambda a: F.transform("l", lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p")
     )
