@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.survey import annual_salary, is_answered
-from tabulon.plans.duckdb_sql import round2, sql
-from tabulon.functions.text import clean_tokens
 from tabulon.operators.aggregate import count_by, stats_by, top_k, with_total_row
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
-from tabulon.operators.relational import sql_views
 from tabulon.operators.partitions import partition_census, repartition_by, repartition_even, timed_count
+from tabulon.operators.relational import sql_views
+from tabulon.plans.duckdb_sql import round2, sql
+from tabulon.plans.tokens import choice_counts
 from tabulon.schema import HEADER_COUNTRY_DEV_TYPE, HEADER_COUNTRY_SALARY_TYPE, LINE_KEY
 from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_csv_report
@@ -93,8 +93,7 @@ def top_choices_in_country(responses: DataFrame, country: str = "China", k: int
     (ties by token), token and cnt."""
     where = (F.col("country") == country) & F.col("dev_type").isNotNull() & is_answered("dev_type")
     lines = survey_lines(responses, ["dev_type"], header=HEADER_COUNTRY_DEV_TYPE, where=where)
-    tokens = lines.select(F.explode(clean_tokens("dev_type")).alias("token"))
-    return top_k(count_by(tokens, "token"), k, [F.desc("cnt"), F.asc("token")])
+    return top_k(choice_counts(lines, "dev_type"), k, [F.desc("cnt"), F.asc("token")])
 
 
 def partition_report(

@@ -16,8 +16,13 @@ from tabulon.sources.tables import read_table
 
 
 def choice_counts(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Occurrences of every cleaned choice over all lines: token, cnt."""
-    return count_by(lines.select(F.explode(clean_tokens(value)).alias("token")), "token")
+    """Occurrences of every cleaned choice over all lines: token, cnt.
+
+    Identical answer texts are counted first and each distinct text is
+    split once, its tokens weighted by how many lines hold it."""
+    texts = count_by(lines.select(value), value, "_n")
+    tokens = texts.select("_n", F.explode(clean_tokens(value)).alias("token"))
+    return tokens.groupBy("token").agg(F.sum("_n").alias("cnt"))
 
 
 def top_choices(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
