@@ -5,8 +5,10 @@ declared schema; ``max_files_per_trigger`` bounds each micro-batch.  Copies
 of a landed line are dropped with state keyed by (src_file, src_line), kept
 for the life of the stream because a copy may land at any time; no row is
 ever dropped as late.  Aggregates are kept in state and published with
-``foreachBatch``: the report is rebuilt from the complete state and
-overwritten, so a replayed batch publishes the same result.
+``foreachBatch``: the report is rebuilt from the complete state and written
+as a new version named by the batch id (``read_published`` returns the
+newest complete one), so a replayed batch publishes the same result and a
+failed write never hides the previous report.
 
 For large state use the RocksDB state store provider
 (spark.sql.streaming.stateStore.providerClass).
@@ -63,14 +65,33 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def _publish(path: str, build):
     """foreachBatch function: rebuild the report from the batch (the full
-    aggregate state) and overwrite the published copy."""
+    aggregate state) and write it as version ``v=<batch id>`` under ``path``.
+    A replayed batch rewrites its own version; earlier versions stay intact,
+    so a failure while writing never leaves readers without a report."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(path)
+        build(batch).write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
 
     return publish
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a report published by a stream."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [
+        st.getPath().getName()
+        for st in fs.listStatus(root)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("v=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no complete report under {path}")
+    return spark.read.parquet(f"{path}/{max(versions)}")
+
+
 def _landed_lines(stream: DataFrame, columns, header) -> DataFrame:
     keep = list(dict.fromkeys([*columns, *header, *LINE_KEY]))
     return drop_header_lines(stream.select(*keep), header).dropDuplicates(LINE_KEY)
@@ -190,21 +211,21 @@ def _catch_up(spark: SparkSession, tables: str, table: str, job: str, start, res
 def streaming_response_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return _catch_up(
         spark, tables, "responses", "streaming_response_counts", response_counts_stream,
-        lambda s, d: s.read.parquet(f"{d}/report").orderBy(F.desc("is_total"), F.asc_nulls_last("label")),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("is_total"), F.asc_nulls_last("label")),
     )
 
 
 def streaming_salary_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     return _catch_up(
         spark, tables, "responses", "streaming_salary_stats", salary_stats_stream,
-        lambda s, d: s.read.parquet(f"{d}/report").orderBy(F.asc_nulls_last("country")),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.asc_nulls_last("country")),
     )
 
 
 def hourly_arrivals_job(spark: SparkSession, tables: str) -> DataFrame:
     return _catch_up(
         spark, tables, "responses", "hourly_arrivals", hourly_arrivals_stream,
-        lambda s, d: s.read.parquet(f"{d}/report").orderBy("window_start"),
+        lambda s, d: read_published(s, f"{d}/report").orderBy("window_start"),
     )
 
 
@@ -225,12 +246,12 @@ def streaming_merge_responses_job(spark: SparkSession, tables: str) -> DataFrame
 def streaming_top_choices_job(spark: SparkSession, tables: str) -> DataFrame:
     return _catch_up(
         spark, tables, "role_lines", "streaming_top_choices", top_choices_stream,
-        lambda s, d: s.read.parquet(f"{d}/report").orderBy(F.desc("cnt"), "token"),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("cnt"), "token"),
     )
 
 
 def streaming_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
     return _catch_up(
         spark, tables, "prose_lines", "streaming_word_count", word_count_stream,
-        lambda s, d: s.read.parquet(f"{d}/report"),
+        lambda s, d: read_published(s, f"{d}/report"),
     )

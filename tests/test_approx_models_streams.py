@@ -244,9 +244,9 @@ def test_streams_match_batch_after_a_restart(spark, tables, scratch):
         cols = b.columns
         assert sorted(map(tuple, a.select(*cols).collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
-    same(spark.read.parquet(f"{outs['counts']}/report"), S.response_counts(responses))
-    same(spark.read.parquet(f"{outs['stats']}/report"), S.salary_stats(responses))
-    same(spark.read.parquet(f"{outs['hourly']}/report"), L.hourly_arrivals(responses))
+    same(SJ.read_published(spark, f"{outs['counts']}/report"), S.response_counts(responses))
+    same(SJ.read_published(spark, f"{outs['stats']}/report"), S.salary_stats(responses))
+    same(SJ.read_published(spark, f"{outs['hourly']}/report"), L.hourly_arrivals(responses))
     dedup = spark.read.parquet(f"{outs['dedup']}/table")
     assert dedup.count() == responses.select("src_file", "src_line").distinct().count()
     same(L.current_respondents(spark, f"{outs['merge']}/target"), L.merge_responses(responses))
@@ -265,5 +265,5 @@ def test_token_streams_match_batch(spark, tables, scratch):
         fn(spark, inbox, out, max_files_per_trigger=1)
         _land(staged, inbox, names[2:])
         fn(spark, inbox, out, max_files_per_trigger=1)
-        got = sorted(map(tuple, spark.read.parquet(f"{out}/report").collect()))
+        got = sorted(map(tuple, SJ.read_published(spark, f"{out}/report").collect()))
         assert got == sorted(map(tuple, batch(read_table(spark, tables, table)).collect()))
