@@ -92,14 +92,15 @@ def values_at_ranks(df: DataFrame, group, value: str, ranks) -> DataFrame:
     )
 
 
-def global_rank(df: DataFrame, order: list[Column], ties=None) -> DataFrame:
-    """Adds ``rank`` = 1 + number of rows strictly before the row in ``order``.
+def global_rank(df: DataFrame, order: list[Column], ties) -> DataFrame:
+    """One row per distinct value of the ``ties`` columns with
+    ``rank`` = 1 + number of input rows strictly before it in ``order``, and
+    ``_dup`` = how many input rows share it (they share the rank).
 
-    ``ties`` lists the columns that decide equality; rows equal in them share
-    a rank (default: the columns of ``order`` must be given by name).
+    ``order`` must sort on the ``ties`` columns only, so that equal rows are
+    exactly the rows equal in ``ties``.
     """
     ties = list(ties)
     grouped = df.groupBy(*ties).agg(F.count(F.lit(1)).alias("_dup"))
     pos = ordered_positions(grouped, order, (), "_dup")
-    ranked = pos.select(*ties, (F.col("rows_before") + 1).alias("rank"), "_dup")
-    return ranked
+    return pos.select(*ties, (F.col("rows_before") + 1).alias("rank"), "_dup")
