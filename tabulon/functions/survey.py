@@ -78,10 +78,6 @@ def id_number(c) -> Column:
     return F.when(c.rlike(ID_DIGITS), c.cast("bigint"))
 
 
-def is_id_number(c) -> Column:
-    return F.coalesce(_col(c).rlike(ID_DIGITS), F.lit(False))
-
-
 def usd_amount(c="converted_salary") -> Column:
     return id_number(c)
 

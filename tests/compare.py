@@ -35,10 +35,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is None else "", x if x is not None else 0) for x in row)
-
-
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
