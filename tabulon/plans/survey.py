@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.survey import annual_salary, is_answered
+from tabulon.functions.survey import WHITE_SPACE, annual_salary, is_answered
 from tabulon.operators.aggregate import count_by, stats_by, top_k, with_total_row
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
 from tabulon.operators.partitions import partition_census, repartition_by, repartition_even, timed_count
@@ -61,9 +61,12 @@ def salary_stats_by_sql(spark: SparkSession, responses: DataFrame) -> DataFrame:
     relations: annualise each usable line, then summarise per country.
     Same result as ``salary_stats``."""
     lines = usable_salary_lines(responses).filter(F.col("country").isNull() | (F.col("country") != "NA"))
+    # The same white space and number rules as ``parse_amount``, in SQL.
+    spaces = "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE)
+    trimmed = f"btrim(salary, '{spaces}')"
     amount = (
-        "CASE WHEN regexp_replace(salary, '^\\\\s+|\\\\s+$', '') RLIKE '^[+-]?[0-9]+(\\\\.[0-9]+)?([eE][+-]?[0-9]+)?$' "
-        "THEN try_cast(regexp_replace(salary, '^\\\\s+|\\\\s+$', '') AS FLOAT) END"
+        f"CASE WHEN {trimmed} RLIKE '^[+-]?[0-9]+(\\\\.[0-9]+)?([eE][+-]?[0-9]+)?\\\\z' "
+        f"THEN try_cast({trimmed} AS FLOAT) END"
     )
     steps = [
         ("annual", f"""
