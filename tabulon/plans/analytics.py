@@ -93,6 +93,7 @@ def language_counts(responses: DataFrame) -> DataFrame:
 
 
 def top_languages_per_country(responses: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` languages worked with on most lines of each country, ranked 1..k."""
     df = count_by(
         lines(responses, ["country", "language_worked_with"], not_na_country()), ["country", "language_worked_with"], "n"
     )
@@ -180,6 +181,7 @@ def non_answer_rates(responses: DataFrame) -> DataFrame:
 
 
 def country_employment_crosstab(responses: DataFrame) -> DataFrame:
+    """Lines per (country, employment) pair, both as exact text with NULL kept."""
     return count_by(lines(responses, ["country", "employment"]), ["country", "employment"], "lines")
 
 
@@ -198,10 +200,12 @@ def _usd_lines(responses: DataFrame, key: str, where=None) -> DataFrame:
 
 
 def usd_pay_by_experience(responses: DataFrame) -> DataFrame:
+    """US-dollar yearly pay (count, min, max, rounded mean) per years of professional coding."""
     return amount_summary(_usd_lines(responses, "years_coding_prof"), "years_coding_prof")
 
 
 def usd_pay_by_company_size(responses: DataFrame) -> DataFrame:
+    """US-dollar yearly pay (count, min, max, rounded mean) per company size."""
     return amount_summary(_usd_lines(responses, "company_size"), "company_size")
 
 

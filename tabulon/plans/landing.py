@@ -39,6 +39,7 @@ def load_responses(responses: DataFrame) -> DataFrame:
 
 
 def response_rejects(responses: DataFrame) -> DataFrame:
+    """Quarantined lines with the reason: src_file, src_line, respondent, reason."""
     return classify_lines(responses).filter(F.col("reason").isNotNull()).select(
         "src_file", "src_line", "respondent", "reason"
     )

@@ -46,6 +46,7 @@ def partial_products_job(spark: SparkSession, tables: str, out_dir: str | None =
 
 
 def matrix_cells_summed(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Both matrices with repeated cells summed: matrix, i, j, v, stored."""
     return (
         M.sum_cells(a).select(F.lit("a").alias("matrix"), "*")
         .unionByName(M.sum_cells(b).select(F.lit("b").alias("matrix"), "*"))
@@ -57,6 +58,7 @@ def matrix_cells_summed_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def matrix_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows, distinct cells and value sum per row and per column of both matrices, to size joins."""
     a, b = _operands(spark, tables)
     return (
         M.matrix_profile(a).select(F.lit("a").alias("matrix"), "*")
@@ -140,6 +142,7 @@ def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9
 
 
 def matrix_power_iteration_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Dominant right singular vector of ``matrix_a``: j, value, sigma."""
     a, _ = _operands(spark, tables)
     return dominant_singular_vector(a)
 

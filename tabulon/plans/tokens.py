@@ -82,6 +82,7 @@ def prose_tokens(lines: DataFrame) -> DataFrame:
 
 
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words of the prose lines (ties by word): token, cnt."""
     return top_k(word_counts(lines), k, [F.desc("cnt"), F.asc("token")])
 
 
@@ -126,4 +127,5 @@ def word_pair_counts_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_top_words_job(spark: SparkSession, tables: str, phi: float = 0.001) -> DataFrame:
+    """Words of ``prose_lines`` whose count reaches ``phi`` of all words, with their counts."""
     return heavy_hitter_words(read_table(spark, tables, "prose_lines"), phi)

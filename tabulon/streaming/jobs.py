@@ -209,6 +209,7 @@ def _catch_up(spark: SparkSession, tables: str, table: str, job: str, start, res
 
 
 def streaming_response_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Usable-salary counts (total first) kept current while survey files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_response_counts", response_counts_stream,
         lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("is_total"), F.asc_nulls_last("label")),
@@ -216,6 +217,7 @@ def streaming_response_counts_job(spark: SparkSession, tables: str) -> DataFrame
 
 
 def streaming_salary_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-country annual salary summary kept current while survey files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_salary_stats", salary_stats_stream,
         lambda s, d: read_published(s, f"{d}/report").orderBy(F.asc_nulls_last("country")),
@@ -223,6 +225,7 @@ def streaming_salary_stats_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_arrivals_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct landed lines and files per UTC hour of arrival, late files included."""
     return _catch_up(
         spark, tables, "responses", "hourly_arrivals", hourly_arrivals_stream,
         lambda s, d: read_published(s, f"{d}/report").orderBy("window_start"),
@@ -230,6 +233,7 @@ def hourly_arrivals_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_dedup_responses_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed line passed on once, copies dropped, across batches and restarts."""
     return _catch_up(
         spark, tables, "responses", "streaming_dedup_responses", dedup_responses_stream,
         lambda s, d: s.read.parquet(f"{d}/table"),
@@ -237,6 +241,7 @@ def streaming_dedup_responses_job(spark: SparkSession, tables: str) -> DataFrame
 
 
 def streaming_merge_responses_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The one-row-per-respondent table upserted batch by batch as files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_merge_responses", merge_responses_stream,
         lambda s, d: current_respondents(s, f"{d}/target"),
@@ -244,6 +249,7 @@ def streaming_merge_responses_job(spark: SparkSession, tables: str) -> DataFrame
 
 
 def streaming_top_choices_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Top 10 cleaned choices of the answer lines, kept in checkpointed state."""
     return _catch_up(
         spark, tables, "role_lines", "streaming_top_choices", top_choices_stream,
         lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("cnt"), "token"),
@@ -251,6 +257,7 @@ def streaming_top_choices_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Word frequencies of the prose lines, kept in checkpointed state."""
     return _catch_up(
         spark, tables, "prose_lines", "streaming_word_count", word_count_stream,
         lambda s, d: read_published(s, f"{d}/report"),
