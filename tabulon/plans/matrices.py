@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import matrix as M
 from tabulon.operators.aggregate import top_k
-from tabulon.operators.joins import BROADCAST_MAX_ROWS
 from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_key_value
 from tabulon.sources.tables import read_table
@@ -80,65 +79,78 @@ def join_fanout_report_job(spark: SparkSession, tables: str, n: int = 20) -> Dat
     return join_fanout_report(*_operands(spark, tables), n)
 
 
-def dominant_singular_vector(a: DataFrame, max_iter: int = 60, tol: float = 1e-9, chunk: int = 5) -> DataFrame:
-    """Right singular vector of the largest singular value of A by power
-    iteration on A^T A.
-
-    Each step is two sparse matrix-vector products (joins on the shared index
-    and grouped sums).  Steps run in chunks: within a chunk the vector is
-    divided by the previous estimate of sigma squared instead of its own norm,
-    so a chunk is one job; its last two iterates are saved together, the
-    ratio of their norms gives the new estimate and the last one, normalised,
-    starts the next chunk.  The summed cells of A are saved once, partitioned
-    by row and by column; the vectors (one row per index) are broadcast within
-    a checked bound and otherwise join the co-partitioned copy, so the cells
-    never move between steps.  Stops when the estimate changes by less than
-    ``tol`` relatively, or after ``max_iter`` steps (convergence is slow when
-    the two largest singular values are close).  Returns j, value and sigma.
+def dominant_singular_vector(a: DataFrame, block: int = 8, max_iter: int = 60, tol: float = 1e-10) -> DataFrame:
+    """Right singular vector of the largest singular value of A by block
+    power (subspace) iteration on A^T A with ``block`` vectors.
+
+    The block is kept as ``block`` columns next to the column index j.  A
+    step is two sparse products (join the cells on j, sum per row i; join on
+    i, sum per column j), then the block is made orthonormal again: its
+    ``block`` x ``block`` Gram matrix is the only thing brought to the driver,
+    and the inverse Cholesky factor is applied back as literal linear
+    combinations of the columns.  Convergence depends on the gap to the
+    (block+1)-th singular value instead of the second, so close leading
+    values do not stall it.  A final Rayleigh-Ritz step picks the dominant
+    direction inside the block.  The summed cells are saved once,
+    partitioned by row and by column; each step's block is saved.  Returns
+    j, value and sigma.
     """
+    import numpy as np
+
     cells = M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v"))
-    # Two saved copies of the cells, hash-partitioned by column and by row:
-    # the vectors come out of their grouped sums partitioned the same way,
-    # so large vectors join without moving the cells.
     by_col = cut_lineage(cells.repartition("j"))
     by_row = cut_lineage(cells.repartition("i"))
-    x = cut_lineage(by_col.select("j").distinct().select("j", F.lit(1.0).alias("x")))
-    n_cols = x.count()
-    n_rows = by_row.select("i").distinct().count()
-    small = max(n_rows, n_cols) <= BROADCAST_MAX_ROWS
-    side = F.broadcast if small else (lambda df: df)
-    x = x.select("j", (F.col("x") / F.lit(n_cols ** 0.5 or 1.0)).alias("x"))
-
-    def step(z: DataFrame, scale: float) -> DataFrame:
-        y = by_col.join(side(z), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        return by_row.join(side(y), "i").groupBy("j").agg((F.sum(F.col("v") * F.col("y")) / F.lit(scale)).alias("x"))
-
-    scale = 1.0
-    sigma2 = None
-    done = 0
-    while done < max_iter:
-        z = x
-        for _ in range(chunk - 1):
-            z = step(z, scale)
-        last = step(z, scale)
-        done += chunk
-        both = cut_lineage(
-            last.join(z.select("j", F.col("x").alias("_prev")), "j", "full").na.fill(0.0, ["x", "_prev"])
-        )
-        norms = both.agg(
-            F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("n"), F.sqrt(F.sum(F.col("_prev") * F.col("_prev"))).alias("p")
-        ).first()
-        if not norms["n"] or not norms["p"]:
-            sigma2 = 0.0
-            x = both.select("j", F.col("x"))
-            break
-        estimate = norms["n"] / norms["p"] * scale
-        x = both.select("j", (F.col("x") / F.lit(norms["n"])).alias("x"))
-        converged = sigma2 is not None and abs(estimate - sigma2) <= tol * estimate
-        sigma2, scale = estimate, estimate
-        if converged:
+    # More vectors than rows or columns would only carry rounding noise.
+    block = max(1, min(block, by_col.select("j").distinct().count(), by_row.select("i").distinct().count()))
+    names = [f"_x{c}" for c in range(block)]
+    # A fixed pseudo-random start block, a function of (j, column) only.
+    start = by_col.select("j").distinct().select(
+        "j",
+        *[
+            (F.pmod(F.xxhash64(F.col("j"), F.lit(c)), F.lit(2_000_003)) / F.lit(1_000_001.5) - F.lit(1.0)).alias(n)
+            for c, n in enumerate(names)
+        ],
+    )
+
+    def gram(df: DataFrame, left, right) -> np.ndarray:
+        row = df.agg(*[F.sum(F.col(p) * F.col(q)).alias(f"{p}{q}") for p in left for q in right]).first()
+        return np.array([[row[f"{p}{q}"] or 0.0 for q in right] for p in left])
+
+    def orthonormal(df: DataFrame) -> DataFrame:
+        g = gram(df, names, names)
+        # Cholesky of the Gram matrix; tiny eigenvalues are lifted so a
+        # rank-deficient block still gives finite columns.
+        w, v = np.linalg.eigh((g + g.T) / 2)
+        w = np.maximum(w, max(w.max(), 1e-300) * 1e-14)
+        inv_sqrt = v @ np.diag(1.0 / np.sqrt(w)) @ v.T
+        return df.select("j", *[
+            sum((F.col(names[d]) * F.lit(float(inv_sqrt[d][c])) for d in range(block)), F.lit(0.0)).alias(names[c])
+            for c in range(block)
+        ])
+
+    def apply_ata(x: DataFrame) -> DataFrame:
+        y = by_col.join(x, "j").groupBy("i").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
+        return by_row.join(y, "i").groupBy("j").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
+
+    x = cut_lineage(orthonormal(start))
+    previous = None
+    top = 0.0
+    for _ in range(max_iter):
+        z = cut_lineage(apply_ata(x))
+        g = gram(z, names, names)
+        top = float(np.sqrt(max(np.linalg.eigvalsh((g + g.T) / 2).max(), 0.0)))
+        x = cut_lineage(orthonormal(z))
+        if previous is not None and abs(top - previous) <= tol * max(top, 1e-300):
             break
-    return x.select("j", F.col("x").alias("value"), F.lit(float(sigma2 or 0.0) ** 0.5).alias("sigma"))
+        previous = top
+    # Rayleigh-Ritz inside the block: H = X^T (A^T A) X.
+    z = apply_ata(x).select("j", *[F.col(n).alias(f"_z{c}") for c, n in enumerate(names)])
+    h = gram(x.join(z, "j", "left").na.fill(0.0), names, [f"_z{c}" for c in range(block)])
+    w, v = np.linalg.eigh((h + h.T) / 2)
+    u = v[:, int(np.argmax(w))]
+    sigma = float(np.sqrt(max(w.max(), 0.0)))
+    vector = sum((F.col(names[d]) * F.lit(float(u[d])) for d in range(block)), F.lit(0.0))
+    return x.select("j", vector.alias("value"), F.lit(sigma).alias("sigma"))
 
 
 def matrix_power_iteration_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -141,3 +141,21 @@ def test_rank_expands_repeated_lines_in_chunks(spark):
     lines = _count_lines(spark, values)
     got = [(r["token"], r["cnt"], r["rank"]) for r in C.rank_saved_counts(lines, copies_per_chunk=4).collect()]
     assert got == [("a", 9, 1)] + [("hot", 5, 2)] * 23 + [("z", 5, 25)]
+
+
+def test_singular_vector_matches_numpy(spark, data_dir):
+    import duckdb
+    import numpy as np
+
+    tables = os.path.join(data_dir, "sf0.001")
+    got = {r["j"]: (r["value"], r["sigma"]) for r in MP.matrix_power_iteration_job(spark, tables).collect()}
+    rows = duckdb.sql(f"SELECT i, j, sum(v)::DOUBLE FROM '{tables}/matrix_a.parquet' GROUP BY 1, 2").fetchall()
+    ii = {v: k for k, v in enumerate(sorted({r[0] for r in rows}))}
+    jj = {v: k for k, v in enumerate(sorted({r[1] for r in rows}))}
+    m = np.zeros((len(ii), len(jj)))
+    for i, j, v in rows:
+        m[ii[i], jj[j]] = v
+    _, s, vt = np.linalg.svd(m, full_matrices=False)
+    vec = np.array([got[j][0] for j in sorted(jj)])
+    assert abs(next(iter(got.values()))[1] - s[0]) <= 1e-6 * s[0]
+    assert abs(abs(vec @ vt[0]) - 1.0) < 1e-6
