@@ -34,7 +34,7 @@ PERCENT = 75
 SMALL = 7  # largest set whose features are parts of their own
 SIGNATURES = 96
 PER_PART = 2.4  # features of the smallest set of a band in one part
-NEIGHBOURS = 8  # candidates taken from the sets next to one in a signature's list
+NEIGHBOURS = 8  # sets of a signature's list that meet all earlier ones, less one
 # Sketches: bits of 128 that may differ, and the smallest set they are used for.
 SKETCH_BITS, SKETCHED = 52, 20
 BLOCK = 512  # sets compared with one another in one group
@@ -172,15 +172,17 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def candidate_pairs(described: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs a < b of sets that share a signature and have similar sketches.
 
-    In a signature's list every set meets the first one and its nearest
-    neighbours, so the pairs grow with the list and not with its square.
-    Similar sets share dozens of signatures and meet in one of their lists or
-    through sets that are similar to both.
+    The first sets of a signature's list all meet one another, and each later
+    one meets the first and the one before it, so the pairs grow with the list
+    and not with its square.  Similar sets share dozens of signatures and meet
+    in one of their lists or through sets that are similar to both.
     """
     listed = described.filter("node is not null").select("node", F.explode("signatures").alias("signature"))
     listed = listed.repartition("signature").dropDuplicates(["signature", "node"])
     order = Window.partitionBy("signature").orderBy("node")
-    met = F.array(F.first("node").over(order), *[F.lag("node", i).over(order) for i in range(1, NEIGHBOURS + 1)])
+    early = F.row_number().over(order) <= NEIGHBOURS + 1
+    met = F.array(F.first("node").over(order), F.lag("node", 1).over(order),
+                  *[F.when(early, F.lag("node", i).over(order)) for i in range(2, NEIGHBOURS + 1)])
     pairs = listed.select(F.col("node").alias("b"), met.alias("met")).filter("met[1] is not null")
     pairs = pairs.select(F.explode(F.array_distinct(F.array_compact("met"))).alias("a"), "b").filter("a != b").distinct()
     one, two = (nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("s1", "s2", "n")])
