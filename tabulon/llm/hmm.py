@@ -15,6 +15,7 @@ part's own word list, and each list gets the collection's counts back.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +36,16 @@ STATES, ROUNDS = 4, 5
 TRAINING_SEGMENT, SEGMENT = 64, 256
 
 
+def _numbers() -> defaultdict[bytes, int]:
+    """Gives each new word the next number."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each text, and one for each part with its word list."""
-    number, rows, places, size = 0, [], {}, 0
+    number, rows, places, size = 0, [], _numbers(), 0
 
     def finish() -> pd.DataFrame:
         part = TaskContext.get().partitionId() << 32 | number
@@ -60,11 +68,11 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = (text or "").encode("utf-8", "surrogatepass")
             words = data.lower().split()
             words.append(END)
-            rows.append((doc_id, held_out, np.array([places.setdefault(w, len(places)) for w in words], np.uint32)))
+            rows.append((doc_id, held_out, np.fromiter(map(places.__getitem__, words), np.uint32, len(words))))
             size += len(data)
             if size >= PART_BYTES:
                 yield finish()
-                number, rows, places, size = number + 1, [], {}, 0
+                number, rows, places, size = number + 1, [], _numbers(), 0
     if rows:
         yield finish()
 
