@@ -9,7 +9,7 @@ language counts.  Short documents say too little for a verdict.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,8 +100,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[byt
     counted = docs.filter("lang is not null and text is not null").select("lang", "text").mapInPandas(
         _count, "lang string, word binary, class string, n bigint")
     totals = counted.groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
-    # The classes' space count is no word count, so words are summed by language first.
-    words = counted.filter("word is not null").groupBy("lang").agg(F.sum("n").alias("words"))
+    words = totals.filter("word is not null").groupBy("lang").agg(F.sum("n").alias("words"))
     common = totals.join(words, "lang").filter(
         F.col("class").isNotNull() | (F.col("n") >= F.col("words") * COMMON_SHARE))
     references: dict = {}
@@ -143,8 +142,9 @@ def quality_rules(docs: DataFrame, references=None) -> DataFrame:
                 text = text or ""
                 data = text.encode("utf-8", "surrogatepass")
                 words = data.split()
-                numbers: dict[bytes, int] = {}
-                ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+                numbers: defaultdict[bytes, int] = defaultdict()
+                numbers.default_factory = numbers.__len__  # new words get the next number
+                ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 n = len(words)
                 repeated = repeated_window_words(ids)
                 failed = n < 10 or 100 * repeated > 20 * n
