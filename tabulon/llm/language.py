@@ -207,6 +207,8 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
         rows = [row for start in range(0, len(texts), 2000) for row in label(texts[start : start + 2000])]
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
+    # Else a filter on the result would make Spark read every text twice.
+    language = language.asNondeterministic()
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, language("text").alias("_language")).select(*kept, "_language.*")
 
