@@ -37,7 +37,7 @@ _ALL_PRE_TOKENS = regex.compile(PRE_TOKENS)
 
 # Bytes of distinct pre-tokens merged in one queue, and encoded pre-tokens remembered.
 QUEUE_BYTES = 400_000
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 _GROUP = 8  # ranks per bitmap word: 2 ** _GROUP
 
 

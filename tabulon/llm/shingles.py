@@ -53,7 +53,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered while they fit."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -140,6 +140,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                  signatures(features).view(np.int64)))
                 made = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "s1", "s2", "signatures"])
                 yield made.astype({"node": "Int64"})
+    _hashes.clear()  # Python workers live on after the task
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
