@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -36,7 +37,7 @@ UNCOMMON = re.compile("[^\x00-ſ]|[\x1c-\x1f²³¹¼-¾]")
 _ALL_PRE_TOKENS = regex.compile(PRE_TOKENS)
 
 # Bytes of distinct pre-tokens merged in one queue, and encoded pre-tokens remembered.
-QUEUE_BYTES = 400_000
+QUEUE_BYTES = 150_000
 REMEMBERED = 250_000
 _GROUP = 8  # ranks per bitmap word: 2 ** _GROUP
 
@@ -247,23 +248,27 @@ def add_token_ids(docs: DataFrame, rank_file: str | None = None, text: str = "te
     fields = [f"{ids} string"] + ([f"{decoded} {'string' if digest else 'binary'}"] if decoded else [])
     fields += ["n_tokens bigint"] if digest else []
 
+    made = [f.split()[0] for f in fields]
+
     @F.pandas_udf(", ".join(fields))
-    def encode(column: pd.Series) -> pd.DataFrame:
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(SparkFiles.get(name))
-        texts = column.fillna("").tolist()
-        rows = []
-        for start, end in _slices(texts):
-            for numbers in encoder.encode_batch(texts[start:end]):
-                row = [hashlib.sha256(numbers.encode()).hexdigest() if digest else numbers]
-                if decoded:
-                    plain = encoder.decode(numbers)
-                    row.append(hashlib.sha256(plain).hexdigest() if digest else plain)
-                if digest:
-                    row.append(numbers.count(" ") + 1 if numbers else 0)
-                rows.append(row)
-        return pd.DataFrame(rows, columns=[f.split()[0] for f in fields])
+        for column in columns:
+            texts = column.fillna("").tolist()
+            if not texts:
+                yield pd.DataFrame([], columns=made)
+            for start, end in _slices(texts):  # small results keep the worker small
+                rows = []
+                for numbers in encoder.encode_batch(texts[start:end]):
+                    row = [hashlib.sha256(numbers.encode()).hexdigest() if digest else numbers]
+                    if decoded:
+                        plain = encoder.decode(numbers)
+                        row.append(hashlib.sha256(plain).hexdigest() if digest else plain)
+                    if digest:
+                        row.append(numbers.count(" ") + 1 if numbers else 0)
+                    rows.append(row)
+                yield pd.DataFrame(rows, columns=made)
 
-    made = [f.split()[0] for f in fields]
     # Encoded in a struct first, so that a column of the same name can be replaced.
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in made]
     return docs.select(*kept, encode(F.col(f"`{text}`")).alias("_encoded")).select(
