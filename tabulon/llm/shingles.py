@@ -34,6 +34,7 @@ PERCENT = 75
 SMALL = 7  # largest set whose features are parts of their own
 SIGNATURES = 96
 PER_PART = 2.4  # features of the smallest set of a band in one part
+SHORT_LIST = 4  # sets of a signature's list that also meet the one before them
 # Sketches: bits of 128 that may differ, and the smallest set they are used for.
 SKETCH_BITS, SKETCHED = 52, 20
 BLOCK = 512  # sets compared with one another in one group
@@ -172,16 +173,18 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def candidate_pairs(described: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs a < b of sets that share a signature and have similar sketches.
 
-    In a signature's list each set meets the first one and the one before it,
-    so the pairs grow with the list and not with its square.  Similar sets
+    In a signature's list each set meets the first one, and near the start of
+    the list also the one before it, so the pairs grow with the list and not
+    with its square.  Similar sets
     share dozens of signatures; they meet in a list of their own, or through
     sets that are similar to both.
     """
     listed = described.filter("node is not null").select("node", F.explode("signatures").alias("signature"))
     listed = listed.repartition("signature").dropDuplicates(["signature", "node"])
     order = Window.partitionBy("signature").orderBy("node")
-    met = F.array(F.first("node").over(order), F.lag("node").over(order))
-    pairs = listed.select(F.col("node").alias("b"), met.alias("met")).filter("met[1] is not null")
+    before = F.when(F.row_number().over(order) <= SHORT_LIST, F.lag("node").over(order))
+    met = F.array(F.first("node").over(order), before)
+    pairs = listed.select(F.col("node").alias("b"), met.alias("met")).filter("met[0] != b")
     pairs = pairs.select(F.explode(F.array_distinct(F.array_compact("met"))).alias("a"), "b").filter("a != b").distinct()
     one, two = (nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("s1", "s2", "n")])
                 for c in "ab")
