@@ -86,8 +86,8 @@ def rank_saved_counts_job(spark: SparkSession, tables: str, out_dir: str | None
     ranked = rank_saved_counts(read_table(spark, tables, "count_lines"))
     path = f"{out_dir}/ranking"
     ranked.write.mode("overwrite").parquet(path)
-    result = spark.read.parquet(path)
-    write_key_value(result.orderBy("rank", "token"), f"{out_dir}/ranking_text", "token", "cnt")
+    result = spark.read.parquet(path).orderBy("rank", "token")
+    write_key_value(result, f"{out_dir}/ranking_text", "token", "cnt")
     return result
 
 

@@ -170,10 +170,11 @@ def load_responses_job(spark: SparkSession, tables: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "load_responses")
     classified = classify_lines(read_table(spark, tables, "responses"))
     outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        f"{out_dir}/landed"
-    )
-    return spark.read.parquet(f"{out_dir}/landed/outcome=loaded").drop("reason")
+    landed = classified.withColumn("outcome", outcome)
+    landed.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/landed")
+    # Read with its schema: there may be no loaded line, and so no folder for them.
+    stored = spark.read.schema(landed.schema).parquet(f"{out_dir}/landed")
+    return stored.filter("outcome = 'loaded'").drop("reason", "outcome")
 
 
 def response_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -182,9 +183,11 @@ def response_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_responses_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Upserts the kept lines into a respondent table under ``out_dir`` (one
-    batch per run) and returns the current table."""
+    batch per run, numbered after the last one committed) and returns the
+    current table."""
     out_dir = out_dir or run_dir(spark, "merge_responses")
-    merge_batch(spark, out_dir, load_responses(read_table(spark, tables, "responses")), 0)
+    batch_id = max(_committed(spark, out_dir), default=-1) + 1
+    merge_batch(spark, out_dir, load_responses(read_table(spark, tables, "responses")), batch_id)
     return current_respondents(spark, out_dir)
 
 

@@ -33,6 +33,7 @@ from tabulon.schema import (
     LANDED_SCHEMA,
     LINE_KEY,
 )
+from tabulon.sources.tables import table_path
 from tabulon.session import run_dir
 from tabulon.sources.tables import LINES_SCHEMA
 
@@ -200,65 +201,72 @@ def word_count_stream(spark: SparkSession, source: str, out_dir: str, **kw):
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
-def _catch_up(spark: SparkSession, tables: str, table: str, job: str, start, result):
-    """Run a stream over the table's file(s) in ``tables`` until it has caught
-    up, then return the published result."""
-    out_dir = run_dir(spark, job)
-    start(spark, tables, out_dir, path_glob=f"{table}.parquet")
+def _catch_up(spark: SparkSession, tables: str, table: str, job: str, start, result, out_dir: str | None):
+    """Run a stream over the table in ``tables`` until it has caught up, then
+    return the published result.  The table may be one file or a folder of
+    files.  A run with the ``out_dir`` of an earlier one resumes from its
+    checkpoint and reads only files that are new."""
+    out_dir = out_dir or run_dir(spark, job)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        start(spark, table_path(tables, table), out_dir)
+    else:
+        start(spark, tables, out_dir, path_glob=f"{table}.parquet")
     return result(spark, out_dir)
 
 
-def streaming_response_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_response_counts_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Usable-salary counts (total first) kept current while survey files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_response_counts", response_counts_stream,
-        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("is_total"), F.asc_nulls_last("label")),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("is_total"), F.asc_nulls_last("label")), out_dir,
     )
 
 
-def streaming_salary_stats_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_salary_stats_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Per-country annual salary summary kept current while survey files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_salary_stats", salary_stats_stream,
-        lambda s, d: read_published(s, f"{d}/report").orderBy(F.asc_nulls_last("country")),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.asc_nulls_last("country")), out_dir,
     )
 
 
-def hourly_arrivals_job(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_arrivals_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Distinct landed lines and files per UTC hour of arrival, late files included."""
     return _catch_up(
         spark, tables, "responses", "hourly_arrivals", hourly_arrivals_stream,
-        lambda s, d: read_published(s, f"{d}/report").orderBy("window_start"),
+        lambda s, d: read_published(s, f"{d}/report").orderBy("window_start"), out_dir,
     )
 
 
-def streaming_dedup_responses_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_dedup_responses_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Every landed line passed on once, copies dropped, across batches and restarts."""
     return _catch_up(
         spark, tables, "responses", "streaming_dedup_responses", dedup_responses_stream,
-        lambda s, d: s.read.parquet(f"{d}/table"),
+        lambda s, d: s.read.parquet(f"{d}/table"), out_dir,
     )
 
 
-def streaming_merge_responses_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_merge_responses_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """The one-row-per-respondent table upserted batch by batch as files land."""
     return _catch_up(
         spark, tables, "responses", "streaming_merge_responses", merge_responses_stream,
-        lambda s, d: current_respondents(s, f"{d}/target"),
+        lambda s, d: current_respondents(s, f"{d}/target"), out_dir,
     )
 
 
-def streaming_top_choices_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_top_choices_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Top 10 cleaned choices of the answer lines, kept in checkpointed state."""
     return _catch_up(
         spark, tables, "role_lines", "streaming_top_choices", top_choices_stream,
-        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("cnt"), "token"),
+        lambda s, d: read_published(s, f"{d}/report").orderBy(F.desc("cnt"), "token"), out_dir,
     )
 
 
-def streaming_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
+def streaming_word_count_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Word frequencies of the prose lines, kept in checkpointed state."""
     return _catch_up(
         spark, tables, "prose_lines", "streaming_word_count", word_count_stream,
-        lambda s, d: read_published(s, f"{d}/report"),
+        lambda s, d: read_published(s, f"{d}/report"), out_dir,
     )
