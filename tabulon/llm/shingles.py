@@ -175,9 +175,8 @@ def candidate_pairs(described: DataFrame, nodes: DataFrame) -> DataFrame:
 
     In a signature's list each set meets the first one, and near the start of
     the list also the one before it, so the pairs grow with the list and not
-    with its square.  Similar sets
-    share dozens of signatures; they meet in a list of their own, or through
-    sets that are similar to both.
+    with its square.  Similar sets share dozens of signatures; they meet in a
+    list of their own, or through sets that are similar to both.
     """
     listed = described.filter("node is not null").select("node", F.explode("signatures").alias("signature"))
     listed = listed.repartition("signature").dropDuplicates(["signature", "node"])
