@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 # Heavy join keys: a key whose partial products exceed this many is split.
 PRODUCTS_PER_TASK = 1 << 22
-# At most this many heavy keys are split; the rest join normally (still exact).
-MAX_HEAVY_KEYS = 4096
-# Upper bound on the pieces one heavy key is split into.
-MAX_SPLIT = 256
 
 
 def checked_multiply(a: Column, b: Column) -> Column:
@@ -30,6 +26,12 @@ def checked_sum(c: Column) -> Column:
     return F.coalesce(s, F.raise_error(F.lit("64-bit overflow in matrix sum")).cast("bigint"))
 
 
+def exact_sum(c: str) -> Column:
+    """sum(c) as 64 bits; raises only if the whole sum does not fit, in whatever order it is added up."""
+    s = F.sum(F.col(c).cast("decimal(19,0)"))
+    return F.coalesce(s.try_cast("bigint"), F.raise_error(F.lit("64-bit overflow in sum")).cast("bigint"))
+
+
 def sum_cells(m: DataFrame) -> DataFrame:
     """One row per distinct (i, j): v = sum of its stored values (a 0 stays),
     stored = number of stored rows."""
@@ -45,62 +47,37 @@ def key_degrees(a: DataFrame, b: DataFrame) -> DataFrame:
     return da.join(db, "k").withColumn("products", checked_multiply(F.col("a_rows"), F.col("b_rows")))
 
 
-def _heavy_keys(a: DataFrame, b: DataFrame, products_per_task: int, max_keys: int) -> DataFrame:
-    """Keys whose fan-out is too big for one task, with how many pieces each
-    is split into.  At most ``max_keys`` rows, so it is safe to broadcast."""
-    return (
-        key_degrees(a, b)
-        .filter(F.col("products") > products_per_task)
-        .orderBy(F.desc("products"), "k")
-        .limit(max_keys)
-        .select(
-            F.col("k").alias("_hk"),
-            F.least(
-                F.lit(MAX_SPLIT),
-                F.col("a_rows"),
-                F.ceil(F.col("products") / F.lit(products_per_task)),
-            ).cast("int").alias("_pieces"),
-        )
-    )
+def _heavy_keys(a: DataFrame, b: DataFrame, products_per_task: int) -> DataFrame:
+    """Keys whose fan-out is too big for one task, with the number of pieces
+    that each side is cut into: a pair of pieces gives about
+    ``products_per_task`` products."""
+    side = F.lit(float(products_per_task)) ** 0.5
+    a_pieces = F.ceil(F.col("a_rows") / side)
+    # A side with few rows stays whole, and the other one is cut finer.
+    b_pieces = F.ceil(F.col("b_rows") * F.ceil(F.col("a_rows") / a_pieces) / products_per_task)
+    return key_degrees(a, b).filter(F.col("products") > products_per_task).select(
+        F.col("k").alias("_hk"), a_pieces.alias("_a_pieces"), b_pieces.alias("_b_pieces"))
 
 
-def matched_pairs(
-    a: DataFrame,
-    b: DataFrame,
-    products_per_task: int = PRODUCTS_PER_TASK,
-    max_heavy_keys: int = MAX_HEAVY_KEYS,
-) -> DataFrame:
+def matched_pairs(a: DataFrame, b: DataFrame, products_per_task: int = PRODUCTS_PER_TASK) -> DataFrame:
     """Every pair of an A row (i, k, x) and a B row (k, j, y): i, k, j, x, y.
 
-    A key shared by many cells on both sides would make one task produce all
-    its pairs.  Such keys are found first (a small aggregate) and their A rows
-    are spread over several pieces by a hash of i, with the matching B rows
-    copied to each piece, so the pairs of one key are made by many tasks.
-    Other keys join as usual.  The result is the same either way.
+    A key shared by many cells would make one task produce all its pairs.
+    Such keys are found first (a small aggregate) and laid out as a grid: A's
+    rows are cut into pieces by a hash of i and B's by a hash of j, and each
+    pair of pieces is joined by itself.  Other keys are a grid of one piece.
+    The result is the same either way.
     """
-    heavy = F.broadcast(_heavy_keys(a, b, products_per_task, max_heavy_keys))
-    a_s = (
-        a.join(heavy, a["j"] == heavy["_hk"], "left")
-        .select(
-            F.col("i"),
-            F.col("j").alias("k"),
-            F.col("v").alias("x"),
-            F.when(F.col("_pieces").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.xxhash64("i"), F.col("_pieces")))
-            .cast("int")
-            .alias("_piece"),
-        )
-    )
-    b_s = (
-        b.join(heavy, b["i"] == heavy["_hk"], "left")
-        .select(
-            F.col("i").alias("k"),
-            F.col("j"),
-            F.col("v").alias("y"),
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)).alias("_piece"),
-        )
-    )
-    return a_s.join(b_s, ["k", "_piece"]).select("i", "k", "j", "x", "y")
+    heavy = _heavy_keys(a, b, products_per_task)
+    a_pieces, b_pieces = (F.coalesce(c, F.lit(1)) for c in ("_a_pieces", "_b_pieces"))
+    every = lambda pieces: F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
+    a_s = a.join(heavy, a["j"] == heavy["_hk"], "left").select(
+        "i", F.col("j").alias("k"), F.col("v").alias("x"),
+        F.pmod(F.xxhash64("i"), a_pieces).alias("_a_piece"), every(b_pieces).alias("_b_piece"))
+    b_s = b.join(heavy, b["i"] == heavy["_hk"], "left").select(
+        F.col("i").alias("k"), "j", F.col("v").alias("y"),
+        F.pmod(F.xxhash64("j"), b_pieces).alias("_b_piece"), every(a_pieces).alias("_a_piece"))
+    return a_s.join(b_s, ["k", "_a_piece", "_b_piece"]).select("i", "k", "j", "x", "y")
 
 
 def partial_products(a: DataFrame, b: DataFrame, **kw) -> DataFrame:

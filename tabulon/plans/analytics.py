@@ -278,6 +278,8 @@ def salary_rank_by_country(responses: DataFrame, m: int = 30) -> DataFrame:
     per = df.groupBy("country").agg(
         F.count("annual").alias("paid"), F.round(F.avg(F.col("annual").cast("double")), 2).alias("avg")
     ).filter(F.col("paid") >= m)
+    # Means are added up in any order: both uses must see the same ones.
+    per = cut_lineage(per)
     ranks = global_rank(per, [F.desc("avg")], ties=["avg"]).select(F.col("avg").alias("_a"), "rank")
     return per.join(ranks, per["avg"].eqNullSafe(ranks["_a"])).select(
         "country", "paid", "avg", F.col("rank").cast("int")
@@ -315,12 +317,13 @@ def salary_by_currency(responses: DataFrame) -> DataFrame:
 
 
 def salary_histogram(responses: DataFrame) -> DataFrame:
-    """Lines per country and power-of-ten bucket of annual salary."""
+    """Lines per country and power-of-ten bucket of annual salary.  A salary
+    beyond the 32-bit range counts in the bucket ``Infinity``."""
     a = F.col("annual").cast("double")
-    e = F.floor(F.log10(a))
+    e = F.floor(F.log10(F.when((a >= 1) & (a < float("inf")), a))).cast("double")
     # Guard the logarithm against rounding at exact powers of ten.
     e = F.when(F.pow(F.lit(10.0), e) > a, e - 1).when(F.pow(F.lit(10.0), e + 1) <= a, e + 1).otherwise(e)
-    bucket = F.when(a < 1, F.lit(0.0)).otherwise(F.pow(F.lit(10.0), e))
+    bucket = F.when(a < 1, F.lit(0.0)).when(a == float("inf"), a).otherwise(F.pow(F.lit(10.0), e))
     df = _salary_lines(responses).filter(F.col("annual").isNotNull())
     return count_by(df.select("country", bucket.alias("bucket_low")), ["country", "bucket_low"], "lines")
 
@@ -372,9 +375,8 @@ def approx_language_counts(responses: DataFrame) -> DataFrame:
     The per-language counters are merged per task before the shuffle, so the
     memory used is one counter per language per task; the counts are exact,
     which is inside any error bound."""
-    texts = count_by(lines(responses, ["language_worked_with"]), "language_worked_with", "n")
-    langs = texts.select("n", F.explode(choice_list("language_worked_with", ("NA",))).alias("language"))
-    return langs.groupBy("language").agg(F.sum("n").alias("est_lines"))
+    df = lines(responses, ["language_worked_with"])
+    return count_by(df.select(F.explode(choice_list("language_worked_with", ("NA",))).alias("language")), "language", "est_lines")
 
 
 # ---------------------------------------------------------------- co-use matrices
@@ -432,7 +434,8 @@ def language_rank(
     no node-by-node product is ever formed; the fixed point is unchanged.
     Every node has a zero-weight self edge so it always receives the teleport
     share.  Steps run in chunks that are saved, and the loop stops when no
-    rank moved more than ``tol`` in the last step.
+    rank moved more than ``tol`` in the last step; it is an error if
+    ``max_iter`` steps do not get there.
     """
     co = cut_lineage(language_cooccurrence_matrix(responses))
     nodes = co.filter(F.col("lang_a") == F.col("lang_b")).select(F.col("lang_a").alias("node"))
@@ -493,6 +496,8 @@ def language_rank(
         r = both.select("src", "r")
         if moved is not None and moved <= tol:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle in {max_iter} steps")
     return r.filter(F.col("src").isNotNull()).select(F.col("src").alias("language"), F.col("r").alias("rank"))
 
 

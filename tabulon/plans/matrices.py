@@ -91,20 +91,20 @@ def dominant_singular_vector(a: DataFrame, block: int = 8, max_iter: int = 60, t
     combinations of the columns.  Convergence depends on the gap to the
     (block+1)-th singular value instead of the second, so close leading
     values do not stall it.  A final Rayleigh-Ritz step picks the dominant
-    direction inside the block.  The summed cells are saved once,
-    partitioned by row and by column; each step's block is saved.  Returns
-    j, value and sigma.
+    direction inside the block.  The summed cells are saved once and joined
+    anew in each step, so that adaptive execution can split a heavy row or
+    column over several tasks; each step's block is saved.  Returns j, value
+    and sigma; raises an error when ``max_iter`` steps do not settle sigma.
     """
     import numpy as np
 
     cells = M.sum_cells(a).select("i", "j", F.col("v").cast("double").alias("v"))
-    by_col = cut_lineage(cells.repartition("j"))
-    by_row = cut_lineage(cells.repartition("i"))
+    cells = cut_lineage(cells)
     # More vectors than rows or columns would only carry rounding noise.
-    block = max(1, min(block, by_col.select("j").distinct().count(), by_row.select("i").distinct().count()))
+    block = max(1, min(block, cells.select("j").distinct().count(), cells.select("i").distinct().count()))
     names = [f"_x{c}" for c in range(block)]
     # A fixed pseudo-random start block, a function of (j, column) only.
-    start = by_col.select("j").distinct().select(
+    start = cells.select("j").distinct().select(
         "j",
         *[
             (F.pmod(F.xxhash64(F.col("j"), F.lit(c)), F.lit(2_000_003)) / F.lit(1_000_001.5) - F.lit(1.0)).alias(n)
@@ -129,8 +129,8 @@ def dominant_singular_vector(a: DataFrame, block: int = 8, max_iter: int = 60, t
         ])
 
     def apply_ata(x: DataFrame) -> DataFrame:
-        y = by_col.join(x, "j").groupBy("i").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
-        return by_row.join(y, "i").groupBy("j").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
+        y = cells.join(x, "j").groupBy("i").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
+        return cells.join(y, "i").groupBy("j").agg(*[F.sum(F.col("v") * F.col(n)).alias(n) for n in names])
 
     x = cut_lineage(orthonormal(start))
     previous = None
@@ -143,6 +143,8 @@ def dominant_singular_vector(a: DataFrame, block: int = 8, max_iter: int = 60, t
         if previous is not None and abs(top - previous) <= tol * max(top, 1e-300):
             break
         previous = top
+    else:
+        raise RuntimeError(f"the largest singular value did not settle in {max_iter} steps")
     # Rayleigh-Ritz inside the block: H = X^T (A^T A) X.
     z = apply_ata(x).select("j", *[F.col(n).alias(f"_z{c}") for c, n in enumerate(names)])
     h = gram(x.join(z, "j", "left").na.fill(0.0), names, [f"_z{c}" for c in range(block)])

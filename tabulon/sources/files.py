@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.joins import broadcast_if_small
 from tabulon.schema import SURVEY_SCHEMA
+from tabulon.session import cut_lineage
 
 # token<TAB>count: the token is everything before the last tab, the count is
 # one or more ASCII digits ending the line.
@@ -37,7 +37,8 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     Such files are never split: each is read whole, in order, by one task,
     so its records get contiguous increasing ids.  The record number is the
     id minus the file's first id, taken from a small per-file table (one row
-    per file, broadcast behind a size check).  No window gathers a file, so
+    per file).  The tagged rows are saved first: ids depend on how files are
+    dealt to tasks, and both sides must see the same ones.  No window gathers a file, so
     a file holding a third of the rows does not end up in one task.
     """
     tagged = df.select(
@@ -46,8 +47,8 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    tagged = cut_lineage(tagged)
     firsts = tagged.groupBy(F.col("src_file").alias("_file")).agg(F.min("_seq").alias("_first"))
-    firsts = broadcast_if_small(firsts)
     numbered = tagged.join(firsts, tagged["src_file"] == firsts["_file"])
     return numbered.withColumn("src_line", (F.col("_seq") - F.col("_first") + 1).cast("bigint")).drop(
         "_seq", "_file", "_first"

@@ -34,6 +34,7 @@ from tabulon.schema import (
     LINE_KEY,
 )
 from tabulon.sources.tables import table_path
+from tabulon.sources.versions import current_version
 from tabulon.session import run_dir
 from tabulon.sources.tables import LINES_SCHEMA
 
@@ -78,19 +79,10 @@ def _publish(path: str, build):
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a report published by a stream."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [
-        st.getPath().getName()
-        for st in fs.listStatus(root)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    if not versions:
+    newest = current_version(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"no complete report under {path}")
-    return spark.read.parquet(f"{path}/{max(versions)}")
+    return spark.read.parquet(newest)
 
 
 def _landed_lines(stream: DataFrame, columns, header) -> DataFrame:

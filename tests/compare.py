@@ -9,6 +9,7 @@ import duckdb
 
 TABLES = [
     "responses", "role_lines", "prose_lines", "count_lines", "matrix_a", "matrix_b",
+    "survey_csv", "matrix_lines", "product_lines", "exchange_rates",
 ]
 
 

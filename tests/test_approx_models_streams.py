@@ -1,6 +1,7 @@
 """Laws of the approximate, learned and iterative queries, and the streaming
 jobs against their batch versions (with a restart half way)."""
 
+import collections
 import itertools
 import math
 import os
@@ -199,6 +200,22 @@ def test_recommendations_and_clusters_and_topics(spark, tables, scratch):
     rows = rec.collect()
     assert rows and all(1 <= r["rank"] <= 3 and r["score"] > 0 for r in rows)
     assert rec.groupBy("src_file", "src_line", "language").count().filter("count > 1").count() == 0
+    # Brute force: association by counting in plain Python.
+    answers = A.lines(read_table(spark, tables, "responses"), ["language_worked_with", "language_desire_next_year"])
+    sets = {(r[2], r[3]): [set() if t in (None, "NA", "0") else set(t.split(";")) - {""} for t in r[:2]]
+            for r in answers.collect()}
+    both, single = collections.Counter(), collections.Counter()
+    for w, d in sets.values():
+        single.update(w)
+        both.update(itertools.product(w, d))
+    wants = sorted({b for _, b in both})
+    got = {}
+    for r in rows:
+        got.setdefault((r["src_file"], r["src_line"]), []).append((r["rank"], r["score"]))
+    for key, (w, d) in sets.items():
+        scores = sorted((sum(both[a, b] / single[a] for a in w) / len(w) for b in wants if b not in w | d), reverse=True) if w else []
+        best = [x for x in scores if x > 0][:3]
+        assert np.allclose([x for _, x in sorted(got.get(key, []))], best, rtol=1e-9)
     cl = MD.respondent_clusters_job(spark, tables, out_dir=os.path.join(scratch, "km"))
     assert cl.select("cluster").distinct().count() > 1
     topics = MD.prose_topics_job(spark, tables, out_dir=os.path.join(scratch, "lda")).limit(50).collect()

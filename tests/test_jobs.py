@@ -48,3 +48,12 @@ def test_skipped_count_lines_side_table(spark, data_dir, scratch):
     total = read_table(spark, tables, "count_lines").count()
     assert parsed.count() + skipped.count() == total
     assert parsed.join(skipped, "line_id").count() == 0
+
+
+def test_salary_beyond_the_float_range_has_a_bucket(spark, data_dir):
+    from pyspark.sql import functions as F
+    from tabulon.plans import analytics
+    from tabulon.sources.tables import read_table
+    one = read_table(spark, f"{data_dir}/sf0.001", "responses").limit(1).withColumn("salary", F.lit("1e39"))
+    found = analytics.salary_histogram(one.withColumn("country", F.lit("Spain"))).collect()
+    assert [tuple(r) for r in found] == [("Spain", float("inf"), 1)]

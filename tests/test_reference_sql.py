@@ -7,8 +7,10 @@ import pytest
 
 from tabulon.plans import analytics as A
 from tabulon.plans import counts as C
+from tabulon.plans import exported as E
 from tabulon.plans import landing as L
 from tabulon.plans import matrices as M
+from tabulon.plans import pay as P
 from tabulon.plans import survey as S
 from tabulon.sources.tables import read_table
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -56,6 +58,12 @@ CASES = {
     "role_language_matrix": (A.role_language_matrix_job, A.ROLE_LANGUAGE_MATRIX_SQL),
     "approx_language_counts": (A.approx_language_counts_job, A.APPROX_LANGUAGE_COUNTS_SQL),
     "salary_by_currency": (A.salary_by_currency_job, A.SALARY_BY_CURRENCY_SQL),
+    "load_survey_csv": (E.load_survey_csv_job, E.LOAD_SURVEY_CSV_SQL),
+    "load_matrix_lines": (E.load_matrix_lines_job, E.LOAD_MATRIX_LINES_SQL),
+    "sum_saved_products": (E.sum_saved_products_job, E.SUM_SAVED_PRODUCTS_SQL),
+    "annual_salaries_usd": (P.annual_salaries_usd_job, P.ANNUAL_SALARIES_USD_SQL),
+    "role_pay_premium": (P.role_pay_premium_job, P.ROLE_PAY_PREMIUM_SQL),
+    "salary_outliers": (P.salary_outliers_job, P.SALARY_OUTLIERS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

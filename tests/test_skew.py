@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 import tabulon.operators.ranks as ranks_module
@@ -38,11 +39,21 @@ def test_heavy_group_spans_several_tasks_in_exact_ranks(spark, monkeypatch):
     assert tasks >= 2
 
 
-def test_heavy_join_key_is_split_into_pieces(spark):
-    a = spark.range(2000).select(F.col("id").alias("i"), F.lit(0).cast("long").alias("j"), F.lit(1).cast("long").alias("v"))
-    b = spark.range(500).select(F.lit(0).cast("long").alias("i"), F.col("id").alias("j"), F.lit(2).cast("long").alias("v"))
-    pairs = M.matched_pairs(a, b, products_per_task=10_000)
-    pieces = pairs.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert pairs.count() == 2000 * 500
-    assert pieces >= 2
-    assert M.multiply(a, b, products_per_task=10_000).agg(F.sum("v")).first()[0] == 2000 * 500 * 2
+@pytest.mark.parametrize("a_rows, b_rows", [(2000, 500), (1, 200_000), (200_000, 1)])
+def test_heavy_join_key_is_split_into_pieces(spark, a_rows, b_rows):
+    one = F.lit(0).cast("long")
+    a = spark.range(a_rows).select(F.col("id").alias("i"), one.alias("j"), F.lit(1).cast("long").alias("v"))
+    b = spark.range(b_rows).select(one.alias("i"), F.col("id").alias("j"), F.lit(2).cast("long").alias("v"))
+    # As above, keep the partitions that adaptive execution would merge at this size.
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = M.matched_pairs(a, b, products_per_task=10_000)
+        tasks = pairs.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(t["count"] for t in tasks) == a_rows * b_rows
+    assert len(tasks) >= 4
+    assert M.multiply(a, b, products_per_task=10_000).agg(F.sum("v")).first()[0] == a_rows * b_rows * 2
