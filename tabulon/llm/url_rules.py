@@ -29,7 +29,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:
     """Rules as a table: host, path prefix, verdict."""
-    return spark.createDataFrame(rules, "host string, path string, verdict string")
+    columns = ("host", "path", "verdict")
+    rows = [F.struct(*[F.lit(value).alias(name) for name, value in zip(columns, rule)]) for rule in rules]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
