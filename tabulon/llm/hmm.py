@@ -61,7 +61,7 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = [(part, doc_id, held_out, moved[ids].tobytes(), None, None) for doc_id, held_out, ids in rows]
         out.append((part, None, None, None, hashes[order], learned[order]))
         return pd.DataFrame(out, columns=["part", "doc_id", "held_out", "tokens", "words", "learned"]).astype(
-            {"doc_id": "Int64", "held_out": "boolean"})
+            {"held_out": "boolean"})
 
     for batch in batches:
         for doc_id, held_out, text in zip(batch.doc_id, batch.held_out, batch.text):
@@ -189,7 +189,7 @@ def _unpack(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0) -> DataFrame:
     """Log10 probabilities of every whole text under a unigram and the Markov model.
 
-    Both learn from the rows where the condition ``held_out`` is false.  A null
+    Both learn from the rows where the condition ``held_out`` is false or null.  A null
     text is an empty one and consists of the end token.  Returns doc_id,
     held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score and score for every row; other columns are not used.
@@ -197,8 +197,10 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
     spark = docs.sparkSession
     send_package(spark)
     folder = run_dir(spark, "markov_scores")
-    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out"), "text").mapInPandas(
-        _parts, "part bigint, doc_id bigint, held_out boolean, tokens binary, words array<bigint>, learned array<bigint>"
+    # Ids pass through Python as text: beside a null, pandas would make floats of them.
+    held_out = F.coalesce(held_out, F.lit(False))
+    docs.select(F.col("doc_id").cast("string").alias("doc_id"), held_out.alias("held_out"), "text").mapInPandas(
+        _parts, "part bigint, doc_id string, held_out boolean, tokens binary, words array<bigint>, learned array<bigint>"
     ).write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
 
@@ -244,7 +246,7 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
         return pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "inside", "classes"])
 
     parts.groupBy("part").cogroup(counts.select("part", "place", "count").groupBy("part")).applyInPandas(
-        classify, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, inside double, "
+        classify, "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, base_score double, inside double, "
                   "classes binary").write.parquet(f"{folder}/classes")
     texts = spark.read.parquet(f"{folder}/classes")
 
@@ -277,7 +279,7 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
                                          for at in range(0, len(classes), 2000)] or [np.empty(0)]))
 
     return texts.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score",
+        F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score",
         (likelihood("classes") + F.col("inside")).alias("score"))
 
 

@@ -214,8 +214,8 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
 
 
 def held_out():
-    """Documents that are never learned from: a quarter, by a checksum of the id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """Documents that are never learned from: a quarter, by a checksum of the id, and none without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

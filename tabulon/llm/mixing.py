@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
     pieces = pieces.withColumn("_start", F.coalesce(F.sum("_words").over(before), F.lit(0)))
     named = pieces.join(quotas.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).select(
         "_of", F.col("_piece").alias("_number"), "_start", "source_size", "target", "quota")
-    inside = Window.partitionBy("source", "_piece").orderBy("_order", "doc_id").rowsBetween(
+    inside = Window.partitionBy("source", "_piece").orderBy("_order", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = rows.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         named, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_piece") == F.col("_number")))

@@ -164,6 +164,8 @@ def quality_rules(docs: DataFrame, references=None) -> DataFrame:
 
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                "kept", "class_distance", "word_distance"]
-    kinds = ["bigint"] * 6 + ["boolean"] * 2 + ["double"] * 2
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
-        judge, ", ".join(f"{c} {k}" for c, k in zip(columns, kinds)))
+    kinds = ["string"] + ["bigint"] * 5 + ["boolean"] * 2 + ["double"] * 2
+    # Ids pass through Python as text: beside a null, pandas would make floats of them.
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        judge, ", ".join(f"{c} {k}" for c, k in zip(columns, kinds))
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint"))

@@ -131,15 +131,15 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             for start in range(0, len(docs), 1000):
                 rows = []
-                for doc_id, text in zip(docs.doc_id[start : start + 1000], docs.text[start : start + 1000]):
+                for *ids, text in docs.iloc[start : start + 1000].itertuples(index=False, name=None):
                     features = shingle_set(text)
                     if not len(features):
-                        rows.append((doc_id, 0, None, 0, 0, None))
+                        rows.append((*ids, 0, None, 0, 0, None))
                         continue
                     node = _mix(features ^ _U(3)).sum(keepdims=True) + _U(len(features))
-                    rows.append((doc_id, len(features), node.view(np.int64)[0], *sketch(features),
+                    rows.append((*ids, len(features), node.view(np.int64)[0], *sketch(features),
                                  signatures(features).view(np.int64)))
-                made = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "s1", "s2", "signatures"])
+                made = pd.DataFrame(rows, columns=["row", "doc_id", "n_shingles", "node", "s1", "s2", "signatures"])
                 yield made.astype({"node": "Int64"})
     _hashes.clear()  # Python workers live on after the task
 
@@ -193,26 +193,54 @@ def candidate_pairs(described: DataFrame, nodes: DataFrame) -> DataFrame:
         sizes_fit & ((F.least("n_a", "n_b") < SKETCHED) | (differing <= SKETCH_BITS))).select("a", "b")
 
 
+def _row_key():
+    """Names a row by its id and text, so that null and repeated ids do no harm."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text"))
+
+
+def _first(row: str, doc: str):
+    """The row with the smallest id; any one row where all ids are null."""
+    return F.coalesce(F.min_by(row, doc), F.min(row))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Two documents are linked when their sets share at least three quarters of
     their union; ``component_id`` is the smallest ``doc_id`` reachable by
-    links.  A null or empty text has no shingles and is linked with nothing.
-    Texts with equal sets are handled as one; a repeated row gives a repeated
-    result.  Columns other than doc_id and text are not used.
+    links, null where none of them has an id.  A null or empty text has no
+    shingles and is linked with nothing.  Texts with equal sets are handled as
+    one; a repeated row gives a repeated result.  Columns other than doc_id and
+    text are not used.
+    """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates.
+
+    The one with the smallest id stays.  Documents without words are no
+    duplicates of one another.  Of rows equal in id and text one stays.
     """
+    kept = _grouped(docs).filter("row = first_row").select(F.col("row").alias("_row"))
+    rows = docs.withColumn("_row", _row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of near_duplicates, with each row's key and that of its group's first row."""
     spark = docs.sparkSession
     send_package(spark)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(_row_key().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     path = run_dir(spark, "near_duplicates")
-    docs.mapInPandas(
+    # Ids pass through Python as text: beside a null, pandas would make floats of them.
+    docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         _describe,
-        "doc_id bigint, n_shingles bigint, node bigint, s1 bigint, s2 bigint, signatures array<bigint>",
-    ).write.parquet(path)
+        "row bigint, doc_id string, n_shingles bigint, node bigint, s1 bigint, s2 bigint, signatures array<bigint>",
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(path)
     described = spark.read.parquet(path)
     nodes = described.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc"), F.first("s1").alias("s1"), F.first("s2").alias("s2"),
+        F.min("doc_id").alias("doc"), _first("row", "doc_id").alias("row"), F.first("s1").alias("s1"), F.first("s2").alias("s2"),
         F.first("n_shingles").alias("n"))
     nodes = cut_lineage(nodes)
 
@@ -220,16 +248,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = connected_components(candidate_pairs(described, nodes)).withColumnRenamed("component", "cluster")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = clusters.join(blocks, "cluster").join(nodes.select("node", "doc"), "node").select(
-        "cluster", "node", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    compared = docs.join(placed, F.col("doc_id") == F.col("doc")).select(
+    placed = clusters.join(blocks, "cluster").join(nodes.select("node", "row"), "node").select(
+        "cluster", "node", "row", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    compared = docs.join(placed, "row").select(
         "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "text")
     keys = ["cluster", "low", "high"]
     links = compared.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_links, "a bigint, b bigint")
     linked = connected_components(links)
 
-    found = nodes.select("node", "doc").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = found.groupBy("component").agg(F.min("doc").alias("_smallest"))
-    found = found.join(smallest, "component").select("node", "_smallest")
-    return described.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id"))
+    found = nodes.select("node", "doc", "row").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = found.groupBy("component").agg(
+        F.min("doc").alias("_smallest"), _first("row", "doc").alias("_first"))
+    found = found.join(smallest, "component").select("node", "_smallest", "_first")
+    return described.select("row", "doc_id", "n_shingles", "node").join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id"),
+        "row", F.coalesce("_first", "row").alias("first_row"))

@@ -108,7 +108,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """Distinct vectors of each label (``node``: the smallest id, ``copies``)."""
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    usable = F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(values, lambda x: x != 0)
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(values, lambda x: x != 0)
     return vectors.filter(usable).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
 
@@ -120,7 +120,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     embeddings, in double precision, is at least ``cosine``.  ``n_links``
     counts the rows linked directly, ``component_id`` is the smallest vec_id
     reachable by links, and ``kept`` marks the row that bears it.  Rows with a
-    null label or an embedding that is null, empty, zero or holds null or
+    null id or label, or an embedding that is null, empty, zero or holds null or
     non-finite values have no links.  Equal vectors are compared once.
     Embeddings of different lengths compare as if the shorter ended in zeros.
     """
@@ -208,8 +208,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     result = result.select(
         F.col("label").alias("_label"), F.col("embedding").alias("_embedding"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
-    on = (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
+    on = F.col("vec_id").isNotNull() & (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
     component = F.coalesce("component", "vec_id")
     return vectors.join(result, on, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
