@@ -72,9 +72,8 @@ def salary_stats_by_role(responses: DataFrame) -> DataFrame:
 
 def top_roles_per_country(responses: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` job roles listed on most lines of each country, ranked 1..k."""
-    df = count_by(lines(responses, ["country", "dev_type"], not_na_country()), ["country", "dev_type"], "n")
-    pairs = df.select("country", "n", F.explode(choice_list("dev_type")).alias("role"))
-    counts = pairs.groupBy("country", "role").agg(F.sum("n").alias("lines"))
+    df = lines(responses, ["country", "dev_type"], not_na_country())
+    counts = count_by(df.select("country", F.explode(choice_list("dev_type")).alias("role")), ["country", "role"], "lines")
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("role")]).select(
         "country", "role", "lines", F.col("rank").cast("int")
     )
@@ -94,11 +93,9 @@ def language_counts(responses: DataFrame) -> DataFrame:
 
 def top_languages_per_country(responses: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` languages worked with on most lines of each country, ranked 1..k."""
-    df = count_by(
-        lines(responses, ["country", "language_worked_with"], not_na_country()), ["country", "language_worked_with"], "n"
-    )
-    pairs = df.select("country", "n", F.explode(choice_list("language_worked_with")).alias("language"))
-    counts = pairs.groupBy("country", "language").agg(F.sum("n").alias("lines"))
+    df = lines(responses, ["country", "language_worked_with"], not_na_country())
+    pairs = df.select("country", F.explode(choice_list("language_worked_with")).alias("language"))
+    counts = count_by(pairs, ["country", "language"], "lines")
     return top_k_per_group(counts, "country", k, [F.desc("lines"), F.asc("language")]).select(
         "country", "language", "lines", F.col("rank").cast("int")
     )
@@ -108,19 +105,18 @@ def worked_vs_desired(responses: DataFrame) -> DataFrame:
     """Per language: lines working with it, wanting it next year, both, and
     retention = both / worked."""
     pairs = ["language_worked_with", "language_desire_next_year"]
-    df = count_by(lines(responses, pairs), pairs, "n").select(
-        "n", choice_list("language_worked_with").alias("w"), choice_list("language_desire_next_year").alias("d")
+    df = lines(responses, pairs).select(
+        choice_list("language_worked_with").alias("w"), choice_list("language_desire_next_year").alias("d")
     )
-    per = df.select("n", "w", "d", F.explode(F.array_union("w", "d")).alias("language")).select(
+    per = df.select("w", "d", F.explode(F.array_union("w", "d")).alias("language")).select(
         "language",
-        "n",
         F.array_contains("w", F.col("language")).cast("int").alias("in_w"),
         F.array_contains("d", F.col("language")).cast("int").alias("in_d"),
     )
     agg = per.groupBy("language").agg(
-        F.sum(F.col("in_w") * F.col("n")).cast("bigint").alias("worked"),
-        F.sum(F.col("in_d") * F.col("n")).cast("bigint").alias("desired"),
-        F.sum(F.col("in_w") * F.col("in_d") * F.col("n")).cast("bigint").alias("both"),
+        F.sum("in_w").alias("worked"),
+        F.sum("in_d").alias("desired"),
+        F.sum(F.col("in_w") * F.col("in_d")).alias("both"),
     )
     return agg.withColumn("retention", share(F.col("both"), F.col("worked")))
 
@@ -136,9 +132,8 @@ def _unpivot(df: DataFrame, columns, name: str, value: str) -> DataFrame:
 def multiselect_counts(responses: DataFrame) -> DataFrame:
     """Choice frequencies for every multi-select question at once."""
     df = lines(responses, MULTI_SELECT_COLUMNS)
-    texts = count_by(_unpivot(df, MULTI_SELECT_COLUMNS, "question", "value"), ["question", "value"], "n")
-    choices = texts.select("question", "n", F.explode(choice_list("value")).alias("choice"))
-    return choices.groupBy("question", "choice").agg(F.sum("n").alias("lines"))
+    answers = _unpivot(df, MULTI_SELECT_COLUMNS, "question", "value")
+    return count_by(answers.select("question", F.explode(choice_list("value")).alias("choice")), ["question", "choice"], "lines")
 
 
 def answer_counts(responses: DataFrame) -> DataFrame:
@@ -187,9 +182,8 @@ def country_employment_crosstab(responses: DataFrame) -> DataFrame:
 
 def choices_per_line(responses: DataFrame) -> DataFrame:
     """How many lines select 0, 1, 2, ... distinct job roles."""
-    texts = count_by(lines(responses, ["dev_type"]), "dev_type", "n")
-    df = texts.select("n", F.size(choice_list("dev_type")).cast("int").alias("choices"))
-    return df.groupBy("choices").agg(F.sum("n").alias("lines"))
+    df = lines(responses, ["dev_type"]).select(F.size(choice_list("dev_type")).cast("int").alias("choices"))
+    return count_by(df, "choices", "lines")
 
 
 # ---------------------------------------------------------------- pay

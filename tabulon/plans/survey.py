@@ -20,12 +20,16 @@ from tabulon.sources.sinks import write_csv_report
 from tabulon.sources.tables import read_table
 
 
-def usable_salary_lines(responses: DataFrame, columns=("country", "salary", "salary_type")) -> DataFrame:
+def usable_salary_lines(
+    responses: DataFrame, columns=("country", "salary", "salary_type"), drop_na_country: bool = False
+) -> DataFrame:
     """Distinct non-header lines whose salary is an answer (NULL included;
-    only the exact texts 'NA' and '0' are non-answers)."""
-    return survey_lines(
-        responses, columns, header=HEADER_COUNTRY_SALARY_TYPE, where=is_answered("salary")
-    )
+    only the exact texts 'NA' and '0' are non-answers), on request without
+    those of country 'NA'."""
+    where = is_answered("salary")
+    if drop_na_country:
+        where = where & (F.col("country").isNull() | (F.col("country") != "NA"))
+    return survey_lines(responses, columns, header=HEADER_COUNTRY_SALARY_TYPE, where=where)
 
 
 def response_counts(responses: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def salary_stats(responses: DataFrame) -> DataFrame:
     """Per country (exact text, NULL a group, 'NA' dropped): usable lines and
     min / max / mean of the annual salary.  Means mix the respondents'
     currencies; see ``currency_mix_by_country``."""
-    lines = usable_salary_lines(responses).filter(F.col("country").isNull() | (F.col("country") != "NA"))
+    lines = usable_salary_lines(responses, drop_na_country=True)
     annual = lines.select("country", annual_salary().alias("annual"))
     return stats_by(annual, "country").orderBy(F.asc_nulls_last("country"))
 
@@ -60,7 +64,7 @@ def salary_stats_by_sql(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """The salary summary written as two Spark SQL steps over named
     relations: annualise each usable line, then summarise per country.
     Same result as ``salary_stats``."""
-    lines = usable_salary_lines(responses).filter(F.col("country").isNull() | (F.col("country") != "NA"))
+    lines = usable_salary_lines(responses, drop_na_country=True)
     # The same white space and number rules as ``parse_amount``, in SQL.
     spaces = "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE)
     trimmed = f"btrim(salary, '{spaces}')"
@@ -107,9 +111,10 @@ def partition_report(
     value, by default the country, together).
 
     When ``timings`` is a dict, the total count on each layout is timed and
-    the milliseconds stored under the strategy name.
+    the milliseconds stored under the strategy name.  The lines are read and
+    saved once, and both layouts start from that copy.
     """
-    lines = usable_salary_lines(responses, [key])
+    lines = cut_lineage(usable_salary_lines(responses, [key]).select(key))
     layouts = {"standard": repartition_even(lines, n), "partition": repartition_by(lines, key, n)}
     parts = []
     for name, df in layouts.items():
