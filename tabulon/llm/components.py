@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     send_package(edges.sparkSession)
     edges = edges.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b")).filter("a != b")
     edges = edges.mapInPandas(_shorten, "a bigint, b bigint")
-    edges = edges.distinct()
+    edges = cut_lineage(edges.distinct())  # used several times below; what finds the edges runs once
     moved = True
     while moved:
         # a < b throughout.  Larger neighbours b of each node a go to a's smallest neighbour.
