@@ -34,7 +34,8 @@ PERCENT = 75
 SMALL = 7  # largest set whose features are parts of their own
 SIGNATURES = 96
 PER_PART = 2.4  # features of the smallest set of a band in one part
-SHORT_LIST = 4  # sets of a signature's list that also meet the one before them
+SHORT_LIST = 8  # longest signature list that is compared side by side with others
+LIST_BLOCK = 4096  # sets of a signature's list compared with one another in one group
 # Sketches: bits of 128 that may differ, and the smallest set they are used for.
 SKETCH_BITS, SKETCHED = 52, 20
 BLOCK = 512  # sets compared with one another in one group
@@ -170,27 +171,76 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
 
 
-def candidate_pairs(described: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs a < b of sets that share a signature and have similar sketches.
-
-    In a signature's list each set meets the first one, and near the start of
-    the list also the one before it, so the pairs grow with the list and not
-    with its square.  Similar sets share dozens of signatures; they meet in a
-    list of their own, or through sets that are similar to both.
+def _alike(rows: np.ndarray, a, b) -> np.ndarray:
+    """Whether sizes and sketches of the rows ``a`` and ``b`` (list, node, n, s1, s2) allow similar sets."""
+    small, large = np.minimum(rows[a, 2], rows[b, 2]), np.maximum(rows[a, 2], rows[b, 2])
+    differing = np.bitwise_count((rows[a, 3:] ^ rows[b, 3:]).view(np.uint64)).sum(-1)
+    return (100 * small >= PERCENT * large) & ((small < SKETCHED) | (differing <= SKETCH_BITS))
+
+
+def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """The rows of a stream sorted by list, cut between lists only."""
+    waiting = np.empty((0, 5), np.int64)
+    for batch in batches:
+        rows = np.concatenate([waiting, batch.to_numpy(np.int64)])
+        cut = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0
+        yield rows[:cut]
+        waiting = rows[cut:]
+    yield waiting
+
+
+def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links that connect the alike sets of each list."""
+    forest = Forest()
+    for rows in _whole_lists(batches):
+        starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1))
+        lengths = np.diff(np.append(starts, len(rows)))
+        pairs = [np.empty((0, 2), np.int64)]
+        # Short lists are compared side by side, each set with the ones after it.
+        short = np.flatnonzero(np.repeat(lengths <= SHORT_LIST, lengths))
+        for apart in range(1, SHORT_LIST):
+            a, b = short[:-apart], short[apart:]
+            same = rows[a, 0] == rows[b, 0]
+            a, b = a[same], b[same]
+            fits = _alike(rows, a, b)
+            pairs.append(np.stack([a[fits], b[fits]], 1))
+        # In a longer one, sets that were reached are compared with all that were not.
+        for start, length in zip(starts[lengths > SHORT_LIST], lengths[lengths > SHORT_LIST]):
+            left, reached = np.arange(start, start + length), []
+            while len(left):
+                if not reached:
+                    reached, left = [left[0]], left[1:]
+                one = reached.pop()
+                fits = _alike(rows, one, left)
+                new = left[fits]
+                pairs.append(np.stack([np.full(len(new), one), new], 1))
+                reached.extend(new)
+                left = left[~fits]
+        links = np.unique(rows[np.concatenate(pairs), 1], axis=0)
+        found = [pair for pair in links.tolist() if forest.link(*pair)]
+        yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+        if len(forest.parent) > 500_000:
+            forest = Forest()
+
+
+def candidate_pairs(described: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets that share a signature and have similar sizes and sketches.
+
+    Every set of a signature's list is compared with every other, long lists in
+    blocks that meet pairwise.  Only links that connect sets not connected yet
+    are returned, so they grow with the list and not with its square.
     """
-    listed = described.filter("node is not null").select("node", F.explode("signatures").alias("signature"))
-    listed = listed.repartition("signature").dropDuplicates(["signature", "node"])
-    order = Window.partitionBy("signature").orderBy("node")
-    before = F.when(F.row_number().over(order) <= SHORT_LIST, F.lag("node").over(order))
-    met = F.array(F.first("node").over(order), before)
-    pairs = listed.select(F.col("node").alias("b"), met.alias("met")).filter("met[0] != b")
-    pairs = pairs.select(F.explode(F.array_distinct(F.array_compact("met"))).alias("a"), "b").filter("a != b").distinct()
-    one, two = (nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("s1", "s2", "n")])
-                for c in "ab")
-    differing = F.bit_count(F.col("s1_a").bitwiseXOR(F.col("s1_b"))) + F.bit_count(F.col("s2_a").bitwiseXOR(F.col("s2_b")))
-    sizes_fit = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return pairs.join(one, "a").join(two, "b").filter(
-        sizes_fit & ((F.least("n_a", "n_b") < SKETCHED) | (differing <= SKETCH_BITS))).select("a", "b")
+    listed = described.filter("node is not null").select(
+        F.explode("signatures").alias("signature"), "node", F.col("n_shingles").alias("n"), "s1", "s2")
+    listed = listed.repartition("signature").distinct()
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("signature")) / LIST_BLOCK)
+    several = F.count(F.lit(1)).over(Window.partitionBy("signature")) > 1
+    listed = listed.withColumns({"blocks": blocks, "several": several}).filter("several")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    placed = listed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = placed.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("list"),
+                        "node", "n", "s1", "s2")
+    return met.repartition("list").sortWithinPartitions("list").mapInPandas(_meet, "a bigint, b bigint")
 
 
 def _row_key():
@@ -240,12 +290,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
     ).withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(path)
     described = spark.read.parquet(path)
     nodes = described.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc"), _first("row", "doc_id").alias("row"), F.first("s1").alias("s1"), F.first("s2").alias("s2"),
-        F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("doc"), _first("row", "doc_id").alias("row"))
     nodes = cut_lineage(nodes)
 
     # Groups of sets that may be similar, cut into blocks that meet pairwise.
-    clusters = connected_components(candidate_pairs(described, nodes)).withColumnRenamed("component", "cluster")
+    clusters = connected_components(candidate_pairs(described)).withColumnRenamed("component", "cluster")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = clusters.join(blocks, "cluster").join(nodes.select("node", "row"), "node").select(
