@@ -3,8 +3,11 @@
 References are counted from the whole collection: for every language how often
 each character class occurs, and each word that makes up at least a thousandth
 of the language's words.  A document is compared with every language by the
-Jensen-Shannon distance of the two kinds of histograms, and the nearest
-language counts.  Short documents say too little for a verdict.
+Jensen-Shannon distance of the two kinds of histograms, and judged by the one
+that is nearest in both together.  Most words are rare, so a text without any
+common word is not far by its histogram; it is told by how much of it the
+language's common words make up.  Very short documents say too little for a
+verdict.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from tabulon.llm.workers import send_package
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 COMMON_SHARE = 0.001  # of a language's words; so there are at most 1000 common words
-LEAST_WORDS = 100  # for a verdict by divergence
+LEAST_WORDS = 20  # for a verdict by divergence
+LEAST_COMMON = 7  # common words that usual text of a document's length has, for a verdict by their part
 FARTHEST_CLASSES = 0.28
 FARTHEST_WORDS = 0.5
+LONG = 100  # words; in shorter texts chance alone moves the histogram of single words that far
 
 # Classes of UTF-8 bytes: other letters count by their first byte.
 CLASSES = ["lower", "upper", "digit", "space", "point", "symbol", "other"]
@@ -54,6 +59,17 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, bits / 2)))
 
 
+def lacks_common_words(common: float, words: int, usual: float) -> bool:
+    """Whether ``common`` of ``words`` is far from the part that common words usually make up.
+
+    Far is more than half as far as a text without any common word.
+    """
+    if words * usual < LEAST_COMMON:
+        return False
+    reference = np.array([usual, 1 - usual])
+    return js_distance(np.array([common, words - common]), reference) > js_distance(np.array([0, 1]), reference) / 2
+
+
 def repeated_window_words(ids: np.ndarray) -> int:
     """Words that lie in a window of five words occurring at least twice."""
     n = len(ids) - WINDOW + 1
@@ -118,8 +134,9 @@ def quality_rules(docs: DataFrame, references=None) -> DataFrame:
 
     ``base_failed``: under 10 words, or over a fifth of the words in repeated
     windows.  ``kept`` is false for those, and for documents of at least
-    LEAST_WORDS words that lie farther from every language than
-    FARTHEST_CLASSES or FARTHEST_WORDS.  Null texts have no words.  Where no
+    LEAST_WORDS words that lie farther from the nearest language than
+    FARTHEST_CLASSES or, if LONG, FARTHEST_WORDS, or that have far from the usual
+    part of its common words.  Null texts have no words.  Where no
     document bears a language, nothing is judged by divergence.  Repeated rows
     are judged one by one, and other columns are not used.
     """
@@ -148,15 +165,18 @@ def quality_rules(docs: DataFrame, references=None) -> DataFrame:
                 n = len(words)
                 repeated = repeated_window_words(ids)
                 failed = n < 10 or 100 * repeated > 20 * n
-                by_class = by_word = None
+                by_class, by_word, near = None, None, True
                 if n >= LEAST_WORDS and usual:
                     histogram = np.zeros(len(names) + 1)
                     for word, times in zip(numbers, np.bincount(ids).tolist()):
                         histogram[place.get(word.lower(), -1)] += times
                     classes = class_counts(data)
-                    by_class = min(js_distance(classes, c) for c, _ in usual)
-                    by_word = min(js_distance(histogram, w) for _, w in usual)
-                near = by_class is None or (by_class <= FARTHEST_CLASSES and by_word <= FARTHEST_WORDS)
+                    distances = [(js_distance(classes, c), js_distance(histogram, w)) for c, w in usual]
+                    nearest = min(range(len(usual)), key=lambda i: sum(distances[i]))
+                    by_class, by_word = distances[nearest]
+                    shares = usual[nearest][1]
+                    near = (by_class <= FARTHEST_CLASSES and (n < LONG or by_word <= FARTHEST_WORDS)
+                            and not lacks_common_words(histogram[:-1][shares[:-1] > 0].sum(), n, 1 - shares[-1]))
                 spaces = sum(map(text.count, " \t\n\r\x0b\x0c"))
                 rows.append((doc_id, n, len(text) - spaces, sum(map(text.count, SYMBOLS)), repeated_lines(text),
                              repeated, failed, near and not failed, by_class, by_word))
