@@ -17,8 +17,12 @@ from tabulon.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents without a language (null texts and texts without a
-    letter) and sets ``lang`` of the others to the language found."""
-    found = language.predict(docs, language.train(docs.filter(~language.held_out())))
+    letter) and sets ``lang`` of the others to the language found.  Where there
+    is nothing to learn languages from, ``lang`` stays as it is."""
+    reader = language.train(docs.filter(~language.held_out()))
+    if reader is None:
+        return language.with_letters(docs)
+    found = language.predict(docs, reader)
     kept = found.filter(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -213,6 +213,17 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
     return docs.select(*kept, language("text").alias("_language")).select(*kept, "_language.*")
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """``docs`` without null texts and texts without a letter."""
+    send_package(docs.sparkSession)
+
+    @F.pandas_udf("boolean")
+    def lettered(column: pd.Series) -> pd.Series:
+        return pd.Series([bool(words_of(text)) for text in column.tolist()], dtype=bool)
+
+    return docs.filter(lettered("text"))
+
+
 def held_out():
     """Documents that are never learned from: a quarter, by a checksum of the id, and none without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
