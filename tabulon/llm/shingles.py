@@ -11,8 +11,14 @@ out at most one.
 
 For larger sets the parts are drawn by hashing.  The number of signatures is
 such that two sets at the similarity bound miss each other with a chance of
-about one in a billion, and more similar ones far less often.  Every document
-pair that counts as a link is compared on its full shingle sets.
+about one in a billion, and more similar ones far less often.
+
+A large group of near copies costs work in proportion to its size.  Its sets
+are first linked to one another through a few leading signatures; the lists of
+all signatures then only look for links between what is still apart.  Links
+are settled on full shingle sets in the same order: each set is compared with
+the one that it was linked to, and only sets that this leaves in different
+components meet in blocks.
 """
 
 from __future__ import annotations
@@ -39,6 +45,7 @@ LIST_BLOCK = 4096  # sets of a signature's list compared with one another in one
 # Sketches: bits of 128 that may differ, and the smallest set they are used for.
 SKETCH_BITS, SKETCHED = 52, 20
 BLOCK = 512  # sets compared with one another in one group
+LEADS, LEAD_TURNS = 2, 3  # leading signatures of a set: the least under each of a few orders
 
 _U = np.uint64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -128,6 +135,7 @@ def sketch(features: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen: set[int] = set()  # copies need no signatures again
     with np.errstate(over="ignore"):
         for docs in batches:
             for start in range(0, len(docs), 1000):
@@ -135,36 +143,63 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for *ids, text in docs.iloc[start : start + 1000].itertuples(index=False, name=None):
                     features = shingle_set(text)
                     if not len(features):
-                        rows.append((*ids, 0, None, 0, 0, None))
+                        rows.append((*ids, 0, None, 0, 0, None, None))
                         continue
-                    node = _mix(features ^ _U(3)).sum(keepdims=True) + _U(len(features))
-                    rows.append((*ids, len(features), node.view(np.int64)[0], *sketch(features),
-                                 signatures(features).view(np.int64)))
-                made = pd.DataFrame(rows, columns=["row", "doc_id", "n_shingles", "node", "s1", "s2", "signatures"])
+                    node = (_mix(features ^ _U(3)).sum(keepdims=True) + _U(len(features))).view(np.int64)[0]
+                    if node in seen:
+                        rows.append((*ids, len(features), node, 0, 0, None, None))
+                        continue
+                    seen.add(node)
+                    found = signatures(features)
+                    leads = np.concatenate([np.sort(found * _FACTORS[turn])[:LEADS] for turn in range(LEAD_TURNS)])
+                    rows.append((*ids, len(features), node, *sketch(features), leads.view(np.int64), found.view(np.int64)))
+                made = pd.DataFrame(rows, columns=["row", "doc_id", "n", "node", "s1", "s2", "leads", "signatures"])
                 yield made.astype({"node": "Int64"})
+            if len(seen) > 1_000_000:
+                seen.clear()
     _hashes.clear()  # Python workers live on after the task
 
 
+def _close_to_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links (a, b) of each text to the first one of its group (a, part), where they are similar."""
+    group, first = None, None
+    with np.errstate(over="ignore"):
+        for batch in batches:
+            found = []
+            for a, part, node, text in zip(batch.a.tolist(), batch.part.tolist(), batch.node.tolist(), batch.text):
+                features = shingle_set(text)
+                if (a, part) != group:
+                    group, first = (a, part), features
+                    continue
+                shared = len(np.intersect1d(first, features, assume_unique=True))
+                if 100 * shared >= PERCENT * (len(first) + len(features) - shared):
+                    found.append((a, node))
+            yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links that connect the similar sets of each group (cluster, low, high)."""
+    """Links that connect the components with similar sets in each ``meeting``."""
     found: list[tuple[int, int]] = []
     with np.errstate(over="ignore"):
-        for group in groups(batches, ["cluster", "low", "high"]):
+        for group in groups(batches, ["meeting"]):
+            group = group.sort_values(["large", "component"])
             sets = [shingle_set(text) for text in group.text]
             sizes = np.array([len(s) for s in sets])
             starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             names, ids = np.unique(np.concatenate(sets), return_inverse=True)
-            nodes, forest = group.node.tolist(), Forest()
+            parts, forest = group.component.to_numpy(), Forest()
             holds = np.zeros(len(names), np.int32)
-            for i in range(len(sets) - 1):
+            # From here on all sets belong to one component.
+            last = len(parts) - int((parts[::-1] != parts[-1]).argmax() or len(parts))
+            for i in range(last):
                 own = ids[starts[i] : starts[i] + sizes[i]]
                 holds[own] = 1
                 shared = np.add.reduceat(holds[ids[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
                 holds[own] = 0
                 close = 100 * shared >= PERCENT * (sizes[i] + sizes[i + 1 :] - shared)
-                for j in np.flatnonzero(close).tolist():
-                    if forest.link(nodes[i], nodes[i + 1 + j]):
-                        found.append((nodes[i], nodes[i + 1 + j]))
+                for other in np.unique(parts[i + 1 :][close & (parts[i + 1 :] != parts[i])]).tolist():
+                    if forest.link(int(parts[i]), other):
+                        found.append((int(parts[i]), other))
             if len(found) > 50_000:
                 yield pd.DataFrame(found, columns=["a", "b"])
                 found = []
@@ -172,7 +207,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _alike(rows: np.ndarray, a, b) -> np.ndarray:
-    """Whether sizes and sketches of the rows ``a`` and ``b`` (list, node, n, s1, s2) allow similar sets."""
+    """Whether sizes and sketches of the rows ``a`` and ``b`` (list, cluster, n, s1, s2) allow similar sets."""
     small, large = np.minimum(rows[a, 2], rows[b, 2]), np.maximum(rows[a, 2], rows[b, 2])
     differing = np.bitwise_count((rows[a, 3:] ^ rows[b, 3:]).view(np.uint64)).sum(-1)
     return (100 * small >= PERCENT * large) & ((small < SKETCHED) | (differing <= SKETCH_BITS))
@@ -190,7 +225,7 @@ def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links that connect the alike sets of each list."""
+    """Links that connect the clusters with alike sets in each list."""
     forest = Forest()
     for rows in _whole_lists(batches):
         starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1))
@@ -200,22 +235,25 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         short = np.flatnonzero(np.repeat(lengths <= SHORT_LIST, lengths))
         for apart in range(1, SHORT_LIST):
             a, b = short[:-apart], short[apart:]
-            same = rows[a, 0] == rows[b, 0]
+            same = (rows[a, 0] == rows[b, 0]) & (rows[a, 1] != rows[b, 1])
             a, b = a[same], b[same]
             fits = _alike(rows, a, b)
             pairs.append(np.stack([a[fits], b[fits]], 1))
-        # In a longer one, sets that were reached are compared with all that were not.
+        # In a longer one, clusters that were reached are compared with all that were not.
         for start, length in zip(starts[lengths > SHORT_LIST], lengths[lengths > SHORT_LIST]):
-            left, reached = np.arange(start, start + length), []
+            left = np.arange(start, start + length)
+            reached = left[:0]
             while len(left):
-                if not reached:
-                    reached, left = [left[0]], left[1:]
-                one = reached.pop()
-                fits = _alike(rows, one, left)
-                new = left[fits]
-                pairs.append(np.stack([np.full(len(new), one), new], 1))
-                reached.extend(new)
-                left = left[~fits]
+                if not len(reached):
+                    own = rows[left, 1] == rows[left[0], 1]
+                    reached, left = left[own], left[~own]
+                some, reached = reached[:256], reached[256:]
+                fits = _alike(rows, some[:, None], left[None])
+                new = fits.any(0)
+                if new.any():
+                    pairs.append(np.stack([some[fits.argmax(0)[new]], left[new]], 1))
+                    new = np.isin(rows[left, 1], rows[left[new], 1])
+                    reached, left = np.concatenate([reached, left[new]]), left[~new]
         links = np.unique(rows[np.concatenate(pairs), 1], axis=0)
         found = [pair for pair in links.tolist() if forest.link(*pair)]
         yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
@@ -223,26 +261,87 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             forest = Forest()
 
 
-def candidate_pairs(described: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all sets that share a signature and have similar sizes and sketches.
+def leading_links(described: DataFrame) -> DataFrame:
+    """Links (a, b) of sets b to a set a that shares a leading signature and looks similar.
 
-    Every set of a signature's list is compared with every other, long lists in
-    blocks that meet pairwise.  Only links that connect sets not connected yet
-    are returned, so they grow with the list and not with its square.
+    Every set takes a few signatures to the front, most of which its near
+    copies have in front too.  It is linked to the first set of each of their
+    lists, so there are at most as many links as leading signatures.
     """
-    listed = described.filter("node is not null").select(
-        F.explode("signatures").alias("signature"), "node", F.col("n_shingles").alias("n"), "s1", "s2")
+    one = F.struct("node", "n", "s1", "s2")
+    listed = described.filter("leads is not null").select(F.explode("leads").alias("lead"), one.alias("b")).distinct()
+    firsts = listed.groupBy("lead").agg(F.min("b").alias("a"), F.max("b.node").alias("last")).filter("a.node < last")
+    differing = F.bit_count(F.expr("a.s1 ^ b.s1")) + F.bit_count(F.expr("a.s2 ^ b.s2"))
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    alike = (100 * small >= PERCENT * large) & ((small < SKETCHED) | (differing <= SKETCH_BITS))
+    return listed.join(firsts, "lead").filter(F.col("a.node") != F.col("b.node")).filter(alike).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def candidate_links(described: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the clusters of all sets that share a signature and look similar.
+
+    ``clusters`` (node, cluster) holds what is connected already; every other
+    set is a cluster of its own.  Every set of a signature's list is compared
+    with those of other clusters, long lists in blocks that meet pairwise.
+    Only links between clusters not connected yet are returned, so they grow
+    with the clusters and not with the square of a list.
+    """
+    listed = described.filter("signatures is not null").join(clusters, "node", "left").select(
+        F.explode("signatures").alias("signature"), F.coalesce("cluster", "node").alias("cluster"), "n", "s1", "s2")
     listed = listed.repartition("signature").distinct()
-    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("signature")) / LIST_BLOCK)
-    several = F.count(F.lit(1)).over(Window.partitionBy("signature")) > 1
-    listed = listed.withColumns({"blocks": blocks, "several": several}).filter("several")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    whole = Window.partitionBy("signature")
+    listed = listed.withColumns({
+        "blocks": F.ceil(F.count(F.lit(1)).over(whole) / LIST_BLOCK),
+        "several": F.min("cluster").over(whole) < F.max("cluster").over(whole),
+    }).filter("several")
+    own = F.pmod(F.xxhash64("cluster", "n", "s1", "s2"), F.col("blocks"))
     placed = listed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = placed.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("list"),
-                        "node", "n", "s1", "s2")
+                        "cluster", "n", "s1", "s2")
     return met.repartition("list").sortWithinPartitions("list").mapInPandas(_meet, "a bigint, b bigint")
 
 
+def _verified(texts: DataFrame, stars: DataFrame) -> DataFrame:
+    """The links (a, b) of ``stars`` whose sets are similar; each text b is read once.
+
+    A set a with many links is sent to several tasks.
+    """
+    parts = stars.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    outer = stars.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"))
+    centres = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"))
+    rows = outer.unionByName(centres).join(texts.select("node", "text"), "node")
+    rows = rows.select("a", "part", "node", "text", (F.col("a") != F.col("node")).alias("outer"))
+    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", "outer")
+    return rows.mapInPandas(_close_to_first, "a bigint, b bigint")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Where the sets of each cluster meet all those of its other components: meeting, node, component, large.
+
+    ``members`` has cluster, node and component.  Large components are cut into
+    blocks of their own, which never meet one another; all small ones of a
+    cluster share blocks.
+    """
+    sizes = members.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.withColumn("large", F.col("size") >= BLOCK)
+    owner = F.when(F.col("large"), F.col("component"))
+    totals = sizes.groupBy("cluster", owner.alias("owner")).agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
+    several = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("components")).filter("components > 1")
+    totals = cut_lineage(totals.join(several, "cluster", "left_semi"))
+    blocks = totals.select("cluster", "owner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    blocks = blocks.withColumn("id", F.xxhash64("cluster", "owner", "block"))
+    other = blocks.select("cluster", F.col("owner").alias("owner2"), F.col("id").alias("id2"))
+    meet = blocks.join(other, "cluster").filter(
+        (F.col("id") <= F.col("id2")) & (F.col("owner").isNull() | F.col("owner2").isNull() | (F.col("owner") != F.col("owner2"))))
+    meet = meet.select(F.xxhash64("id", "id2").alias("meeting"), F.explode(F.array_distinct(F.array("id", "id2"))).alias("id"))
+    placed = members.join(sizes, ["cluster", "component"]).withColumn("owner", owner)
+    placed = placed.join(totals.withColumnRenamed("owner", "_owner").withColumnRenamed("cluster", "_cluster"),
+                         (F.col("cluster") == F.col("_cluster")) & F.col("owner").eqNullSafe(F.col("_owner")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return placed.select("node", "component", "large", F.xxhash64("cluster", "owner", block).alias("id")).join(meet, "id").drop("id")
+
+
 def _row_key():
     """Names a row by its id and text, so that null and repeated ids do no harm."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text"))
@@ -286,29 +385,36 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Ids pass through Python as text: beside a null, pandas would make floats of them.
     docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         _describe,
-        "row bigint, doc_id string, n_shingles bigint, node bigint, s1 bigint, s2 bigint, signatures array<bigint>",
-    ).withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(path)
-    described = spark.read.parquet(path)
+        "row bigint, doc_id string, n bigint, node bigint, s1 bigint, s2 bigint, leads array<bigint>, signatures array<bigint>",
+    ).withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(f"{path}/sets")
+    described = spark.read.parquet(f"{path}/sets")
     nodes = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc"), _first("row", "doc_id").alias("row"))
     nodes = cut_lineage(nodes)
 
-    # Groups of sets that may be similar, cut into blocks that meet pairwise.
-    clusters = connected_components(candidate_pairs(described)).withColumnRenamed("component", "cluster")
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = clusters.join(blocks, "cluster").join(nodes.select("node", "row"), "node").select(
-        "cluster", "node", "row", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    compared = docs.join(placed, "row").select(
-        "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "text")
-    keys = ["cluster", "low", "high"]
-    links = compared.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_links, "a bigint, b bigint")
-    linked = connected_components(links)
+    # Clusters of sets that may be similar: first through a few signatures, then through all.
+    stars = cut_lineage(leading_links(described))
+    near = connected_components(stars).withColumnRenamed("component", "cluster")
+    wider = connected_components(candidate_links(described, near)).select(F.col("node").alias("cluster"), "component")
+    alone = wider.select(F.col("cluster").alias("node"), "cluster").join(near, "node", "left_anti")
+    clusters = near.unionByName(alone).join(wider, "cluster", "left").select(
+        "node", F.coalesce("component", "cluster").alias("cluster"))
+    docs.join(clusters.join(nodes.select("node", "row"), "node"), "row").select("cluster", "node", "text").dropDuplicates(
+        ["node"]).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+
+    # Most sets of a cluster are similar to the set they were linked to; what that leaves apart meets in blocks.
+    links = cut_lineage(_verified(texts, stars.groupBy("b").agg(F.min("a").alias("a"))))
+    members = texts.select("cluster", "node").join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    met = _meetings(members).join(texts.select("node", "text"), "node").select("meeting", "component", "large", "text")
+    more = met.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(_links, "a bigint, b bigint")
+    linked = connected_components(links.unionByName(more))
 
     found = nodes.select("node", "doc", "row").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = found.groupBy("component").agg(
         F.min("doc").alias("_smallest"), _first("row", "doc").alias("_first"))
     found = found.join(smallest, "component").select("node", "_smallest", "_first")
-    return described.select("row", "doc_id", "n_shingles", "node").join(found, "node", "left").select(
+    return described.select("row", "doc_id", F.col("n").alias("n_shingles"), "node").join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id"),
         "row", F.coalesce("_first", "row").alias("first_row"))
