@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.llm import bpe, hmm, language, mixing, privacy, quality, sharding, shingles, url_rules, vectors
+from tabulon.llm import bpe, filter_audit, hmm, language, mixing, privacy, quality, sharding, shingles, url_rules, vectors
 from tabulon.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def quality_rules_job(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return shingles.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def filter_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source's documents, in every order of applying them."""
+    return filter_audit.filter_audit(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
