@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.workers import send_package
+from tabulon.llm.workers import in_parts, send_package
 
 WORD = re.compile(r"[^\W\d_]+")
 PIECE = 32  # longer words are read in pieces of so many bytes
@@ -146,8 +146,11 @@ class LanguageReader:
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case runs of letters in UTF-8."""
-    return [w.encode("utf-8") for w in WORD.findall((text or "").lower())]
+    """Lower-case runs of letters in UTF-8.  Numeric signs such as ½ are no letters."""
+    found = WORD.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):
+        found = [w for run in found for w in "".join(c if c.isalpha() else " " for c in run).split()]
+    return [w.encode("utf-8") for w in found]
 
 
 def _pieces(word: bytes) -> list[bytes]:
@@ -185,27 +188,29 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
     """
     send_package(docs.sparkSession)
 
-    def label(texts: list[str | None]) -> Iterator[tuple[str, float]]:
-        found = [words_of(t) for t in texts]
-        distinct = {w: i for i, w in enumerate({w for words in found for w in words})}
+    def label(texts: list[str]) -> Iterator[tuple[str, float]]:
+        distinct: dict[bytes, int] = {}
+        found = [np.array([distinct.setdefault(w, len(distinct)) for w in words_of(t)], np.int32) for t in texts]
+        sizes = np.array([len(w) for w in distinct], np.int64)
         pieces = [(i, p) for w, i in distinct.items() for p in _pieces(w)]
         logs = np.zeros((len(distinct), len(reader.languages)))
         np.add.at(logs, [i for i, _ in pieces], reader.label([p for _, p in pieces]))
         for words in found:
-            if not words:
+            if not len(words):
                 yield UNKNOWN, 0.0
                 continue
-            means = logs[[distinct[w] for w in words]].sum(0) / sum(map(len, words))
+            means = logs[words].sum(0) / sizes[words].sum()
             odds = np.exp(means - means.max())
             yield reader.languages[int(odds.argmax())], float(1 / odds.sum())
 
     @F.pandas_udf("lang_pred string, score double")
-    def language(column: pd.Series) -> pd.DataFrame:
-        texts = column.tolist()
-        if reader is None:
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        rows = [row for start in range(0, len(texts), 2000) for row in label(texts[start : start + 2000])]
-        return pd.DataFrame(rows, columns=["lang_pred", "score"])
+    def language(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for column in columns:
+            if not len(column):
+                yield pd.DataFrame([], columns=["lang_pred", "score"])
+            for texts in in_parts(column.fillna("")):  # few words at a time keep the worker small
+                rows = [(UNKNOWN, 0.0)] * len(texts) if reader is None else list(label(texts))
+                yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     # Else a filter on the result would make Spark read every text twice.
     language = language.asNondeterministic()

@@ -1,10 +1,11 @@
-"""Making this package importable in Python workers."""
+"""Help for functions that run in Python workers."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,16 @@ def send_package(spark: SparkSession) -> None:
                     out.write(path, os.path.relpath(path, os.path.dirname(root)))
     context.addPyFile(archive)
     _sent.add(context.applicationId)
+
+
+def in_parts(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in lists of about so many characters, at least one text each."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
