@@ -12,31 +12,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.survey import is_blank
 from tabulon.operators.matrix import exact_sum
-from tabulon.plans.exports import EXPORT_POSITIONS, numbered_lines, survey_export
+from tabulon.plans.exports import EXPORT_POSITIONS, numbered_lines
 from tabulon.schema import SURVEY_TITLES
 from tabulon.session import run_dir
+from tabulon.sources.csv_fields import parse_records
+from tabulon.sources.csv_records import csv_records
 from tabulon.sources.sinks import write_key_value
 from tabulon.sources.tables import read_table
+from tabulon.sources.versions import next_version
 
-# A CSV field: quoted text in which two quotes mean one, or text that does not
-# start with a quote.  Possessive, so long fields need no backtracking.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-RECORD = rf"^{FIELD}(?:,{FIELD})*+\z"
 NUMBER = r"[+-]?[0-9]+"
 MATRIX_LINE = rf"(?s)^{NUMBER},{NUMBER},{NUMBER}(?:,.*)?\z"
 PRODUCT_LINE = rf"^{NUMBER},{NUMBER}\t{NUMBER}\z"
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a well-formed CSV record as an array of unquoted texts."""
-    # With a comma before every field no match is empty.
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
-    return F.transform(fields, lambda f: F.when(
-        f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
-
-
 def _is_title_line(columns) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(SURVEY_TITLES[c])) for c in columns])
 
@@ -50,13 +40,7 @@ def parse_survey_records(records: DataFrame, positions: dict[int, str] | None =
     missing field is NULL.
     """
     positions = EXPORT_POSITIONS if positions is None else positions
-    good = F.col("value").rlike(RECORD)
-    fields = records.filter(~is_blank("value")).select(
-        "line_id", F.when(good, csv_fields(F.col("value"))).alias("_f"), F.when(~good, F.col("value")).alias("record"))
-    named = fields.select(
-        "line_id", *[F.nullif(F.get("_f", F.lit(i)), F.lit("")).alias(name) for i, name in positions.items()],
-        "record", F.when(F.col("record").isNull(), "loaded").otherwise("rejected").alias("outcome"))
-    return named.filter(~_is_title_line(positions.values()))
+    return parse_records(records, positions, ["line_id"]).filter(~_is_title_line(positions.values()))
 
 
 def parse_number_lines(lines: DataFrame, pattern: str) -> DataFrame:
@@ -70,7 +54,11 @@ def parse_number_lines(lines: DataFrame, pattern: str) -> DataFrame:
 
 
 def _save(parsed: DataFrame, path: str) -> DataFrame:
-    """Writes the lines divided by outcome and returns the loaded ones."""
+    """Writes the lines divided by outcome and returns the loaded ones.
+
+    A rerun writes a new version, which takes the place of the one before.
+    """
+    path = next_version(parsed.sparkSession, path)
     parsed.write.partitionBy("outcome").parquet(path)
     # Read with the schema: there may be no line at all.
     return parsed.sparkSession.read.schema(parsed.schema).parquet(path).filter("outcome = 'loaded'")
@@ -86,11 +74,14 @@ def load_survey_csv_job(spark: SparkSession, tables: str, out_dir: str | None =
     return loaded.drop("record", "outcome")
 
 
-def load_survey_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The same columns from a CSV file or folder, by file and record number."""
-    names = list(EXPORT_POSITIONS.values())
-    lines = survey_export(spark, path).select("src_file", "src_line", *[F.nullif(c, F.lit("")).alias(c) for c in names])
-    return lines.filter(~_is_title_line(names))
+def load_survey_csv_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """The same columns from a CSV file or folder, by file and record number.
+
+    Malformed records are kept aside in the same way.
+    """
+    ids = ["src_file", "src_line"]
+    parsed = parse_records(csv_records(spark, path), EXPORT_POSITIONS, ids).filter(~_is_title_line(EXPORT_POSITIONS.values()))
+    return _save(parsed, f"{out_dir}/records").drop("record", "outcome")
 
 
 def load_matrix_lines_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -111,8 +102,8 @@ def sum_products(lines: DataFrame, out_dir: str) -> DataFrame:
     read.  A sum beyond 64 bits fails the job.
     """
     cells = _save(parse_number_lines(lines, PRODUCT_LINE), f"{out_dir}/lines")
-    cells.groupBy("i", "j").agg(exact_sum("v").alias("v")).write.parquet(f"{out_dir}/sums")
-    sums = lines.sparkSession.read.parquet(f"{out_dir}/sums")
+    cells.groupBy("i", "j").agg(exact_sum("v").alias("v")).write.parquet(path := next_version(lines.sparkSession, f"{out_dir}/sums"))
+    sums = lines.sparkSession.read.parquet(path)
     write_key_value(sums, f"{out_dir}/sums_text", ["i", "j"], "v")
     return sums
 

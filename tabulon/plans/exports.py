@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import matrix as M
 from tabulon.operators.aggregate import top_k
-from tabulon.operators.relational import select_positions, sort_by_count, sort_by_key
+from tabulon.operators.relational import sort_by_count, sort_by_key
 from tabulon.plans import counts as C
 from tabulon.plans import survey as S
 from tabulon.plans import tokens as T
-from tabulon.sources.files import scan_csv, scan_matrix, scan_text, with_line_numbers
+from tabulon.sources.csv_fields import parse_records
+from tabulon.sources.csv_records import csv_records
+from tabulon.sources.files import scan_matrix, scan_text
 from tabulon.sources.sinks import write_csv_report, write_key_value, write_labels
 from tabulon.session import cut_lineage
 
@@ -26,10 +28,11 @@ EXPORT_POSITIONS = {3: "country", 9: "dev_type", 52: "salary", 53: "salary_type"
 
 def survey_export(spark: SparkSession, path: str, positions: dict[int, str] | None = None) -> DataFrame:
     """A survey CSV export as the named columns the reports use, plus the
-    file and record number of each line.  The header line stays in as data."""
+    file and record number of each line.  The header line stays in as data;
+    empty lines and malformed records are left out."""
     positions = EXPORT_POSITIONS if positions is None else positions
-    raw = with_line_numbers(scan_csv(spark, path))
-    return select_positions(raw, positions, keep=("src_file", "src_line", "received_at"))
+    parsed = parse_records(csv_records(spark, path), positions, ["src_file", "src_line", "received_at"])
+    return parsed.filter("outcome = 'loaded'").drop("record", "outcome")
 
 
 def response_counts_export(spark: SparkSession, path: str, out: str) -> DataFrame:

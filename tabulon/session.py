@@ -2,10 +2,35 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_sent: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Sends the package's modules to the executors, once for each application.
+
+    Functions that run in Python workers are looked up by module name there.
+    """
+    context = spark.sparkContext
+    root = os.path.dirname(os.path.abspath(__file__))
+    if context.applicationId in _sent or not os.path.isdir(root):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="tabulon-modules-"), "tabulon_modules.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(archive)
+    _sent.add(context.applicationId)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
