@@ -32,15 +32,28 @@ def with_total_row(counts: DataFrame, key: str, cnt: str = "cnt") -> DataFrame:
 
 def stats_by(df: DataFrame, keys, value: str = "annual") -> DataFrame:
     """num = rows, min/max as double and mean rounded half-up to 2 places;
-    the statistics skip NULL values, ``num`` does not."""
+    the statistics skip NULL values, ``num`` does not.
+
+    The mean is the same to the last digit however the rows are spread: numbers
+    of similar size (within a factor of 256) are summed as whole multiples of
+    their smallest possible step, which is exact, and only the few sums of a key
+    are added as doubles, in order of size.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    v = F.col(value)
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("num"),
-        F.min(v).cast("double").alias("min"),
-        F.max(v).cast("double").alias("max"),
-        mean_2dp(v.cast("double")).alias("avg"),
-    )
+    v = F.col(value).cast("double")
+    finite = F.abs(v) < float("inf")
+    size = F.when(finite, F.coalesce(F.floor(F.log2(F.abs(v)) / 8), F.lit(0)))
+    steps = (F.col("_v") * F.pow(F.lit(2.0), 52 - 8 * F.col("_size"))).cast("bigint")
+    parts = df.select(*keys, v.alias("_v"), size.alias("_size")).withColumn("_steps", steps)
+    sums = parts.groupBy(*keys, "_size").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_values"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.sum(F.col("_steps").cast("decimal(28,0)")).alias("_sum"), F.sum(F.when(F.col("_size").isNull(), F.col("_v"))).alias("_odd"))
+    total = F.aggregate(
+        F.sort_array(F.collect_list(F.when(F.col("_sum").isNotNull(), F.struct("_size", "_sum")))), F.lit(0.0),
+        lambda t, p: t + p["_sum"].cast("double") * F.pow(F.lit(2.0), 8 * p["_size"] - 52))
+    return sums.groupBy(*keys).agg(
+        F.sum("_rows").alias("num"), F.min("_min").alias("min"), F.max("_max").alias("max"),
+        F.round((total + F.coalesce(F.sum("_odd"), F.lit(0.0))) / F.nullif(F.sum("_values"), F.lit(0)), 2).alias("avg"))
 
 
 def amount_summary(df: DataFrame, keys, value: str = "usd") -> DataFrame:

@@ -76,9 +76,15 @@ def sum_by(df: DataFrame, keys, value: str, name: str = "total") -> DataFrame:
     return df.groupBy(*keys).agg(checked_sum(F.col(value).cast("bigint")).alias(name))
 
 
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Global ascending sort on a key (code-point order, NULL last)."""
-    return df.orderBy(F.col(key).asc_nulls_last())
+def sort_by_key(df: DataFrame, key: str, collation: str | None = None) -> DataFrame:
+    """Global ascending sort on a key, NULL last.
+
+    Texts go by code point.  With a ``collation``, such as 'UNICODE' or 'sv', they go
+    as readers of that language expect, and by code point where it sees no difference.
+    """
+    if collation is None:
+        return df.orderBy(F.col(key).asc_nulls_last())
+    return df.orderBy(F.collate(key, collation).asc_nulls_last(), F.col(key))
 
 
 def sort_by_count(counts: DataFrame, token: str = "token", cnt: str = "cnt") -> DataFrame:

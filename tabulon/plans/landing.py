@@ -12,6 +12,7 @@ from tabulon.plans.duckdb_sql import sql
 from tabulon.schema import HEADER_COUNTRY_SALARY, HEADER_RESPONDENT_COUNTRY_SALARY, LINE_KEY, SURVEY_COLUMNS
 from tabulon.session import run_dir
 from tabulon.sources.tables import read_table
+from tabulon.sources.versions import exists
 
 LANDED = [*SURVEY_COLUMNS, "src_file", "src_line", "received_at"]
 # Survey window close used by the late-file report (UTC).
@@ -109,14 +110,8 @@ def arrivals_by_hour(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- upserts
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _committed(spark: SparkSession, state: str) -> list[int]:
-    if not _exists(spark, f"{state}/log"):
+    if not exists(spark, f"{state}/log"):
         return []
     return [r[0] for r in spark.read.parquet(f"{state}/log").select("batch_id").distinct().collect()]
 

@@ -4,14 +4,13 @@ lines spread over partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.survey import WHITE_SPACE, annual_salary, is_answered
+from tabulon.functions.survey import annual_salary, is_answered
 from tabulon.operators.aggregate import count_by, stats_by, top_k, with_total_row
 from tabulon.operators.lines import distinct_lines, drop_header_lines, survey_lines
 from tabulon.operators.partitions import partition_census, repartition_by, repartition_even, timed_count
-from tabulon.operators.relational import sql_views
 from tabulon.plans.duckdb_sql import round2, sql
 from tabulon.plans.tokens import choice_counts
 from tabulon.schema import HEADER_COUNTRY_DEV_TYPE, HEADER_COUNTRY_SALARY_TYPE, LINE_KEY
@@ -60,31 +59,16 @@ def salary_stats(responses: DataFrame) -> DataFrame:
     return stats_by(annual, "country").orderBy(F.asc_nulls_last("country"))
 
 
-def salary_stats_by_sql(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    """The salary summary written as two Spark SQL steps over named
-    relations: annualise each usable line, then summarise per country.
-    Same result as ``salary_stats``."""
-    lines = usable_salary_lines(responses, drop_na_country=True)
-    # The same white space and number rules as ``parse_amount``, in SQL.
-    spaces = "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE)
-    trimmed = f"btrim(salary, '{spaces}')"
-    amount = (
-        f"CASE WHEN {trimmed} RLIKE '^[+-]?[0-9]+(\\\\.[0-9]+)?([eE][+-]?[0-9]+)?\\\\z' "
-        f"THEN try_cast({trimmed} AS FLOAT) END"
-    )
-    steps = [
-        ("annual", f"""
-            SELECT country,
-                   CASE salary_type WHEN 'Monthly' THEN {amount} * CAST(12 AS FLOAT)
-                                    WHEN 'Weekly' THEN {amount} * CAST(52 AS FLOAT)
-                                    ELSE {amount} END AS annual
-            FROM {{lines}}"""),
-        ("summary", """
-            SELECT country, count(*) AS num, CAST(min(annual) AS DOUBLE) AS min,
-                   CAST(max(annual) AS DOUBLE) AS max, round(avg(CAST(annual AS DOUBLE)), 2) AS avg
-            FROM {annual} GROUP BY country ORDER BY country ASC NULLS LAST"""),
-    ]
-    return sql_views(spark, {"lines": lines}, steps)
+def save_by_country(responses: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Saves the usable salary answers as a table kept together by country, and returns it.
+
+    Spark finds all lines of a country in one of ``buckets`` buckets, so grouping by
+    country and joining with tables of the same layout move no rows.  ``table`` is a
+    name in the session's catalog that is still free.
+    """
+    lines = usable_salary_lines(responses)
+    lines.repartition(buckets, "country").write.bucketBy(buckets, "country").saveAsTable(table)
+    return responses.sparkSession.table(table)
 
 
 def country_extract(responses: DataFrame, country: str = "China") -> DataFrame:
@@ -190,7 +174,7 @@ def survey_reports_job(spark: SparkSession, tables: str, country: str = "China",
 
     The distinct usable lines are materialised once (narrow: four columns)
     and all three reports are computed from that copy.  Returns one row per
-    report: report, path, rows.
+    report: report, path and rows, counted while they are written.
     """
     out_dir = out_dir or run_dir(spark, "survey_reports")
     responses = read_table(spark, tables, "responses")
@@ -210,16 +194,13 @@ def survey_reports_job(spark: SparkSession, tables: str, country: str = "China",
         .select("country", F.col("dev_type").alias("jobtype"))
     )
     reports = {"response_counts": (counts, True), "salary_stats": (stats, True), "country_extract": (extract, False)}
+    written = []
     for name, (df, single) in reports.items():
-        write_csv_report(df, f"{out_dir}/{name}", single_file=single)
+        rows = Observation()
+        write_csv_report(df.observe(rows, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}", single_file=single)
+        written.append((name, f"{out_dir}/{name}", rows.get["rows"]))
     base.unpersist()
-    summary = None
-    for name in reports:
-        path = f"{out_dir}/{name}"
-        written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        part = written.agg(F.lit(name).alias("report"), F.lit(path).alias("path"), F.count(F.lit(1)).alias("rows"))
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    return spark.createDataFrame(written, "report string, path string, rows bigint")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

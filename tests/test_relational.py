@@ -32,17 +32,9 @@ def test_totals_sums_sorts(spark):
     assert [r["token"] for r in R.sort_by_count(counts).collect()] == ["c", "a", "b"]
 
 
-def test_sql_steps_match_the_dataframe_summary(spark):
-    df = golden(spark)
-    via_sql = sorted(map(tuple, S.salary_stats_by_sql(spark, df).collect()), key=str)
-    via_df = sorted(map(tuple, S.salary_stats(df).collect()), key=str)
-    assert via_sql == via_df
-
-
-def test_sql_steps_use_the_same_white_space_rules(spark):
+def test_salaries_with_odd_white_space(spark):
     from tests.rows import landed
 
-    rows = [dict(country="X", salary=s, salary_type="Yearly") for s in [" 4500　", " 7200\t", "1e3", "12k", " "]]
+    rows = [dict(country="X", salary=s, salary_type="Yearly") for s in [" 4500　", " 7200\t", "1e3", "12k", " "]]
     df = landed(spark, rows)
-    assert sorted(map(tuple, S.salary_stats_by_sql(spark, df).collect())) == sorted(map(tuple, S.salary_stats(df).collect()))
     assert [tuple(r) for r in S.salary_stats(df).collect()] == [("X", 5, 1000.0, 7200.0, 4233.33)]
