@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.workers import send_package
+from tabulon.llm.workers import give_back_memory, send_package
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same pattern for the standard library, which is faster but knows neither
@@ -218,7 +218,7 @@ def _encoder(path: str) -> BytePairEncoder:
     return _encoders[path]
 
 
-def _slices(texts: list[str], characters: int = 2_000_000):
+def _slices(texts: list[str], characters: int = 300_000):
     """Runs of texts of about ``characters`` in all, at least one text each."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -268,6 +268,8 @@ def add_token_ids(docs: DataFrame, rank_file: str | None = None, text: str = "te
                         row.append(numbers.count(" ") + 1 if numbers else 0)
                     rows.append(row)
                 yield pd.DataFrame(rows, columns=made)
+        encoder.known.clear()
+        give_back_memory()
 
     # Encoded in a struct first, so that a column of the same name can be replaced.
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in made]

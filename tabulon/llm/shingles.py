@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import Forest, connected_components, groups
-from tabulon.llm.workers import send_package
+from tabulon.llm.workers import give_back_memory, send_package
 from tabulon.session import cut_lineage, run_dir
 
 WORDS = 5
@@ -158,6 +158,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(seen) > 1_000_000:
                 seen.clear()
     _hashes.clear()  # Python workers live on after the task
+    give_back_memory()
 
 
 def _close_to_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

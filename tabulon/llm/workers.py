@@ -2,35 +2,14 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
+import ctypes
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
 
-_sent: set[str] = set()
-
-
-def send_package(spark: SparkSession) -> None:
-    """Sends the package's modules to the executors, once for each application.
-
-    Functions that run in Python workers are looked up by module name there.
-    """
-    context = spark.sparkContext
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    if context.applicationId in _sent or not os.path.isdir(root):
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="tabulon-modules-"), "tabulon_modules.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, files in os.walk(root):
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
-    context.addPyFile(archive)
-    _sent.add(context.applicationId)
+from tabulon.session import send_package
 
+__all__ = ["give_back_memory", "in_parts", "send_package"]
 
 def in_parts(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about so many characters, at least one text each."""
@@ -43,3 +22,11 @@ def in_parts(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list
             part, size = [], 0
     if part:
         yield part
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system; workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
