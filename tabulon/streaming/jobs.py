@@ -67,12 +67,12 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def _publish(path: str, build):
     """foreachBatch function: rebuild the report from the batch (the full
-    aggregate state) and write it as version ``v=<batch id>`` under ``path``.
+    aggregate state) and write it as the version of that batch id under ``path``.
     A replayed batch rewrites its own version; earlier versions stay intact,
     so a failure while writing never leaves readers without a report."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
+        build(batch).write.mode("overwrite").parquet(f"{path}/_v{batch_id:012d}")
 
     return publish
 
