@@ -13,6 +13,9 @@ from tabulon.llm.workers import send_package
 from tabulon.session import cut_lineage
 
 
+EDGES_PER_TASK = 20_000
+
+
 class Forest:
     """Union-find over any hashable items; the smallest item of a tree is its root."""
 
@@ -56,25 +59,27 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     shortens the edges that it holds.  Then every node hands its larger, and in
     turn its smaller, neighbours to the smallest one, until all that remains
     are stars around the components' smallest nodes.  Only minima per node are
-    shuffled by node; a node with very many edges is joined, not gathered.
+    shuffled by node; a node with very many edges is joined, not gathered.  Steps
+    run in as many tasks as the edges need, since most graphs are small.
     """
     send_package(edges.sparkSession)
     edges = edges.select(F.col(a).cast("bigint").alias("a"), F.col(b).cast("bigint").alias("b")).filter("a != b")
     edges = edges.mapInPandas(_shorten, "a bigint, b bigint")
     edges = cut_lineage(edges.distinct())  # used several times below; what finds the edges runs once
+    tasks = 1 + edges.count() // EDGES_PER_TASK
     moved = True
     while moved:
         # a < b throughout.  Larger neighbours b of each node a go to a's smallest neighbour.
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        edges = both.filter("b > a").join(lowest, "a").groupBy(F.col("m").alias("a"), "b").agg(
+        edges = both.filter("b > a").join(lowest, "a").coalesce(tasks).groupBy(F.col("m").alias("a"), "b").agg(
             F.max(F.col("m") != F.col("a")).alias("moved"))
         # Smaller neighbours a of each node b, and b itself, go to the smallest.
         lowest = edges.groupBy("b").agg(F.min("a").alias("m"))
-        edges = edges.join(lowest, "b").withColumn("moved", F.col("moved") | (F.col("m") != F.col("a")))
+        edges = edges.join(lowest, "b").coalesce(tasks).withColumn("moved", F.col("moved") | (F.col("m") != F.col("a")))
         ends = F.explode(F.when(F.col("m") == F.col("a"), F.array("b")).otherwise(F.array("a", "b")))
         edges = edges.select(F.col("m").alias("a"), ends.alias("b"), "moved")
-        edges = cut_lineage(edges.groupBy("a", "b").agg(F.max("moved").alias("moved")))
+        edges = cut_lineage(edges.groupBy("a", "b").agg(F.max("moved").alias("moved")).coalesce(tasks))
         moved = edges.filter("moved").limit(1).count() > 0
     stars = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return stars.unionByName(edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
