@@ -1,12 +1,15 @@
 """Scoring texts with a hidden Markov language model.
 
-The model draws a latent state for every token, a word class from the state,
-and the word from its class.  Each common word is a class of its own; the
-others are grouped by how often they occur in the training texts, and within a
-group a word's probability follows its smoothed count.  States are learned by
-Baum-Welch: every task sums the expected counts of its own texts, and the sums
-make the next model.  A text's probability comes from the forward recursion
-over all of its tokens.
+The model draws a latent state for every token and the word from the state.
+Every word with OWN_COUNT occurrences in the training texts has a probability
+of its own in each state; rarer ones are grouped by how often they occur, and
+within a group a word's probability follows its smoothed count.  States are
+learned by Baum-Welch: every task sums the expected counts of its own texts,
+and the sums make the next model.  The first rounds find the states from the
+most common words, with all others in groups; the last one counts every word
+by state.  That table of words stays distributed: each part of the texts gets
+the rows of its own words.  A text's probability comes from the forward
+recursion over all of its tokens.
 
 Words are counted over the whole collection without holding the vocabulary in
 one place: texts are stored in parts of bounded size as positions in the
@@ -30,7 +33,8 @@ from tabulon.session import run_dir
 
 END = b""  # the token after the last word
 PART_BYTES = 8_000_000  # text of one part; a longer text is a part by itself
-COMMON_SHARE = 0.001  # of all tokens; so there are at most 1000 common words
+COMMON_SHARE = 0.001  # of all tokens; so at most 1000 common words find the states
+OWN_COUNT = 50  # occurrences from which a word has emissions of its own
 BANDS = 64  # groups of other words, by powers of two of their count
 STATES, ROUNDS = 4, 5
 TRAINING_SEGMENT, SEGMENT = 64, 256
@@ -101,76 +105,92 @@ class MarkovModel:
         emit = np.maximum(emit, 0.5 * shares + 1e-9)
         self.emit = emit / emit.sum(1, keepdims=True)
 
+    def _pieces(self, classes: np.ndarray, lengths: np.ndarray, longest: int):
+        """The recursion over each piece of the sequences, as a matrix scaled to sum one, and the log of its scale.
+
+        Pieces of all sequences are multiplied out side by side.  The first
+        token of a sequence comes from the start probabilities, whatever the state before it.
+        """
+        k = len(self.start)
+        begins, sizes = segments(lengths, longest)
+        opening = np.isin(begins, (np.cumsum(lengths) - lengths)[lengths > 0])
+        order = np.argsort(-sizes, kind="stable")
+        steps, logs = np.empty((len(begins), k, k)), np.zeros(len(begins))
+        emit = np.ascontiguousarray(self.emit.T)
+        for at in range(0, len(order), 8192):
+            some = order[at : at + 8192]
+            start, size = begins[some], sizes[some]
+            active = np.searchsorted(-size, -np.arange(size[0]), side="left")
+            product, log = np.where(opening[some][:, None, None], self.start, self.change), np.zeros(len(some))
+            for t, n in enumerate(active):
+                now = (product[:n].reshape(-1, k) @ self.change).reshape(n, k, k) if t else product
+                now = now * emit[classes[start[:n] + t]][:, None]
+                scale = now.sum((1, 2))
+                product[:n] = now / scale[:, None, None]
+                log[:n] += np.log10(scale)
+            steps[some], logs[some] = product, log
+        return begins, sizes, opening, steps, logs
+
     def expected(self, classes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """Expected counts of starts, transitions and classes (one round of Baum-Welch).
 
-        Sequences are read in pieces; a later piece starts from the states'
-        overall shares.
+        Sequences are read in pieces side by side; each piece gets the states
+        before it and the odds of all that follows it from the other pieces.
         """
         k = len(self.start)
-        shares = np.linalg.matrix_power(self.change, 64)[0]
-        counts = [np.zeros(k), np.zeros((k, k)), np.zeros_like(self.emit)]
-        begins, sizes = segments(lengths, TRAINING_SEGMENT)
-        opening = np.isin(begins, np.cumsum(lengths) - lengths)
+        begins, sizes, opening, steps, _ = self._pieces(classes, lengths, TRAINING_SEGMENT)
+        entering, leaving = np.full((len(begins), k), 1 / k), np.ones((len(begins), k))
+        pieces = -(-lengths // TRAINING_SEGMENT)
+        first = np.cumsum(pieces) - pieces
+        longest = np.argsort(-pieces, kind="stable")
+        more = [first[longest[: np.searchsorted(-pieces[longest], -turn, side="left")]] + turn
+                for turn in range(1, pieces.max(initial=0))]  # pieces that follow another
+        for at in more:
+            now = np.einsum("ij,ijk->ik", entering[at - 1], steps[at - 1])
+            entering[at] = now / now.sum(1, keepdims=True)
+        for at in reversed(more):
+            now = np.einsum("ijk,ik->ij", steps[at], leaving[at])
+            leaving[at - 1] = now / now.sum(1, keepdims=True)
+
+        starts, changes, odds = np.zeros(k), np.zeros((k, k)), np.empty((len(classes), k))
         order = np.argsort(-sizes, kind="stable")
         emit = np.ascontiguousarray(self.emit.T)
         for at in range(0, len(order), 8192):
             some = order[at : at + 8192]
-            start, size = begins[some], sizes[some]
+            start, size, opens = begins[some], sizes[some], opening[some]
             active = np.searchsorted(-size, -np.arange(size[0]), side="left")
             seen = [emit[classes[start[:n] + t]] for t, n in enumerate(active)]
-            ahead = [np.where(opening[some][:, None], self.start, shares) * seen[0]]
+            ahead = [np.where(opens[:, None], self.start, entering[some] @ self.change) * seen[0]]
             ahead[0] /= ahead[0].sum(1, keepdims=True)
             for t in range(1, size[0]):
                 now = ahead[-1][: active[t]] @ self.change * seen[t]
                 ahead.append(now / now.sum(1, keepdims=True))
-            behind = np.ones((active[-1], k))
+            after = leaving[some]
+            behind = after[: active[-1]]
             for t in range(size[0] - 1, -1, -1):
-                odds = ahead[t] * behind
-                odds /= odds.sum(1, keepdims=True)
-                read = classes[start[: active[t]] + t]
-                for s in range(k):
-                    counts[2][s] += np.bincount(read, odds[:, s], emit.shape[0])
+                now = ahead[t] * behind
+                now /= now.sum(1, keepdims=True)
+                odds[start[: active[t]] + t] = now
+                later = seen[t] * behind
+                before = ahead[t - 1][: active[t]] if t else entering[some]
+                if t == 0:
+                    starts += now[opens].sum(0)
+                    before, later = before[~opens], later[~opens]
+                carried = later @ self.change.T
+                scale = (before * carried).sum(1)
+                changes += self.change * (before.T @ (later / scale[:, None]))
                 if t:
-                    later = seen[t] * behind
-                    before = ahead[t - 1][: active[t]]
-                    scale = np.einsum("ij,jk,ik->i", before, self.change, later)
-                    counts[1] += self.change * (before.T @ (later / scale[:, None]))
-                    behind = np.ones((active[t - 1], k))
-                    carried = later @ self.change.T
+                    behind = after[: active[t - 1]].copy()
                     behind[: active[t]] = carried / carried.sum(1, keepdims=True)
-                else:
-                    counts[0] += odds[opening[some]].sum(0)
-        return counts
+        counts = [np.bincount(classes, odds[:, s], emit.shape[0]) for s in range(k)]
+        return [starts, changes, np.array(counts)]
 
     def log10(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log probability of each sequence.
-
-        The recursion is a product of one matrix per token.  Pieces of all
-        sequences are multiplied out side by side, and each sequence then
-        passes through its pieces; sums are scaled to one on the way.
-        """
-        k = len(self.start)
-        begins, sizes = segments(lengths, SEGMENT)
-        order = np.argsort(-sizes, kind="stable")
-        steps, logs = np.empty((len(begins), k, k)), np.zeros(len(begins))
-        emit = np.ascontiguousarray(self.emit.T)
-        for at in range(0, len(order), 8192):
-            some = order[at : at + 8192]
-            start, size = begins[some], sizes[some]
-            active = np.searchsorted(-size, -np.arange(size[0]), side="left")
-            product, log = np.broadcast_to(np.eye(k), (len(some), k, k)).copy(), np.zeros(len(some))
-            for t, n in enumerate(active):
-                now = (product[:n].reshape(-1, k) @ self.change).reshape(n, k, k) * emit[classes[start[:n] + t]][:, None]
-                scale = now.sum((1, 2))
-                product[:n] = now / scale[:, None, None]
-                log[:n] += np.log10(scale)
-            steps[some], logs[some] = product, log
+        """Log probability of each sequence, by the forward recursion from piece to piece."""
+        _, _, _, steps, logs = self._pieces(classes, lengths, SEGMENT)
         pieces = -(-lengths // SEGMENT)
         first = np.cumsum(pieces) - pieces
-        # The first token comes from the start probabilities: a state before it that leads to them.
-        before = np.linalg.solve(self.change.T, self.start)
-        state, total = np.tile(before, (len(lengths), 1)), np.zeros(len(lengths))
+        state, total = np.full((len(lengths), len(self.start)), 1 / len(self.start)), np.zeros(len(lengths))
         order = np.argsort(-pieces, kind="stable")
         for turn in range(pieces.max(initial=0)):
             some = order[: np.searchsorted(-pieces[order], -turn, side="left")]
@@ -181,9 +201,14 @@ class MarkovModel:
         return total
 
 
-def _unpack(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(x) // 2 for x in column], np.int64)
-    return np.frombuffer(b"".join(column), np.uint16).astype(np.int64), lengths
+def _numbers_of(data: bytes, kind=np.int64) -> np.ndarray:
+    return np.frombuffer(data, kind)
+
+
+def _training_tokens(part) -> tuple[np.ndarray, np.ndarray]:
+    """Kinds of the tokens, and lengths, of a part's texts that are learned from."""
+    lengths, learned = _numbers_of(part.lengths), ~_numbers_of(part.held_out, bool)
+    return _numbers_of(part.kinds, np.uint32)[np.repeat(learned, lengths)].astype(np.int64), lengths[learned]
 
 
 def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0) -> DataFrame:
@@ -216,71 +241,120 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
 
     vocabulary = counts.filter("first is not null and count > 0")
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1.0, tokens * COMMON_SHARE)
+    least = max(OWN_COUNT, tokens * COMMON_SHARE)
     common = {r["first"]: (i, r["count"]) for i, r in enumerate(
         vocabulary.filter(F.col("count") >= least).orderBy("first").select("first", "count").collect())}
     band = F.floor(F.log2(F.col("count").cast("double"))).cast("int") + 1
-    groups = vocabulary.filter(F.col("count") < least).groupBy(band.alias("band")).agg(F.sum(F.col("count") + 0.5).alias("mass"))
-    mass = np.zeros(BANDS)
-    mass[0] = 0.5  # words never seen
+    groups = vocabulary.filter(F.col("count") < least).groupBy(band.alias("band")).agg(
+        F.sum(F.col("count") + 0.5).alias("mass"),
+        F.sum(F.when(F.col("count") < OWN_COUNT, F.col("count") + 0.5).otherwise(0)).alias("rare"))
+    mass, rare = np.zeros(BANDS), np.zeros(BANDS)
+    mass[0] = rare[0] = 0.5  # words never seen
     for row in groups.collect():
-        mass[row["band"]] = row["mass"]
-    frequencies = np.concatenate([np.array([c + 0.5 for _, c in common.values()]), mass])
+        mass[row["band"]], rare[row["band"]] = row["mass"], row["rare"]
+    frequencies = np.concatenate([mass, np.array([c + 0.5 for _, c in common.values()])])
     smoothed = tokens + 0.5 * (types + 1)
 
     def classify(texts: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        """One row for a part.  Kinds of tokens: bands, then the part's words with emissions of their own."""
         count = np.zeros(len(counted), np.int64)
         count[counted.place.to_numpy()] = counted["count"].to_numpy()
         listed = texts.words.notna().to_numpy()
-        band = np.where(count > 0, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64) + 1, 0)
-        inside = np.log10((count + 0.5) / mass[band].clip(0.5))
-        kind = (band + len(common)).astype(np.uint16)
         words = texts.words[listed].iloc[0]
-        for i in np.flatnonzero(count >= least).tolist():
-            kind[i], inside[i] = common[int(words[i])][0], 0.0
-        base, rows = np.log10((count + 0.5) / smoothed), []
-        for doc_id, out, ids in zip(texts.doc_id[~listed], texts.held_out[~listed], texts.tokens[~listed]):
-            ids = np.frombuffer(ids, np.uint32)
-            rows.append((doc_id, out, len(ids), int((count[ids] > 0).sum()), base[ids].sum(), inside[ids].sum(),
-                         kind[ids].tobytes()))
-        return pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "inside", "classes"])
+        band = np.where(count > 0, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64) + 1, 0)
+        own = np.flatnonzero(count >= OWN_COUNT)
+        kind, inside = band.astype(np.uint32), np.log10((count + 0.5) / rare[band].clip(0.5))
+        kind[own], inside[own] = BANDS + np.arange(len(own)), 0.0
+        tied = [BANDS + common[w][0] if w in common else b for w, b in zip(words[own].tolist(), band[own].tolist())]
+        base = np.log10((count + 0.5) / smoothed)
+        ids = [_numbers_of(t, np.uint32) for t in texts.tokens[~listed]]
+        return pd.DataFrame({
+            "part": texts.part.iloc[:1].to_numpy(), "doc_ids": [texts.doc_id[~listed].tolist()],
+            "held_out": [texts.held_out[~listed].to_numpy(bool).tobytes()],
+            "lengths": [np.array([len(i) for i in ids], np.int64).tobytes()],
+            "known": [np.array([(count[i] > 0).sum() for i in ids], np.int64).tobytes()],
+            "base": [np.array([base[i].sum() for i in ids]).tobytes()],
+            "inside": [np.array([inside[i].sum() for i in ids]).tobytes()],
+            "kinds": [kind[np.concatenate(ids)].tobytes()], "words": [words[own]],
+            "tied": [np.concatenate((np.arange(BANDS), np.array(tied, np.int64))).astype(np.int64).tobytes()]})
 
     parts.groupBy("part").cogroup(counts.select("part", "place", "count").groupBy("part")).applyInPandas(
-        classify, "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, base_score double, inside double, "
-                  "classes binary").write.parquet(f"{folder}/classes")
-    texts = spark.read.parquet(f"{folder}/classes")
+        classify, "part bigint, doc_ids array<string>, held_out binary, lengths binary, known binary, base binary, "
+                  "inside binary, kinds binary, words array<bigint>, tied binary").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
 
     model = MarkovModel(frequencies, seed=seed)
     k = len(model.start)
+    states = [f"s{i}" for i in range(k)]
+    learned = texts.select("held_out", "lengths", "kinds", "words", "tied")
     for _ in range(rounds):
         def expect(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
-            sums = None
+            sums = 0
             for batch in batches:
-                for at in range(0, len(batch), 2000):
-                    found = model.expected(*_unpack(batch.classes[at : at + 2000]))
-                    sums = found if sums is None else [a + b for a, b in zip(sums, found)]
-            if sums is not None:
-                flat = np.concatenate([s.ravel() for s in sums])
-                yield pd.DataFrame({"place": np.arange(len(flat)), "expected": flat})
-
-        summed = texts.filter("not held_out").select("classes").mapInPandas(expect, "place int, expected double")
+                for part in batch.itertuples():
+                    kinds, lengths = _training_tokens(part)
+                    sums = sums + np.concatenate([c.ravel() for c in model.expected(_numbers_of(part.tied)[kinds], lengths)])
+            if np.ndim(sums):
+                yield pd.DataFrame({"place": np.arange(len(sums)), "expected": sums})
+
         # A row for each state and class: some thousands, whatever the size of the collection.
-        rows = summed.groupBy("place").agg(F.sum("expected").alias("expected")).collect()
-        if not rows:
-            break
         flat = np.zeros(k + k * k + model.emit.size)
-        for row in rows:
+        for row in learned.mapInPandas(expect, "place int, expected double").groupBy("place").agg(
+                F.sum("expected").alias("expected")).collect():
             flat[row["place"]] = row["expected"]
+        if not flat.any():
+            break
         model.set(flat[:k], flat[k : k + k * k].reshape(k, k), flat[k + k * k :].reshape(k, -1))
 
-    @F.pandas_udf("double")
-    def likelihood(classes: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([model.log10(*_unpack(classes[at : at + 2000]))
-                                         for at in range(0, len(classes), 2000)] or [np.empty(0)]))
-
-    return texts.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score",
-        (likelihood("classes") + F.col("inside")).alias("score"))
+    def expect_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Expected counts of starts, transitions and bands, numbered, and of each word by its hash."""
+        start, change, emit = model.start, model.change, model.emit
+        for batch in batches:
+            for part in batch.itertuples():
+                tied = _numbers_of(part.tied)
+                own = MarkovModel(np.ones(1), k)
+                own.start, own.change, own.emit = start, change, emit[:, tied]
+                starts, changes, kinds = own.expected(*_training_tokens(part))
+                found = pd.DataFrame(np.vstack((starts, changes, kinds.T)), columns=states)
+                shared = 1 + k + BANDS
+                found["word"] = pd.array([None] * shared + list(part.words), "Int64")
+                found["place"] = np.concatenate((np.arange(shared), np.full(len(part.words), -1)))
+                yield found
+
+    learned.mapInPandas(expect_words, ", ".join(f"{s} double" for s in states) + ", word bigint, place int").groupBy(
+        "word", "place").agg(*(F.sum(s).alias(s) for s in states)).write.parquet(f"{folder}/expected")
+    expected = spark.read.parquet(f"{folder}/expected")
+    shared = np.zeros((1 + k + BANDS, k))
+    for row in expected.filter("word is null").collect():
+        shared[row["place"]] = [row[s] for s in states]
+    by_word = expected.filter("word is not null")
+    *totals, own_words = by_word.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in states), F.count(F.lit(1))).first()
+    bands = shared[1 + k :].T
+    totals = np.array(totals) + bands.sum(1)
+    # Half a token more for each word and band in use, shared by the states.
+    extra = 0.5 * (totals + 1e-6) / (totals + 1e-6).sum()
+    used = rare > 0
+    whole = totals + extra * (used.sum() + own_words)
+
+    def score(texts: pd.DataFrame, emissions: pd.DataFrame) -> pd.DataFrame:
+        part = texts.iloc[0]
+        emit = np.empty((k, BANDS + len(emissions)))
+        emit[:, :BANDS] = (bands + extra[:, None]) * used
+        emit[:, BANDS + emissions.place.to_numpy()] = emissions[states].to_numpy().T + extra[:, None]
+        final = MarkovModel(np.ones(1), k)
+        final.set(shared[0], shared[1 : 1 + k], np.ones((k, 1)))
+        final.emit = emit / whole[:, None]
+        lengths = _numbers_of(part.lengths)
+        likelihood = final.log10(_numbers_of(part.kinds, np.uint32), lengths)
+        return pd.DataFrame({
+            "doc_id": part.doc_ids, "held_out": _numbers_of(part.held_out, bool), "n_tokens": lengths,
+            "n_known": _numbers_of(part.known), "train_tokens": tokens, "base_score": _numbers_of(part.base, np.float64),
+            "score": likelihood + _numbers_of(part.inside, np.float64)})
+
+    emissions = texts.select(F.col("part").alias("of"), F.posexplode("words").alias("place", "word")).join(by_word.drop("place"), "word")
+    return texts.drop("words", "tied").groupBy("part").cogroup(emissions.drop("word").groupBy("of")).applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
+               "score double").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_scores(docs: DataFrame) -> DataFrame:
