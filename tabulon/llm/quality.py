@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.workers import send_package
+from tabulon.session import run_dir
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -115,7 +116,10 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[byt
     send_package(docs.sparkSession)
     counted = docs.filter("lang is not null and text is not null").select("lang", "text").mapInPandas(
         _count, "lang string, word binary, class string, n bigint")
-    totals = counted.groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
+    # Saved, as both the words of a language and its common ones are read from it.
+    folder = run_dir(docs.sparkSession, "language_references")
+    counted.groupBy("lang", "word", "class").agg(F.sum("n").alias("n")).write.parquet(folder)
+    totals = docs.sparkSession.read.parquet(folder)
     words = totals.filter("word is not null").groupBy("lang").agg(F.sum("n").alias("words"))
     common = totals.join(words, "lang").filter(
         F.col("class").isNotNull() | (F.col("n") >= F.col("words") * COMMON_SHARE))
