@@ -38,6 +38,8 @@ OWN_COUNT = 50  # occurrences from which a word has emissions of its own
 BANDS = 64  # groups of other words, by powers of two of their count
 STATES, ROUNDS = 4, 5
 TRAINING_SEGMENT, SEGMENT = 64, 256
+BATCH = 2048  # pieces read side by side, few enough for the processor's cache
+SCALE_EVERY = 8  # tokens; so many probabilities multiplied stay far above the smallest number
 
 
 def _numbers() -> defaultdict[bytes, int]:
@@ -117,18 +119,21 @@ class MarkovModel:
         order = np.argsort(-sizes, kind="stable")
         steps, logs = np.empty((len(begins), k, k)), np.zeros(len(begins))
         emit = np.ascontiguousarray(self.emit.T)
-        for at in range(0, len(order), 8192):
-            some = order[at : at + 8192]
+        for at in range(0, len(order), BATCH):
+            some = order[at : at + BATCH]
             start, size = begins[some], sizes[some]
             active = np.searchsorted(-size, -np.arange(size[0]), side="left")
             product, log = np.where(opening[some][:, None, None], self.start, self.change), np.zeros(len(some))
             for t, n in enumerate(active):
                 now = (product[:n].reshape(-1, k) @ self.change).reshape(n, k, k) if t else product
                 now = now * emit[classes[start[:n] + t]][:, None]
-                scale = now.sum((1, 2))
-                product[:n] = now / scale[:, None, None]
-                log[:n] += np.log10(scale)
-            steps[some], logs[some] = product, log
+                if t % SCALE_EVERY == SCALE_EVERY - 1:
+                    scale = now.reshape(n, -1) @ np.ones(k * k)
+                    now /= scale[:, None, None]
+                    log[:n] += np.log10(scale)
+                product[:n] = now
+            scale = product.sum((1, 2))
+            steps[some], logs[some] = product / scale[:, None, None], log + np.log10(scale)
         return begins, sizes, opening, steps, logs
 
     def expected(self, classes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
@@ -152,24 +157,23 @@ class MarkovModel:
             now = np.einsum("ijk,ik->ij", steps[at], leaving[at])
             leaving[at - 1] = now / now.sum(1, keepdims=True)
 
-        starts, changes, odds = np.zeros(k), np.zeros((k, k)), np.empty((len(classes), k))
+        starts, changes, odds, one = np.zeros(k), np.zeros((k, k)), np.empty((len(classes), k)), np.ones(k)
         order = np.argsort(-sizes, kind="stable")
         emit = np.ascontiguousarray(self.emit.T)
-        for at in range(0, len(order), 8192):
-            some = order[at : at + 8192]
+        for at in range(0, len(order), BATCH):
+            some = order[at : at + BATCH]
             start, size, opens = begins[some], sizes[some], opening[some]
             active = np.searchsorted(-size, -np.arange(size[0]), side="left")
             seen = [emit[classes[start[:n] + t]] for t, n in enumerate(active)]
             ahead = [np.where(opens[:, None], self.start, entering[some] @ self.change) * seen[0]]
-            ahead[0] /= ahead[0].sum(1, keepdims=True)
             for t in range(1, size[0]):
                 now = ahead[-1][: active[t]] @ self.change * seen[t]
-                ahead.append(now / now.sum(1, keepdims=True))
+                ahead.append(now if t % SCALE_EVERY else now / (now @ one)[:, None])
             after = leaving[some]
             behind = after[: active[-1]]
             for t in range(size[0] - 1, -1, -1):
                 now = ahead[t] * behind
-                now /= now.sum(1, keepdims=True)
+                now /= (now @ one)[:, None]
                 odds[start[: active[t]] + t] = now
                 later = seen[t] * behind
                 before = ahead[t - 1][: active[t]] if t else entering[some]
@@ -177,11 +181,11 @@ class MarkovModel:
                     starts += now[opens].sum(0)
                     before, later = before[~opens], later[~opens]
                 carried = later @ self.change.T
-                scale = (before * carried).sum(1)
+                scale = np.einsum("ij,ij->i", before, carried)
                 changes += self.change * (before.T @ (later / scale[:, None]))
                 if t:
                     behind = after[: active[t - 1]].copy()
-                    behind[: active[t]] = carried / carried.sum(1, keepdims=True)
+                    behind[: active[t]] = carried if t % SCALE_EVERY else carried / (carried @ one)[:, None]
         counts = [np.bincount(classes, odds[:, s], emit.shape[0]) for s in range(k)]
         return [starts, changes, np.array(counts)]
 
@@ -287,7 +291,7 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
     k = len(model.start)
     states = [f"s{i}" for i in range(k)]
     learned = texts.select("held_out", "lengths", "kinds", "words", "tied")
-    for _ in range(rounds):
+    for _ in range(rounds - 1):  # the last round counts single words
         def expect(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
             sums = 0
             for batch in batches:
