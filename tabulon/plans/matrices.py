@@ -1,6 +1,7 @@
 """Sparse integer matrix jobs over ``matrix_a`` and ``matrix_b``: the
 product, its partial products, summed cells, per-row/column profiles, the
-join keys that drive the product's size, and the dominant singular vector."""
+join keys that drive the product's size, independent blocks, and the dominant
+singular vector."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import matrix as M
 from tabulon.operators.aggregate import top_k
+from tabulon.operators.components import smallest_reachable
 from tabulon.session import cut_lineage, run_dir
 from tabulon.sources.sinks import write_key_value
 from tabulon.sources.tables import read_table
@@ -79,6 +81,26 @@ def join_fanout_report_job(spark: SparkSession, tables: str, n: int = 20) -> Dat
     return join_fanout_report(*_operands(spark, tables), n)
 
 
+def matrix_blocks(m: DataFrame) -> DataFrame:
+    """The independent block of every row and column: axis, idx and the block's smallest row.
+
+    All rows of a column are linked with its smallest row, so the search for
+    connected parts works on rows alone and columns take their smallest row's block.
+    """
+    cells = m.select("i", "j").distinct()
+    columns = cut_lineage(cells.groupBy("j").agg(F.min("i").alias("a")))
+    roots = smallest_reachable(cells.join(columns, "j").select("a", F.col("i").alias("b")))
+    members = cells.select(F.lit("row").alias("axis"), F.col("i").alias("idx"), F.col("i").alias("node")).distinct().unionByName(
+        columns.select(F.lit("col").alias("axis"), F.col("j").alias("idx"), F.col("a").alias("node")))
+    return members.join(roots, "node", "left").select("axis", "idx", F.coalesce("root", "node").alias("block"))
+
+
+def matrix_blocks_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Blocks of ``matrix_a`` that can be multiplied or solved on their own."""
+    a, _ = _operands(spark, tables)
+    return matrix_blocks(a)
+
+
 def dominant_singular_vector(a: DataFrame, block: int = 8, max_iter: int = 60, tol: float = 1e-10) -> DataFrame:
     """Right singular vector of the largest singular value of A by block
     power (subspace) iteration on A^T A with ``block`` vectors.
