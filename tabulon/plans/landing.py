@@ -3,7 +3,7 @@ one-row-per-respondent table kept current by upserts, and arrival reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.survey import ID_DIGITS, id_number
@@ -110,49 +110,66 @@ def arrivals_by_hour(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- upserts
 
 
-def _committed(spark: SparkSession, state: str) -> list[int]:
+def _last_commit(spark: SparkSession, state: str) -> Row | None:
+    """The newest commit: its ``batch_id`` and the ``pieces`` (batch_id, lines) that make up the table."""
     if not exists(spark, f"{state}/log"):
-        return []
-    return [r[0] for r in spark.read.parquet(f"{state}/log").select("batch_id").distinct().collect()]
+        return None
+    return spark.read.parquet(f"{state}/log").agg(F.max(F.struct("batch_id", "pieces")).alias("last")).first().last
+
+
+def _read_pieces(spark: SparkSession, state: str, pieces) -> DataFrame:
+    return spark.read.parquet(*[f"{state}/table/v={piece.batch_id}" for piece in pieces])
 
 
 def current_respondents(spark: SparkSession, state: str) -> DataFrame | None:
     """The target table as of the last committed batch (None before the first)."""
-    done = _committed(spark, state)
-    if not done:
+    last = _last_commit(spark, state)
+    if last is None:
         return None
-    return spark.read.parquet(f"{state}/table/v={max(done)}").drop("lines")
+    saved = _read_pieces(spark, state, last.pieces)
+    return saved.drop("lines") if len(last.pieces) == 1 else latest_per_respondent(saved, weight="lines")
 
 
 def merge_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) -> None:
     """Upsert one batch of kept lines into the respondent table under ``state``.
 
     ``batch`` holds distinct loadable lines (headers, copies and rejects
-    removed) with ``respondent_id``.  Lines already merged by an earlier batch are ignored,
-    so a replayed batch, or a file that lands again, changes nothing; a batch
-    id that was already committed is skipped.  Each commit writes a new table
-    version and then appends the batch id to a small log, so a stop between
-    the two simply repeats the batch.
+    removed) with ``respondent_id``.  Batch ids rise.  Lines already merged by an
+    earlier batch are ignored, so a replayed batch, or a file that lands again,
+    changes nothing; an id up to the last committed one is skipped.
+
+    The table is kept in pieces with one row per respondent each.  A batch
+    becomes a piece and takes in the newest pieces that hold no more lines than
+    it has gathered, so a small landing leaves the large pieces alone: there are
+    at most about log2(lines) pieces, and a line is written again as often at most.
+    A commit writes the piece and then appends the list of pieces to a small
+    log, so a stop between the two simply repeats the batch.
     """
-    done = _committed(spark, state)
-    if batch_id in done:
+    last = _last_commit(spark, state)
+    if last and batch_id <= last.batch_id:
         return
-    earlier = [b for b in done if b < batch_id]
     fresh = batch.select("respondent_id", *LANDED)
-    if earlier:
-        seen = spark.read.parquet(f"{state}/keys").filter(F.col("batch").isin(earlier)).select(*LINE_KEY)
+    if last:
+        seen = spark.read.parquet(f"{state}/keys").filter(F.col("batch") <= last.batch_id).select(*LINE_KEY)
         fresh = fresh.join(seen, LINE_KEY, "left_anti")
     fresh = fresh.persist()
-    fresh.select(*LINE_KEY).write.mode("overwrite").parquet(f"{state}/keys/batch={batch_id}")
-    candidates = fresh.withColumn("lines", F.lit(1).cast("bigint"))
-    if earlier:
-        prev = spark.read.parquet(f"{state}/table/v={max(earlier)}")
-        candidates = prev.select("respondent_id", *LANDED, "lines").unionByName(candidates)
-    merged = latest_per_respondent(candidates, weight="lines")
-    merged = merged.withColumn("lines", F.col("resubmissions") + 1)
-    merged.write.mode("overwrite").parquet(f"{state}/table/v={batch_id}")
+    fresh.select(*LINE_KEY).write.mode("overwrite").parquet(keys := f"{state}/keys/batch={batch_id}")
+    lines = spark.read.schema(fresh.select(*LINE_KEY).schema).parquet(keys).count()
+    pieces, taken = list(last.pieces) if last else [], []
+    if lines or not pieces:
+        while pieces and pieces[-1].lines <= lines:
+            taken.append(pieces.pop())
+            lines += taken[-1].lines
+        candidates = fresh.withColumn("lines", F.lit(1).cast("bigint"))
+        if taken:
+            candidates = candidates.unionByName(_read_pieces(spark, state, taken).select(*candidates.columns))
+        merged = latest_per_respondent(candidates, weight="lines").withColumn("lines", F.col("resubmissions") + 1)
+        merged.write.mode("overwrite").parquet(f"{state}/table/v={batch_id}")
+        pieces.append(Row(batch_id=batch_id, lines=lines))
     fresh.unpersist()
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(f"{state}/log")
+    listed = F.array(*[F.struct(*[F.lit(piece[c]).cast("bigint").alias(c) for c in ("batch_id", "lines")]) for piece in pieces])
+    commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), listed.alias("pieces"))
+    commit.write.mode("append").parquet(f"{state}/log")
 
 
 # ---------------------------------------------------------------- jobs
@@ -181,7 +198,8 @@ def merge_responses_job(spark: SparkSession, tables: str, out_dir: str | None =
     batch per run, numbered after the last one committed) and returns the
     current table."""
     out_dir = out_dir or run_dir(spark, "merge_responses")
-    batch_id = max(_committed(spark, out_dir), default=-1) + 1
+    last = _last_commit(spark, out_dir)
+    batch_id = last.batch_id + 1 if last else 0
     merge_batch(spark, out_dir, load_responses(read_table(spark, tables, "responses")), batch_id)
     return current_respondents(spark, out_dir)
 

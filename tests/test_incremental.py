@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.plans.landing import load_responses_job, merge_responses_job
+from tabulon.plans.landing import current_respondents, load_responses, load_responses_job, merge_batch, merge_responses, merge_responses_job
 from tabulon.streaming.jobs import streaming_response_counts_job
 
 
@@ -29,6 +29,23 @@ def test_later_landings_merge(spark, data_dir, landings, tmp_path):
     assert rows(both) == rows(whole)
 
 
+def test_small_landings_leave_the_large_piece_alone(spark, data_dir, tmp_path):
+    kept = load_responses(spark.read.parquet(f"{data_dir}/sf0.001/responses.parquet")).persist()
+    # Landings of about 90 %, 1 %, 1 %, ... of the lines; the last one brings nothing new.
+    place = F.greatest(F.pmod(F.xxhash64("src_file", "src_line"), F.lit(100)) - 89, F.lit(0))
+    target = str(tmp_path)
+    merge_batch(spark, target, kept.filter(place == 0), 0)
+    first = set(current_respondents(spark, target).inputFiles())
+    for batch in range(1, 11):
+        merge_batch(spark, target, kept.filter(place == batch), batch)
+    merge_batch(spark, target, kept.filter(place == 3), 11)
+    merged = current_respondents(spark, target)
+    assert first < set(merged.inputFiles())
+    pieces = {path.split("/table/")[1].split("/")[0] for path in merged.inputFiles()}
+    assert len(pieces) <= 6
+    assert rows(merged) == rows(merge_responses(spark.read.parquet(f"{data_dir}/sf0.001/responses.parquet")).select(*merged.columns))
+
+
 def test_streams_read_folders_and_resume(spark, data_dir, landings, tmp_path):
     expected = rows(streaming_response_counts_job(spark, f"{data_dir}/sf0.001"))
     assert rows(streaming_response_counts_job(spark, f"{landings}/all")) == expected
