@@ -13,6 +13,7 @@ from tabulon.plans import matrices as M
 from tabulon.plans import pay as P
 from tabulon.plans import pay_gaps as G
 from tabulon.plans import questions as Q
+from tabulon.plans import release as R
 from tabulon.plans import survey as S
 from tabulon.sources.tables import read_table
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -66,6 +67,7 @@ CASES = {
     "annual_salaries_usd": (P.annual_salaries_usd_job, P.ANNUAL_SALARIES_USD_SQL),
     "role_pay_premium": (P.role_pay_premium_job, P.ROLE_PAY_PREMIUM_SQL),
     "salary_outliers": (P.salary_outliers_job, P.SALARY_OUTLIERS_SQL),
+    "public_release": (R.public_release_job, R.PUBLIC_RELEASE_SQL),
     "income_inequality": (G.income_inequality_job, G.INCOME_INEQUALITY_SQL),
     "adjusted_pay_gap": (G.adjusted_pay_gap_job, G.ADJUSTED_PAY_GAP_SQL),
     "question_associations": (Q.question_associations_job, Q.QUESTION_ASSOCIATIONS_SQL),
