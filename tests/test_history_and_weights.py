@@ -55,6 +55,15 @@ def test_archive_reads_back_and_keeps_odd_countries_apart(spark, responses, scra
         assert one.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 20
 
 
+def test_weights_of_many_combinations_are_fitted_as_a_table(spark, data_dir, responses, monkeypatch):
+    population = read_table(spark, os.path.join(data_dir, "sf0.001"), "population_shares")
+    monkeypatch.setattr(weights, "TOLERANCE", 1e-4)
+    in_memory = {(r.src_file, r.src_line): r.weight for r in weights.survey_weights(responses, population).collect()}
+    monkeypatch.setattr(weights, "MAX_CELLS", 3)
+    as_table = {(r.src_file, r.src_line): r.weight for r in weights.survey_weights(responses, population).collect()}
+    assert as_table == pytest.approx(in_memory, rel=1e-9) and len(as_table) > 100
+
+
 def test_weights_match_the_population(spark, data_dir, responses):
     population = read_table(spark, os.path.join(data_dir, "sf0.001"), "population_shares")
     weighted = weights.survey_weights(responses, population).join(survey_lines(responses, weights.QUESTIONS), ["src_file", "src_line"])
