@@ -38,14 +38,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs write their side outputs, model files and stream state under it, so
     every executor sees the same files.  The setting is read from the session
     (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Where
-    neither is set, a ``_checkpoints`` folder under the session's warehouse
-    directory (shared storage on a cluster) is set and used.
+    neither is set, a session on one machine uses a ``_checkpoints`` folder under
+    its warehouse directory; on a cluster that is an error, as the executors
+    might not see that folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not sc.master.startswith("local"):
             raise RuntimeError(
                 "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
             )
