@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.components import Forest, connected_components, groups
 from tabulon.llm.workers import give_back_memory, send_package
+from tabulon.operators.sieve import split_by_keys
 from tabulon.session import cut_lineage, run_dir
 
 WORDS = 5
@@ -42,8 +43,10 @@ SIGNATURES = 96
 PER_PART = 2.4  # features of the smallest set of a band in one part
 SHORT_LIST = 8  # longest signature list that is compared side by side with others
 LIST_BLOCK = 4096  # sets of a signature's list compared with one another in one group
-# Sketches: bits of 128 that may differ, and the smallest set they are used for.
-SKETCH_BITS, SKETCHED = 52, 20
+# Sketches: bits of 256 that may differ, and the smallest set they are used for.  Similar sets differ in 44 bits
+# (standard deviation 6), unrelated ones in 128 (8), so that a long list of unrelated sets yields hardly any links.
+SKETCH_BITS, SKETCHED = 86, 20
+SKETCH = ["s1", "s2", "s3", "s4"]
 BLOCK = 512  # sets compared with one another in one group
 LEADS, LEAD_TURNS = 2, 3  # leading signatures of a set: the least under each of a few orders
 
@@ -125,17 +128,20 @@ def signatures(features: np.ndarray) -> np.ndarray:
 
 
 def sketch(features: np.ndarray) -> np.ndarray:
-    """128 bits of which similar sets share most: for each bit, what most features have."""
-    ones = np.zeros(128, np.int64)
+    """256 bits of which similar sets share most: for each bit, what most features have."""
+    ones = np.zeros(64 * len(SKETCH), np.int64)
     for start in range(0, len(features), 100_000):
-        some = features[start : start + 100_000]
-        bits = np.unpackbits(np.stack([some, _mix(some)], 1).view(np.uint8), axis=1)
+        words = [features[start : start + 100_000]]
+        while len(words) < len(SKETCH):
+            words.append(_mix(words[-1]))
+        bits = np.unpackbits(np.stack(words, 1).view(np.uint8), axis=1)
         ones += bits.sum(axis=0, dtype=np.int64)
     return np.packbits(2 * ones > len(features)).view(np.int64)
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen: set[int] = set()  # copies need no signatures again
+    blank = [0] * len(SKETCH)
     with np.errstate(over="ignore"):
         for docs in batches:
             for start in range(0, len(docs), 1000):
@@ -143,17 +149,17 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for *ids, text in docs.iloc[start : start + 1000].itertuples(index=False, name=None):
                     features = shingle_set(text)
                     if not len(features):
-                        rows.append((*ids, 0, None, 0, 0, None, None))
+                        rows.append((*ids, 0, None, *blank, None, None))
                         continue
                     node = (_mix(features ^ _U(3)).sum(keepdims=True) + _U(len(features))).view(np.int64)[0]
                     if node in seen:
-                        rows.append((*ids, len(features), node, 0, 0, None, None))
+                        rows.append((*ids, len(features), node, *blank, None, None))
                         continue
                     seen.add(node)
                     found = signatures(features)
                     leads = np.concatenate([np.sort(found * _FACTORS[turn])[:LEADS] for turn in range(LEAD_TURNS)])
                     rows.append((*ids, len(features), node, *sketch(features), leads.view(np.int64), found.view(np.int64)))
-                made = pd.DataFrame(rows, columns=["row", "doc_id", "n", "node", "s1", "s2", "leads", "signatures"])
+                made = pd.DataFrame(rows, columns=["row", "doc_id", "n", "node", *SKETCH, "leads", "signatures"])
                 yield made.astype({"node": "Int64"})
             if len(seen) > 1_000_000:
                 seen.clear()
@@ -208,7 +214,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _alike(rows: np.ndarray, a, b) -> np.ndarray:
-    """Whether sizes and sketches of the rows ``a`` and ``b`` (list, cluster, n, s1, s2) allow similar sets."""
+    """Whether sizes and sketches of the rows ``a`` and ``b`` (list, cluster, n, sketch) allow similar sets."""
     small, large = np.minimum(rows[a, 2], rows[b, 2]), np.maximum(rows[a, 2], rows[b, 2])
     differing = np.bitwise_count((rows[a, 3:] ^ rows[b, 3:]).view(np.uint64)).sum(-1)
     return (100 * small >= PERCENT * large) & ((small < SKETCHED) | (differing <= SKETCH_BITS))
@@ -216,7 +222,7 @@ def _alike(rows: np.ndarray, a, b) -> np.ndarray:
 
 def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
     """The rows of a stream sorted by list, cut between lists only."""
-    waiting = np.empty((0, 5), np.int64)
+    waiting = np.empty((0, 3 + len(SKETCH)), np.int64)
     for batch in batches:
         rows = np.concatenate([waiting, batch.to_numpy(np.int64)])
         cut = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0
@@ -269,10 +275,10 @@ def leading_links(described: DataFrame) -> DataFrame:
     copies have in front too.  It is linked to the first set of each of their
     lists, so there are at most as many links as leading signatures.
     """
-    one = F.struct("node", "n", "s1", "s2")
+    one = F.struct("node", "n", *SKETCH)
     listed = described.filter("leads is not null").select(F.explode("leads").alias("lead"), one.alias("b")).distinct()
     firsts = listed.groupBy("lead").agg(F.min("b").alias("a"), F.max("b.node").alias("last")).filter("a.node < last")
-    differing = F.bit_count(F.expr("a.s1 ^ b.s1")) + F.bit_count(F.expr("a.s2 ^ b.s2"))
+    differing = sum((F.bit_count(F.expr(f"a.{s} ^ b.{s}")) for s in SKETCH), F.lit(0))
     small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
     alike = (100 * small >= PERCENT * large) & ((small < SKETCHED) | (differing <= SKETCH_BITS))
     return listed.join(firsts, "lead").filter(F.col("a.node") != F.col("b.node")).filter(alike).select(
@@ -288,18 +294,21 @@ def candidate_links(described: DataFrame, clusters: DataFrame) -> DataFrame:
     Only links between clusters not connected yet are returned, so they grow
     with the clusters and not with the square of a list.
     """
-    listed = described.filter("signatures is not null").join(clusters, "node", "left").select(
-        F.explode("signatures").alias("signature"), F.coalesce("cluster", "node").alias("cluster"), "n", "s1", "s2")
+    sets = described.filter("signatures is not null")
+    # Nearly all lists hold one cluster only: sketches join those that are left.
+    listed = sets.select("node", "signatures").join(clusters, "node", "left").select(
+        F.explode("signatures").alias("signature"), "node", "cluster")
     listed = listed.repartition("signature").distinct()
-    whole = Window.partitionBy("signature")
+    whole, cluster = Window.partitionBy("signature"), F.coalesce("cluster", "node")
     listed = listed.withColumns({
         "blocks": F.ceil(F.count(F.lit(1)).over(whole) / LIST_BLOCK),
-        "several": F.min("cluster").over(whole) < F.max("cluster").over(whole),
-    }).filter("several")
-    own = F.pmod(F.xxhash64("cluster", "n", "s1", "s2"), F.col("blocks"))
+        "several": F.min(cluster).over(whole) < F.max(cluster).over(whole),
+    }).filter("several").withColumn("cluster", cluster)
+    listed = listed.join(sets.select("node", "n", *SKETCH).dropDuplicates(["node"]), "node")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = listed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = placed.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("list"),
-                        "cluster", "n", "s1", "s2")
+                        "cluster", "n", *SKETCH)
     return met.repartition("list").sortWithinPartitions("list").mapInPandas(_meet, "a bigint, b bigint")
 
 
@@ -386,7 +395,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # Ids pass through Python as text: beside a null, pandas would make floats of them.
     docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
         _describe,
-        "row bigint, doc_id string, n bigint, node bigint, s1 bigint, s2 bigint, leads array<bigint>, signatures array<bigint>",
+        "row bigint, doc_id string, n bigint, node bigint, " + "".join(f"{s} bigint, " for s in SKETCH)
+        + "leads array<bigint>, signatures array<bigint>",
     ).withColumn("doc_id", F.col("doc_id").cast("bigint")).write.parquet(f"{path}/sets")
     described = spark.read.parquet(f"{path}/sets")
     nodes = described.filter("node is not null").groupBy("node").agg(
@@ -400,7 +410,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
     alone = wider.select(F.col("cluster").alias("node"), "cluster").join(near, "node", "left_anti")
     clusters = near.unionByName(alone).join(wider, "cluster", "left").select(
         "node", F.coalesce("component", "cluster").alias("cluster"))
-    docs.join(clusters.join(nodes.select("node", "row"), "node"), "row").select("cluster", "node", "text").dropDuplicates(
+    clusters = cut_lineage(clusters.join(nodes.select("node", "row"), "node"))
+    _, clustered = split_by_keys(docs, ["row"], clusters.select(F.xxhash64("row").alias("key")))  # other texts stay in place
+    clustered.join(clusters, "row").select("cluster", "node", "text").dropDuplicates(
         ["node"]).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
 
