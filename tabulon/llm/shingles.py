@@ -381,9 +381,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     The one with the smallest id stays.  Documents without words are no
     duplicates of one another.  Of rows equal in id and text one stays.
     """
-    kept = _grouped(docs).filter("row = first_row").select(F.col("row").alias("_row"))
-    rows = docs.withColumn("_row", _row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"])
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = cut_lineage(_grouped(docs).groupBy(F.col("row").alias("_row")).agg(
+        F.max(F.expr("row = first_row")).alias("kept"), F.count(F.lit(1)).alias("copies")))
+    # Texts without a duplicate stay in place.
+    touched = found.filter("copies > 1 or not kept").select(F.xxhash64("_row").alias("key"))
+    alone, others = split_by_keys(docs.withColumn("_row", _row_key()), ["_row"], touched)
+    others = others.join(found.filter("kept"), "_row", "left_semi").dropDuplicates(["_row"])
+    return alone.unionByName(others).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
