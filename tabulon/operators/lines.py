@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.sieve import repeated_keys, split_by_keys
 from tabulon.schema import LINE_KEY, SURVEY_TITLES
 
+WIDE = 20  # columns from which on it pays to look for copies by the key alone first
+
 
 def is_header(columns) -> Column:
     """True when every column in ``columns`` holds its own title (NULL-safe)."""
@@ -30,14 +33,19 @@ def distinct_lines(df: DataFrame, key=LINE_KEY) -> DataFrame:
     compared column by column.  The key is near-unique: each window holds one
     line's copies and the shuffle is evenly spread whatever the content.
     Callers select only the columns they need and filter rows first, so the
-    shuffle carries as little as possible.
+    shuffle carries as little as possible.  Of wide rows only those that may
+    have a copy are shuffled; the others stay where they were read.
     """
     key = list(key)
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"line key columns missing: {missing}")
+    alone = None
+    if len(df.columns) >= WIDE:
+        alone, df = split_by_keys(df, key, repeated_keys(df, key))
     copies = Window.partitionBy(*key).orderBy(*key)
-    return df.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+    first = df.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+    return alone.unionByName(first) if alone is not None else first
 
 
 def survey_lines(responses: DataFrame, columns, header=("country", "salary"), where=None) -> DataFrame:
