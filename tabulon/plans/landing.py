@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.survey import ID_DIGITS, id_number
 from tabulon.operators.lines import distinct_lines, drop_header_lines
+from tabulon.operators.sieve import repeated_keys, split_by_keys
 from tabulon.plans.duckdb_sql import sql
 from tabulon.schema import HEADER_COUNTRY_SALARY, HEADER_RESPONDENT_COUNTRY_SALARY, LINE_KEY, SURVEY_COLUMNS
 from tabulon.session import run_dir
@@ -53,16 +54,19 @@ def latest_per_respondent(kept: DataFrame, weight: str | None = None) -> DataFra
 
     The winner is a max over a struct led by the ordering fields, a plain
     aggregate that is merged per task before the shuffle, so a respondent
-    with very many lines never gathers them in one place.
+    with very many lines never gathers them in one place.  Lines that are
+    surely a respondent's only one are not moved at all.
     """
     order = ["received_at", "src_file", "src_line"]
     rest = [c for c in LANDED if c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     w = F.col(weight) if weight else F.lit(1)
-    g = kept.groupBy("respondent_id").agg(F.max(packed).alias("_win"), F.sum(w).cast("bigint").alias("_lines"))
-    return g.select(
+    alone, several = split_by_keys(kept, ["respondent_id"], repeated_keys(kept, ["respondent_id"]))
+    alone = alone.select("respondent_id", *LANDED, (w.cast("bigint") - 1).alias("resubmissions"))
+    g = several.groupBy("respondent_id").agg(F.max(packed).alias("_win"), F.sum(w).cast("bigint").alias("_lines"))
+    return alone.unionByName(g.select(
         "respondent_id", *[F.col(f"_win.{c}").alias(c) for c in LANDED], (F.col("_lines") - 1).alias("resubmissions")
-    )
+    ))
 
 
 def merge_responses(responses: DataFrame) -> DataFrame:
