@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.lines import survey_lines
 from tabulon.operators.ranks import ordered_positions
+from tabulon.operators.sieve import repeated_keys, split_by_keys
 from tabulon.plans.landing import LANDED, load_responses
 from tabulon.schema import LINE_KEY, SURVEY_COLUMNS
 from tabulon.session import run_dir
@@ -24,17 +25,23 @@ def respondent_history(kept: DataFrame) -> DataFrame:
     validity and the answers that changed; all survey columns stay.
 
     Versions are numbered over ranges of the order and neighbours meet by
-    their numbers, so no task gathers the lines of one respondent.
+    their numbers, so no task gathers the lines of one respondent.  Lines that
+    are surely a respondent's only one are not moved at all.
     """
+    alone, kept = split_by_keys(kept, ["respondent_id"], repeated_keys(kept, ["respondent_id"]))
+    unchanged = F.array().cast("array<string>")
+    alone = alone.select(
+        "respondent_id", F.lit(1).alias("version"), F.col("received_at").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), unchanged.alias("changed"), *LANDED)
     placed = ordered_positions(kept, [F.col(c).asc() for c in ("received_at", *LINE_KEY)], "respondent_id")
     placed = placed.withColumn("version", (F.col("rows_before") + 1).cast("int")).drop("rows_before", "group_rows")
     before = placed.select("respondent_id", (F.col("version") + 1).alias("version"), F.struct(*ANSWERS).alias("_was"))
     after = placed.select("respondent_id", (F.col("version") - 1).alias("version"), F.col("received_at").alias("valid_to"))
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_was.{c}")), F.lit(c)) for c in ANSWERS]))
     joined = placed.join(before, ["respondent_id", "version"], "left").join(after, ["respondent_id", "version"], "left")
-    return joined.select(
+    return alone.unionByName(joined.select(
         "respondent_id", "version", F.col("received_at").alias("valid_from"), "valid_to",
-        F.when(F.col("version") == 1, F.array().cast("array<string>")).otherwise(changed).alias("changed"), *LANDED)
+        F.when(F.col("version") == 1, unchanged).otherwise(changed).alias("changed"), *LANDED))
 
 
 def merge_history(spark: SparkSession, target: str, responses: DataFrame) -> DataFrame:

@@ -23,3 +23,10 @@ def test_current_table(survey, monkeypatch):
     got = landing.merge_responses(survey).collect()
     assert {r.respondent_id: r.resubmissions for r in got} == {i: int(i < 2) for i in range(300)} and len(got) == 300
     assert moved[0][1].count() == 4
+
+
+def test_history(survey, monkeypatch):
+    moved = _others(monkeypatch, history)
+    got = history.respondent_history(landing.load_responses(survey)).collect()
+    assert sorted((r.respondent_id, r.version) for r in got) == sorted([(i, 1) for i in range(300)] + [(0, 2), (1, 2)])
+    assert moved[0][1].count() == 4
