@@ -1,6 +1,6 @@
 """Plans of jobs whose tables grow with the survey.  All answers are made up."""
 
-from tabulon.plans import analytics
+from tabulon.plans import analytics, models
 from tests.rows import landed
 
 
@@ -8,6 +8,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_recommendations_send_no_growing_table_to_every_task(spark):
+    rows = landed(spark, [dict(language_worked_with="A;B", language_desire_next_year="C")] * 3 + [
+        dict(language_worked_with="A", language_desire_next_year="B")])
+    got = models.language_recommendations(rows)
+    assert "Broadcast" not in _plan(got)
+    assert {(r.src_line, r.language) for r in got.collect()} == {(4, "C")}
+
+
 def test_resubmissions_keep_no_lists_of_distinct_values(spark):
     rows = [dict(respondent=r, salary=s, src_file=f, survey_too_long="No") for r, s, f in [
         ("1", "5", "a"), ("1", "5", "b"), ("2", None, "a"), ("2", "7", "a"), ("3", None, "a"), ("3", None, "b"), ("4", "1", "a"),
