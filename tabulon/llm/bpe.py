@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.workers import give_back_memory, send_package
+from tabulon.llm.workers import freeing_memory, send_package
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same pattern for the standard library, which is faster but knows neither
@@ -251,6 +251,7 @@ def add_token_ids(docs: DataFrame, rank_file: str | None = None, text: str = "te
     made = [f.split()[0] for f in fields]
 
     @F.pandas_udf(", ".join(fields))
+    @freeing_memory
     def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(SparkFiles.get(name))
         for column in columns:
@@ -269,7 +270,6 @@ def add_token_ids(docs: DataFrame, rank_file: str | None = None, text: str = "te
                     rows.append(row)
                 yield pd.DataFrame(rows, columns=made)
         encoder.known.clear()
-        give_back_memory()
 
     # Encoded in a struct first, so that a column of the same name can be replaced.
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in made]

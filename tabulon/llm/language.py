@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.workers import give_back_memory, in_parts, send_package
+from tabulon.llm.workers import freeing_memory, in_parts, send_package
 
 WORD = re.compile(r"[^\W\d_]+")
 PIECE = 32  # longer words are read in pieces of so many bytes
@@ -204,6 +204,7 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
             yield reader.languages[int(odds.argmax())], float(1 / odds.sum())
 
     @F.pandas_udf("lang_pred string, score double")
+    @freeing_memory
     def language(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for column in columns:
             if not len(column):
@@ -211,7 +212,6 @@ def predict(docs: DataFrame, reader: LanguageReader | None) -> DataFrame:
             for texts in in_parts(column.fillna("")):  # few words at a time keep the worker small
                 rows = [(UNKNOWN, 0.0)] * len(texts) if reader is None else list(label(texts))
                 yield pd.DataFrame(rows, columns=["lang_pred", "score"])
-        give_back_memory()
 
     # Else a filter on the result would make Spark read every text twice.
     language = language.asNondeterministic()

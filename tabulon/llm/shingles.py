@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import Forest, connected_components, groups
-from tabulon.llm.workers import give_back_memory, send_package
+from tabulon.llm.workers import freeing_memory, send_package
 from tabulon.operators.sieve import split_by_keys
 from tabulon.session import cut_lineage, run_dir
 
@@ -139,6 +139,7 @@ def sketch(features: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > len(features)).view(np.int64)
 
 
+@freeing_memory
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen: set[int] = set()  # copies need no signatures again
     blank = [0] * len(SKETCH)
@@ -164,7 +165,6 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(seen) > 1_000_000:
                 seen.clear()
     _hashes.clear()  # Python workers live on after the task
-    give_back_memory()
 
 
 def _close_to_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

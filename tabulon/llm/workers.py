@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 
 from tabulon.session import send_package
 
-__all__ = ["give_back_memory", "in_parts", "send_package"]
+__all__ = ["freeing_memory", "give_back_memory", "in_parts", "send_package"]
 
 def in_parts(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about so many characters, at least one text each."""
@@ -30,3 +31,13 @@ def give_back_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
     if trim:
         trim(0)
+
+
+def freeing_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, giving back memory when all that it held is free."""
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        give_back_memory()
+
+    return run
