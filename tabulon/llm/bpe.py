@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding with a shared rank queue.
 
-The distinct pre-tokens of a batch are laid out in one linked list of bytes
+Short pre-tokens are merged one by one, looking for the lowest rank each time.
+The longer distinct pre-tokens of a batch are laid out in one linked list of bytes
 and merged together.  Candidate merges wait in one bucket per merge rank; a
 two-level bitmap marks the buckets in use, and finding its first set bit gives
 the next rank.  A bucket holds list positions, and positions whose pair has
@@ -39,6 +40,7 @@ _ALL_PRE_TOKENS = regex.compile(PRE_TOKENS)
 # Bytes of distinct pre-tokens merged in one queue, and encoded pre-tokens remembered.
 QUEUE_BYTES = 150_000
 REMEMBERED = 250_000
+SHORT = 32  # bytes up to which a pre-token is merged without the queue
 _GROUP = 8  # ranks per bitmap word: 2 ** _GROUP
 
 
@@ -90,7 +92,9 @@ class BytePairEncoder:
             raise ValueError("the rank table must hold every single byte")
         self.bytes_of = {str(rank): token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
+        self.bytes_rank = self.single.tolist()
         self.shift = max(ranks.values()).bit_length()
+        self.no_rank = 1 << self.shift
         self.pairs: dict[int, int] = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -111,6 +115,24 @@ class BytePairEncoder:
             rows = (line.split() for line in lines if line.strip())
             return cls({base64.b64decode(token): int(rank) for token, rank in rows})
 
+    def merge_short(self, piece: bytes) -> list[int]:
+        """Token ids of one piece, in time that grows with the square of its length."""
+        token = [self.bytes_rank[b] for b in piece]
+        pair, shift, none = self.pairs.get, self.shift, self.no_rank
+        waits = [pair(left << shift | right, none) for left, right in zip(token, token[1:])]
+        while waits:
+            rank = min(waits)
+            if rank == none:
+                break
+            at = waits.index(rank)  # leftmost first
+            token[at] = rank
+            del token[at + 1], waits[at]
+            if at < len(waits):
+                waits[at] = pair(rank << shift | token[at + 1], none)
+            if at:
+                waits[at - 1] = pair(token[at - 1] << shift | rank, none)
+        return token
+
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of each non-empty piece."""
         data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -179,6 +201,10 @@ class BytePairEncoder:
         """Adds the encodings of ``pieces`` to the remembered ones."""
         waiting, size = [], 0
         for piece in pieces:
+            data = piece.encode("utf-8")
+            if len(data) <= SHORT:
+                self.known[piece] = " ".join(map(str, self.merge_short(data)))
+                continue
             waiting.append(piece)
             size += len(piece)
             if size >= QUEUE_BYTES:
