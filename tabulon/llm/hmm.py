@@ -13,7 +13,10 @@ recursion over all of its tokens.
 
 Words are counted over the whole collection without holding the vocabulary in
 one place: texts are stored in parts of bounded size as positions in the
-part's own word list, and each list gets the collection's counts back.
+part's own word list, and each list gets the collection's counts back.  The
+lists are divided into slices by the words' hashes, and all lists' slices with
+the same words meet.  A slice travels as one row of packed numbers, in the
+order of its list, so no row is ever made for a single word of a part.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from tabulon.session import run_dir
 
 END = b""  # the token after the last word
 PART_BYTES = 8_000_000  # text of one part; a longer text is a part by itself
+SLICE_WORDS = 1_000_000  # listed words that meet in one task
 COMMON_SHARE = 0.001  # of all tokens; so at most 1000 common words find the states
 OWN_COUNT = 50  # occurrences from which a word has emissions of its own
 BANDS = 64  # groups of other words, by powers of two of their count
@@ -65,9 +69,10 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         moved[order] = np.arange(len(places))
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in places], np.uint64).view(np.int64)
         out = [(part, doc_id, held_out, moved[ids].tobytes(), None, None) for doc_id, held_out, ids in rows]
-        out.append((part, None, None, None, hashes[order], learned[order]))
-        return pd.DataFrame(out, columns=["part", "doc_id", "held_out", "tokens", "words", "learned"]).astype(
-            {"held_out": "boolean"})
+        out.append((part, None, None, None, hashes[order].tobytes(), learned[order].tobytes()))
+        frame = pd.DataFrame(out, columns=["part", "doc_id", "held_out", "tokens", "words", "learned"])
+        frame["listed"], frame["trained"] = [0] * len(rows) + [len(places)], [0] * len(rows) + [learned.sum()]
+        return frame.astype({"held_out": "boolean"})
 
     for batch in batches:
         for doc_id, held_out, text in zip(batch.doc_id, batch.held_out, batch.text):
@@ -83,6 +88,33 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield finish()
 
 
+def _sliced(words: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a list's words slice by slice, and where each slice begins."""
+    own = words % slices
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(slices + 1))
+
+
+def _slices(lists: DataFrame, slices: int, columns: list[str]) -> DataFrame:
+    """A row for each part and slice, with that slice of the packed ``columns``, the first of which holds the words."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, *packed in batch.itertuples(index=False):
+                packed = [_numbers_of(data) for data in packed]
+                order, starts = _sliced(packed[0], slices)
+                used = np.flatnonzero(np.diff(starts))
+                yield pd.DataFrame({"part": part, "slice": used} | {
+                    c: [data[order[starts[i] : starts[i + 1]]].tobytes() for i in used] for c, data in zip(columns, packed)})
+
+    return lists.select("part", *columns).mapInPandas(
+        cut, "part bigint, slice bigint, " + ", ".join(f"{c} binary" for c in columns))
+
+
+def _joined_slices(found: pd.DataFrame, column: str, kind=np.int64) -> np.ndarray:
+    """The numbers of a part's slices, one slice after another."""
+    return _numbers_of(b"".join(found.sort_values("slice")[column]), kind)
+
+
 def segments(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of the pieces that sequences lying one after another are cut into."""
     pieces = -(-lengths // longest)
@@ -209,6 +241,11 @@ def _numbers_of(data: bytes, kind=np.int64) -> np.ndarray:
     return np.frombuffer(data, kind)
 
 
+def _band(count: np.ndarray) -> np.ndarray:
+    """Groups of words by powers of two of their count; 0 for words never seen."""
+    return np.where(count > 0, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64) + 1, 0)
+
+
 def _training_tokens(part) -> tuple[np.ndarray, np.ndarray]:
     """Kinds of the tokens, and lengths, of a part's texts that are learned from."""
     lengths, learned = _numbers_of(part.lengths), ~_numbers_of(part.held_out, bool)
@@ -229,43 +266,54 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
     # Ids pass through Python as text: beside a null, pandas would make floats of them.
     held_out = F.coalesce(held_out, F.lit(False))
     docs.select(F.col("doc_id").cast("string").alias("doc_id"), held_out.alias("held_out"), "text").mapInPandas(
-        _parts, "part bigint, doc_id string, held_out boolean, tokens binary, words array<bigint>, learned array<bigint>"
-    ).write.parquet(f"{folder}/parts")
+        _parts, "part bigint, doc_id string, held_out boolean, tokens binary, words binary, learned binary, "
+                "listed bigint, trained bigint").write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
+    listed, tokens = parts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("listed", "trained"))).first()
+    slices = max(1, -(-listed // SLICE_WORDS))
+    least = max(OWN_COUNT, tokens * COMMON_SHARE)
 
-    listed = parts.filter("words is not null").select(
-        "part", F.posexplode(F.arrays_zip("words", "learned")).alias("place", "w")
-    ).select("part", "place", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
-    same = Window.partitionBy("word")  # a row per part at most
-    listed.select(
-        "part", "place", F.sum("learned").over(same).alias("count"),
-        F.when(F.row_number().over(same.orderBy("part")) == 1, F.col("word")).alias("first"),
-    ).write.parquet(f"{folder}/counts")
+    def count_words(lists: pd.DataFrame) -> pd.DataFrame:
+        """The collection's counts for each list of one slice, and a row about the slice's words."""
+        words, which = np.unique(_numbers_of(b"".join(lists.words)), return_inverse=True)
+        count = np.bincount(which, _numbers_of(b"".join(lists.learned)), len(words)).astype(np.int64)
+        ends = np.cumsum([len(w) // 8 for w in lists.words])[:-1]
+        seen, common = count > 0, count >= least
+        band, mass = _band(count), count + 0.5
+        about = {"types": seen.sum(), "common": words[common], "times": count[common],
+                 "mass": np.bincount(band, mass * (seen & ~common), BANDS),
+                 "rare": np.bincount(band, mass * (seen & (count < OWN_COUNT)), BANDS)}
+        return pd.DataFrame({
+            "part": [*lists.part, None], "slice": [*lists.slice, None],
+            "counts": [*(c.tobytes() for c in np.split(count[which], ends)), None],
+        } | {name: [None] * len(lists) + [value] for name, value in about.items()}).astype(
+            {"part": "Int64", "slice": "Int64", "types": "Int64"})
+
+    _slices(parts.filter("words is not null"), slices, ["words", "learned"]).groupBy("slice").applyInPandas(
+        count_words, "part bigint, slice bigint, counts binary, types bigint, common array<bigint>, times array<bigint>, "
+                     "mass array<double>, rare array<double>").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
 
-    vocabulary = counts.filter("first is not null and count > 0")
-    tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(OWN_COUNT, tokens * COMMON_SHARE)
-    common = {r["first"]: (i, r["count"]) for i, r in enumerate(
-        vocabulary.filter(F.col("count") >= least).orderBy("first").select("first", "count").collect())}
-    band = F.floor(F.log2(F.col("count").cast("double"))).cast("int") + 1
-    groups = vocabulary.filter(F.col("count") < least).groupBy(band.alias("band")).agg(
-        F.sum(F.col("count") + 0.5).alias("mass"),
-        F.sum(F.when(F.col("count") < OWN_COUNT, F.col("count") + 0.5).otherwise(0)).alias("rare"))
+    about = counts.filter("types is not null")
+    types = about.agg(F.coalesce(F.sum("types"), F.lit(0))).first()[0]
+    # At most 1000 words, as each makes up a thousandth of all tokens.
+    common = {r["common"]: (i, r["times"]) for i, r in enumerate(
+        about.select(F.explode(F.arrays_zip("common", "times")).alias("w")).select("w.*").orderBy("common").collect())}
     mass, rare = np.zeros(BANDS), np.zeros(BANDS)
-    mass[0] = rare[0] = 0.5  # words never seen
-    for row in groups.collect():
+    for row in about.select(F.posexplode(F.arrays_zip("mass", "rare")).alias("band", "w")).groupBy("band").agg(
+            F.sum("w.mass").alias("mass"), F.sum("w.rare").alias("rare")).collect():
         mass[row["band"]], rare[row["band"]] = row["mass"], row["rare"]
+    mass[0] = rare[0] = 0.5  # words never seen
     frequencies = np.concatenate([mass, np.array([c + 0.5 for _, c in common.values()])])
     smoothed = tokens + 0.5 * (types + 1)
 
     def classify(texts: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         """One row for a part.  Kinds of tokens: bands, then the part's words with emissions of their own."""
-        count = np.zeros(len(counted), np.int64)
-        count[counted.place.to_numpy()] = counted["count"].to_numpy()
         listed = texts.words.notna().to_numpy()
-        words = texts.words[listed].iloc[0]
-        band = np.where(count > 0, np.floor(np.log2(np.maximum(count, 1))).astype(np.int64) + 1, 0)
+        words = _numbers_of(texts.words[listed].iloc[0])
+        count = np.empty(len(words), np.int64)
+        count[_sliced(words, slices)[0]] = _joined_slices(counted, "counts")
+        band = _band(count)
         own = np.flatnonzero(count >= OWN_COUNT)
         kind, inside = band.astype(np.uint32), np.log10((count + 0.5) / rare[band].clip(0.5))
         kind[own], inside[own] = BANDS + np.arange(len(own)), 0.0
@@ -279,12 +327,13 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
             "known": [np.array([(count[i] > 0).sum() for i in ids], np.int64).tobytes()],
             "base": [np.array([base[i].sum() for i in ids]).tobytes()],
             "inside": [np.array([inside[i].sum() for i in ids]).tobytes()],
-            "kinds": [kind[np.concatenate(ids)].tobytes()], "words": [words[own]],
+            "kinds": [kind[np.concatenate(ids)].tobytes()], "words": [words[own].tobytes()],
             "tied": [np.concatenate((np.arange(BANDS), np.array(tied, np.int64))).astype(np.int64).tobytes()]})
 
-    parts.groupBy("part").cogroup(counts.select("part", "place", "count").groupBy("part")).applyInPandas(
+    counted = counts.filter("part is not null").select("part", "slice", "counts")
+    parts.drop("learned", "listed", "trained").groupBy("part").cogroup(counted.groupBy("part")).applyInPandas(
         classify, "part bigint, doc_ids array<string>, held_out binary, lengths binary, known binary, base binary, "
-                  "inside binary, kinds binary, words array<bigint>, tied binary").write.parquet(f"{folder}/texts")
+                  "inside binary, kinds binary, words binary, tied binary").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     model = MarkovModel(frequencies, seed=seed)
@@ -321,8 +370,10 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
                 starts, changes, kinds = own.expected(*_training_tokens(part))
                 found = pd.DataFrame(np.vstack((starts, changes, kinds.T)), columns=states)
                 shared = 1 + k + BANDS
-                found["word"] = pd.array([None] * shared + list(part.words), "Int64")
-                found["place"] = np.concatenate((np.arange(shared), np.full(len(part.words), -1)))
+                words = _numbers_of(part.words)
+                found["word"] = pd.array(np.concatenate((np.zeros(shared, np.int64), words)), "Int64")
+                found.loc[: shared - 1, "word"] = pd.NA
+                found["place"] = np.concatenate((np.arange(shared), np.full(len(words), -1)))
                 yield found
 
     learned.mapInPandas(expect_words, ", ".join(f"{s} double" for s in states) + ", word bigint, place int").groupBy(
@@ -340,11 +391,19 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
     used = rare > 0
     whole = totals + extra * (used.sum() + own_words)
 
+    def look_up(lists: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        """The expected counts of the words of each list of one slice."""
+        table = table.sort_values("word")
+        words, values = table.word.to_numpy(), table[states].to_numpy()
+        return pd.DataFrame({"part": lists.part, "slice": lists.slice, "expected": [
+            values[np.searchsorted(words, _numbers_of(w))].tobytes() for w in lists.words]})
+
     def score(texts: pd.DataFrame, emissions: pd.DataFrame) -> pd.DataFrame:
         part = texts.iloc[0]
-        emit = np.empty((k, BANDS + len(emissions)))
+        words = _numbers_of(part.words)
+        emit = np.empty((k, BANDS + len(words)))
         emit[:, :BANDS] = (bands + extra[:, None]) * used
-        emit[:, BANDS + emissions.place.to_numpy()] = emissions[states].to_numpy().T + extra[:, None]
+        emit[:, BANDS + _sliced(words, slices)[0]] = _joined_slices(emissions, "expected", np.float64).reshape(-1, k).T + extra[:, None]
         final = MarkovModel(np.ones(1), k)
         final.set(shared[0], shared[1 : 1 + k], np.ones((k, 1)))
         final.emit = emit / whole[:, None]
@@ -355,8 +414,10 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS, seed: int = 0)
             "n_known": _numbers_of(part.known), "train_tokens": tokens, "base_score": _numbers_of(part.base, np.float64),
             "score": likelihood + _numbers_of(part.inside, np.float64)})
 
-    emissions = texts.select(F.col("part").alias("of"), F.posexplode("words").alias("place", "word")).join(by_word.drop("place"), "word")
-    return texts.drop("words", "tied").groupBy("part").cogroup(emissions.drop("word").groupBy("of")).applyInPandas(
+    table = by_word.select(F.pmod("word", F.lit(slices)).alias("slice"), "word", *states)
+    emissions = _slices(texts, slices, ["words"]).groupBy("slice").cogroup(table.groupBy("slice")).applyInPandas(
+        look_up, "part bigint, slice bigint, expected binary")
+    return texts.drop("tied").groupBy("part").cogroup(emissions.groupBy("part")).applyInPandas(
         score, "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
                "score double").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
